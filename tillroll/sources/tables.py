@@ -12,17 +12,21 @@ takes one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.operators.duplicates import latest_per_key
+from tillroll.operators.frames import union_all
 from tillroll.sources.filesystem import Folder
 
 _VERSIONS = "_versions"
 _WRITE = "write-"
+_UPSERTS_PER_COMPACTION = 16
 
 Marks = Mapping[str, str | int | None]
 
@@ -73,12 +77,13 @@ class Staged:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `marks` are notes in which jobs record how far they have come."""
+    """One state of a table. Jobs record in `marks` how far they have come. Only upserts set a `key`."""
 
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     marks: Marks = field(default_factory=dict)
+    key: Sequence[str] = ()
 
 
 class Table:
@@ -103,17 +108,18 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
+    def has(self, marks: Marks) -> bool:
+        """Whether the table carries these marks, which tells a restarted job that its write went through."""
+        return marks.items() <= self.version().marks.items()
+
     def read(self, partitions: Collection[int] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of a `version`, by default the latest. Other `partitions` are not even listed."""
         version = version or self.version()
         if not version.number:
             raise FileNotFoundError(f"No table has been stored at {self.path}.")
         folders = [name for name in version.folders if partitions is None or _partition(name) in partitions]
-        schema = StructType.fromJson(version.schema)
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
+        rows = self._scan(version, folders)
+        return _standing_upserts(rows, version.key).drop("_version", "_removed") if version.key else rows
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write `rows` where no reader looks yet."""
@@ -133,15 +139,29 @@ class Table:
         self._commit(self.version(), self.stage(rows), [], marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add `rows`, creating the table if need be. Columns that they lack are null."""
+        """Add `rows`, creating the table if need be. A column that old or new rows lack is null there."""
         base = self.version()
-        self._commit(base, self.stage(_conform(rows, base)), base.folders, marks)
+        self._commit(base, self.stage(self._widen(rows, base)), base.folders, marks)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> None:
         """Put `rows` in the place of `partitions`. The files of all other partitions stay as they are."""
         base = self.version()
         kept = [name for name in base.folders if _partition(name) not in partitions]
-        self._commit(base, self.stage(_conform(rows, base)), kept, None)
+        self._commit(base, self.stage(self._widen(rows, base)), kept)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], removed: str | None = None) -> None:
+        """Insert or replace one row per `key`, or remove it where the boolean column `removed` is true.
+
+        Meant for the frequent small writes of a stream, to a table that is written in no other way.
+        Only `rows` are written, and reading takes the newest row of each key. Every few upserts the
+        folders are folded into one, which bounds the work left to readers.
+        """
+        base = self.version()
+        flagged = rows.withColumnRenamed(removed, "_removed") if removed else rows.withColumn("_removed", F.lit(False))
+        changes, kept = flagged.withColumn("_version", F.lit(base.number + 1)), base.folders
+        if len(kept) >= _UPSERTS_PER_COMPACTION:
+            changes, kept = _standing_upserts(union_all([self._scan(base, kept), changes]), key), []
+        self._commit(base, self.stage(changes), kept, key=key)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the last `keep_versions` versions reads. Ask while no job is writing."""
@@ -157,8 +177,20 @@ class Table:
                 unused.append(write)
         return sorted(f"{self.path}/{name}" for name in unused)
 
-    def _commit(self, base: Version, staged: Staged, kept: list[str], marks: Marks | None) -> None:
-        version = Version(base.number + 1, staged.schema, kept + staged.folders, {**base.marks, **(marks or {})})
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        if not folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(item.dataType).alias(item.name) for item in schema))
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _widen(self, rows: DataFrame, base: Version) -> DataFrame:
+        return union_all([self._scan(base, []), rows]) if base.number else rows
+
+    def _commit(
+        self, base: Version, staged: Staged, kept: list[str], marks: Marks | None = None, key: Sequence[str] = ()
+    ) -> None:
+        version = Version(base.number + 1, staged.schema, kept + staged.folders, {**base.marks, **(marks or {})}, key)
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
 
 
@@ -167,13 +199,8 @@ def changed_partitions(earlier: Version, later: Version) -> set[int]:
     return {_partition(name) for name in set(earlier.folders) ^ set(later.folders)}
 
 
-def _conform(rows: DataFrame, base: Version) -> DataFrame:
-    if not base.number:
-        return rows
-    schema = StructType.fromJson(base.schema).toNullable()
-    if unknown := set(rows.columns) - set(schema.names):
-        raise ValueError(f"The stored table has no column {', '.join(sorted(unknown))}.")
-    return rows.to(schema)
+def _standing_upserts(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    return latest_per_key(changes, key, ["_version"]).where(~F.col("_removed"))
 
 
 def _partition(folder: str) -> int:

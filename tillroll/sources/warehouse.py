@@ -15,9 +15,21 @@ def month_partition(day: str) -> Column:
     return F.zeroifnull(F.year(day) * 100 + F.month(day))
 
 
-BY_ORDER_MONTH = Partitioning("order_month", lambda: month_partition("order_date"))
+_BY_ORDER_MONTH = Partitioning("order_month", lambda: month_partition("order_date"))
 
-_LAYOUTS = {"sales": Layout(BY_ORDER_MONTH)}
+_PLAIN_LAYOUTS = {"sales": Layout(_BY_ORDER_MONTH)}
+
+# What a database would do with indexes. The last sort columns let the web shop's best seller, or any
+# other hot value, spread over several files.
+_CLUSTERED_LAYOUTS = {
+    "sales": Layout(
+        _BY_ORDER_MONTH,
+        cluster_by=("store_key", "product_key", "customer_key", "order_number"),
+        bloom_filters=("customer_key", "product_key"),
+    ),
+    "exchange_rates": Layout(cluster_by=("rate_date", "currency")),
+}
+_CLUSTERED = {"layout": "clustered"}
 
 
 class Warehouse:
@@ -27,9 +39,16 @@ class Warehouse:
         self.spark = spark
         self.root = str(root or scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str, layout: Layout | None = None) -> Table:
+    def table(self, name: str) -> Table:
         """The table called `name`, whether or not it has been written yet."""
-        return Table(self.spark, f"{self.root}/{name}", layout or _LAYOUTS.get(name, Layout()))
+        table = Table(self.spark, f"{self.root}/{name}", _PLAIN_LAYOUTS.get(name, Layout()))
+        if name in _CLUSTERED_LAYOUTS and table.has(_CLUSTERED):
+            return Table(self.spark, table.path, _CLUSTERED_LAYOUTS[name])
+        return table
+
+    def replace_clustered(self, name: str, rows: DataFrame) -> None:
+        """Replace `sales` or `exchange_rates` in a layout for lookups by key, which later writes keep."""
+        Table(self.spark, f"{self.root}/{name}", _CLUSTERED_LAYOUTS[name]).replace(rows, _CLUSTERED)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
