@@ -2,7 +2,9 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from decimal import Decimal
 from importlib.resources import files
 from pathlib import Path
@@ -11,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll import Star
 from tillroll.operators.cleaning import clean
@@ -75,13 +78,23 @@ def customer(**changes) -> dict:
 
 
 def store(**changes) -> dict:
-    return {"store_key": 1, "country": "North", "state": "Hill", "square_meters": 10.0, "open_date": "1/1/2010"} | changes
+    usual = {"store_key": 1, "country": "North", "state": "Hill", "square_meters": 10.0, "open_date": "1/1/2010"}
+    return usual | changes
 
 
 def rate(day: str | None, currency: str | None, exchange: str | None) -> dict:
     return {"rate_date": day, "currency": currency, "exchange": exchange and Decimal(exchange)}
 
 
+def message(message_id: int, hour: int, cancelled: bool = False, **changes) -> dict:
+    """A sales message that was sent `hour` hours into 2025."""
+    return {"message_id": message_id, "sent_at": at_hour(hour), "cancelled": cancelled} | sale(**changes)
+
+
+def at_hour(hour: float) -> datetime:
+    return datetime(2025, 1, 1) + timedelta(hours=hour)
+
+
 def arrow_table(name: str, records: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(records), pa.schema(INPUT_FIELDS[name]))
 
@@ -115,6 +128,28 @@ def sorted_rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows(frame, *columns), key=lambda row: [(value is not None, value) for value in row])
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as `explain` prints it. After an action it includes what adaptive execution did."""
+    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def statement_names(package: str) -> list[str]:
     """The queries of a package that have a plain SQL statement."""
     return sorted(entry.name.removesuffix(".sql") for entry in files(package).joinpath("sql").iterdir())
@@ -130,10 +165,8 @@ def run_sql(statement: str, source: str) -> pa.Table:
 
 def assert_same_result(actual: pa.Table, expected: pa.Table) -> None:
     """Same names, types and rows, in any row order. Doubles may differ in their last bits."""
-    assert [(field.name, str(field.type).replace("element", "l").replace(" not null", "")) for field in actual.schema] == [
-        (field.name, str(field.type)) for field in expected.schema
-    ]
-    assert actual.num_rows == expected.num_rows
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_in_order(actual), _in_order(expected), strict=True):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
@@ -142,6 +175,10 @@ def _file_stem(name: str) -> str:
     return f"raw_{name}" if name in TABLES else name
 
 
+def _columns(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
+
+
 def _in_order(table: pa.Table) -> list[tuple]:
     exact_first = sorted(range(table.num_columns), key=lambda index: pa.types.is_floating(table.schema[index].type))
     values = zip(*(column.to_pylist() for column in table.columns), strict=True)

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tillroll.models.baskets import Baskets, take_next_product
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import broadcast_if_few, lookup
 from tillroll.sources.scratch import materialize
 
+_ITERATIONS_PER_PLAN = 4
+
 
 def anchor_products(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each linked product's number of `partners` and its weighted PageRank `score`.
@@ -16,28 +18,37 @@ def anchor_products(baskets: Baskets, iterations: int = 20, damping: float = 0.8
     into such links. A large basket is not: it takes in the shares of all its products and hands each
     the total less its own, which moves the same amounts in linear work.
     """
-    pairs = take_next_product(take_next_product(baskets.small, "a"), "b")
-    weights = materialize(pairs.groupBy("a", "b").agg(F.count("*").alias("weight")))
-    links = union_all([weights.toDF("product_key", "partner", "weight"), weights.toDF("partner", "product_key", "weight")])
+    links = materialize(_links(baskets.small))
     large = None if baskets.large is None else baskets.large.where(F.col("size") > 1)
-
     products = materialize(_degrees(links, large))
-    uniform = 1 / max(products.count(), 1)
+    product_count = products.count()
+    uniform = 1 / max(product_count, 1)
+
+    share = (F.col("score") / F.col("strength")).alias("share")
+    new_state = [
+        F.max("partners").alias("partners"),
+        F.max("strength").alias("strength"),
+        ((1 - damping) * uniform + damping * F.sum("amount")).alias("score"),
+    ]
+    # Large baskets read the scores more than once, so an uncut plan would multiply with every iteration.
+    cut_every = _ITERATIONS_PER_PLAN if large is None else 1
     scores = products.withColumn("score", F.lit(uniform))
-    for _ in range(iterations):
-        shares = scores.select("product_key", (F.col("score") / F.col("strength")).alias("share"))
-        scores = materialize(
-            union_all([products, _flows(shares, links, large)])
-            .groupBy("product_key")
-            .agg(
-                F.max("partners").alias("partners"),
-                F.max("strength").alias("strength"),
-                ((1 - damping) * uniform + damping * F.sum("amount")).alias("score"),
-            )
-        )
+    for iteration in range(1, iterations + 1):
+        shares = broadcast_if_few(scores.select("product_key", share), product_count)
+        scores = union_all([products, _flows(shares, links, large)]).groupBy("product_key").agg(*new_state)
+        if iteration % cut_every == 0:
+            scores = materialize(scores)
     return scores.select("product_key", "partners", "score")
 
 
+def _links(small: DataFrame) -> DataFrame:
+    """Weighted links in both directions, gathered by receiver so that each task adds up its own inflows."""
+    pairs = take_next_product(take_next_product(small, "a"), "b")
+    weights = pairs.groupBy("a", "b").agg(F.count("*").alias("weight"))
+    links = weights.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("product_key", "partner"), "weight")
+    return links.hint("rebalance", "partner")
+
+
 def _flows(shares: DataFrame, links: DataFrame, large: DataFrame | None) -> DataFrame:
     """The `amount`s that reach each product when all send their `share` per unit of link weight."""
     flows = lookup(links, shares, "product_key").select(

@@ -17,28 +17,30 @@ from tillroll.operators.ranking import with_running_totals
 from tillroll.operators.star import Star
 from tillroll.sources.scratch import materialize
 
-_CATALOGUE = "all"
+# Shelves go by subcategory key; this one stands for the whole catalogue.
+_CATALOGUE = -(2**63)
 # General popularity weighs as much as this many purchases of the buyer's own.
 _CATALOGUE_WEIGHT = 3.0
+# What a buyer owns of the first places of a shelf fits into the bits of one integer.
+_FRONT_PLACES = 62
+_BUYER_SHELF = ["customer_key", "shelf"]
 
 
-def product_recommendations(star: Star, cutoff: date, n: int = 5, block_places: int = 4096) -> DataFrame:
+def product_recommendations(star: Star, cutoff: date, n: int = 5) -> DataFrame:
     """The `n` best unbought products, by `position`, for every buyer with purchases before `cutoff`.
 
-    A buyer gets fewer only if there are no more. Shelves are searched in blocks of `block_places`,
-    which bounds the size of a row for buyers who own most of the catalogue and never changes the result.
+    A buyer gets fewer only if there are no more.
     """
     history = materialize(
         star.sales.where(F.col("order_date") < cutoff).select("customer_key", "product_key").dropna().distinct()
     )
     shelves = _shelves(history, star.products)
-    free_places = _first_free_places(history.join(shelves, "product_key"), n, max(block_places, n))
+    candidates = _first_free_places(history.join(shelves, "product_key"), n).join(shelves, ["shelf", "place"])
     own_interest = F.when(F.col("shelf") == _CATALOGUE, 0.0).otherwise(F.col("owned") / F.col("buyers_total"))
     score = F.col("buyers") * (own_interest + _CATALOGUE_WEIGHT / max(history.count(), 1))
     best_first = Window.partitionBy("customer_key").orderBy(F.desc("score"), "product_key")
     return (
-        free_places.join(shelves, ["shelf", "place"])
-        .groupBy("customer_key", "product_key")
+        candidates.groupBy("customer_key", "product_key")
         .agg(F.max(score).alias("score"))
         .select("customer_key", F.row_number().over(best_first).alias("position"), "product_key")
         .where(F.col("position") <= n)
@@ -47,10 +49,10 @@ def product_recommendations(star: Star, cutoff: date, n: int = 5, block_places:
 
 def _shelves(history: DataFrame, products: DataFrame) -> DataFrame:
     """Each sold product's `place`, from 0, on each of its shelves, with its own and the shelf's buyers."""
-    subcategories = products.groupBy("product_key").agg(F.min("subcategory_key").cast("string").alias("subcategory"))
+    subcategories = products.groupBy("product_key").agg(F.min("subcategory_key").alias("subcategory"))
     popularity = history.groupBy("product_key").agg(F.count("*").alias("buyers"))
     shelved = popularity.join(subcategories, "product_key", "left").select(
-        F.explode(F.array_compact(F.array("subcategory", F.lit(_CATALOGUE)))).alias("shelf"),
+        F.explode(F.array_distinct(F.array_compact(F.array("subcategory", F.lit(_CATALOGUE))))).alias("shelf"),
         "product_key",
         "buyers",
         F.lit(1).alias("products"),
@@ -61,22 +63,36 @@ def _shelves(history: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _first_free_places(owned: DataFrame, n: int, block_places: int) -> DataFrame:
-    """At least the first `n` places that a buyer does not own, on each shelf on which they own any.
+def _first_free_places(owned: DataFrame, n: int) -> DataFrame:
+    """The first `n` places that a buyer does not own, on each shelf on which they have `owned` any.
 
-    A block with fewer than `n` free places is crowded. With c crowded blocks, one of the first c + 1
-    is not, so no later block can matter. For nearly all buyers c is 0.
+    Nearly always these lie at the front of the shelf. Only the buyers who own almost all of the front
+    have the rest of the shelf searched.
     """
-    blocks = owned.groupBy("customer_key", "shelf", F.floor(F.col("place") / block_places).alias("block")).agg(
-        F.collect_list("place").alias("taken")
-    )
-    shelves = blocks.groupBy("customer_key", "shelf").agg(
-        F.sum(F.size("taken")).alias("owned"), F.count_if(F.size("taken") > block_places - n).alias("crowded")
-    )
-    searched = shelves.withColumn("block", F.explode(F.sequence(F.lit(0), "crowded")))
-    taken = F.coalesce("taken", F.array())
-    start = F.col("block") * block_places
-    places = F.sequence(start, start + F.least(F.size(taken) + n, F.lit(block_places)) - 1)
-    return searched.join(blocks, ["customer_key", "shelf", "block"], "left").select(
-        "customer_key", "shelf", "owned", F.explode(F.slice(F.array_except(places, taken), 1, n)).alias("place")
-    )
+    taken = F.expr(f"bit_or(if(place < {_FRONT_PLACES}, shiftleft(1L, int(place)), 0L))")
+    free = F.lit(2**_FRONT_PLACES - 1) - taken
+    fronts = materialize(owned.groupBy(*_BUYER_SHELF).agg(F.count("*").alias("owned"), free.alias("free")))
+    has_room = F.bit_count("free") >= n
+    crowded = fronts.where(~has_room).drop("free")
+    # One row per shelf is fewer to move than one per candidate, and serves all later steps.
+    places = _lowest_free_bits(fronts.where(has_room).repartition("customer_key"), n)
+    return places if crowded.isEmpty() else places.unionByName(_free_places_anywhere(owned, materialize(crowded), n))
+
+
+def _lowest_free_bits(fronts: DataFrame, n: int) -> DataFrame:
+    for step in range(n):
+        fronts = fronts.withColumns(
+            {f"place_{step}": F.expr("bit_count(free ^ (free - 1)) - 1"), "free": F.expr("free & (free - 1)")}
+        )
+    places = F.array(*(f"place_{step}" for step in range(n)))
+    return fronts.select(*_BUYER_SHELF, "owned", F.explode(places).alias("place"))
+
+
+def _free_places_anywhere(owned: DataFrame, crowded: DataFrame, n: int) -> DataFrame:
+    """Each of the first `n` free places is at most `n` steps past an owned place or the shelf's start."""
+    taken = lookup(owned.select(*_BUYER_SHELF, "place"), crowded, _BUYER_SHELF)
+    marks = taken.unionByName(crowded.withColumn("place", F.lit(-1)))
+    near = marks.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + n)))
+    free = near.join(taken, [*_BUYER_SHELF, "place"], "left_anti").distinct()
+    in_order = Window.partitionBy(*_BUYER_SHELF).orderBy("place")
+    return free.withColumn("turn", F.row_number().over(in_order)).where(F.col("turn") <= n).drop("turn")

@@ -1,4 +1,4 @@
-"""Turn exports into typed tables. Cleaning is a projection: it never drops, adds or fills a row."""
+"""Turn exports into typed tables. Cleaning never shuffles, drops, adds or fills a row."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import fail_if_unreadable, read_date, read_money
+from tillroll.operators.calendar import look_up_dates
+from tillroll.operators.frames import quoted
 from tillroll.schemas import DATE, KEY_RENAMES, MONEY, SALES, TableSpec
 
 
@@ -60,6 +62,8 @@ def clean(export: DataFrame, spec: TableSpec, strict: bool = False) -> DataFrame
     so validating costs no pass of its own.
     """
     strict = strict and spec.strict
+    if spec is SALES:
+        return _clean_sales(export, strict)
     table = export
     if dates := spec.columns_of(DATE):
         table = parse_dates_strict(table, dates) if strict else parse_dates_lenient(table, dates)
@@ -67,6 +71,12 @@ def clean(export: DataFrame, spec: TableSpec, strict: bool = False) -> DataFrame
         table = parse_money(table, amounts, strict)
     if measurements := spec.columns_of("double"):
         table = nan_to_null(table, measurements)
-    if spec is SALES:
-        table = add_delivered_flag(add_delivery_time(table))
     return table
+
+
+def _clean_sales(export: DataFrame, strict: bool) -> DataFrame:
+    rows, dates = look_up_dates(export, SALES.columns_of(DATE))
+    if strict:
+        dates = {name: fail_if_unreadable(name, day) for name, day in dates.items()}
+    dated = rows.withColumns(dates).select(*map(quoted, export.columns))
+    return add_delivered_flag(add_delivery_time(dated))

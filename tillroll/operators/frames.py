@@ -17,9 +17,9 @@ def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
-def quoted(name: str) -> Column:
-    """The column called exactly `name`, even if a CSV header left a dot or a backtick in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, even if a CSV header left a dot or a backtick in it."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def summarize_columns(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MORE_PARTITIONS_THAN_ANY_FRAME = 1 << 24
+# Rows of a key and a number or two: about 50 MB as a hash table.
+_BROADCAST_ROWS = 1_000_000
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,3 +28,8 @@ def null_safe_lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how
     other = per_key.withColumnsRenamed(renamed).coalesce(_MORE_PARTITIONS_THAN_ANY_FRAME)
     same_key = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
     return rows.join(other, same_key, how).drop(*renamed.values())
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Have narrow `rows` broadcast if their known `count` is small; otherwise they join by shuffle."""
+    return F.broadcast(rows) if count <= _BROADCAST_ROWS else rows

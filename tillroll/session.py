@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches for a few thousand groups fit in memory; by default Spark sorts its input beyond 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Sales compress to about ten bytes a row, so even a megabyte of them is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Noting the Python line behind every expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.parsing import is_present
-from tillroll.operators.cleaning import clean
 from tillroll.operators.duplicates import latest_per_key
 from tillroll.operators.frames import union_all
-from tillroll.operators.messages import ACCEPTED, MESSAGE_ORDER, date_fault, lacks_line_key, sales_message_status
+from tillroll.operators.messages import (
+    MESSAGE_ORDER,
+    accepted,
+    check_sales_messages,
+    date_fault,
+    is_accepted,
+    lacks_line_key,
+    rejected,
+)
 from tillroll.schemas import SALES
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.runner import cached, start_job
@@ -24,16 +30,15 @@ def track_latest_lines(messages: DataFrame, warehouse: Warehouse, interval: str
     A cancellation removes the line from the table but stays in the stream's state, so an older message
     that comes late cannot revive it. Both tables are fed by one stream with one checkpoint.
     """
-    is_accepted = F.col("status") == ACCEPTED
-    checked = messages.withColumn("status", sales_message_status())
-    latest = latest_per_key(checked.where(is_accepted), SALES.key, MESSAGE_ORDER)
-    outcomes = union_all([latest, checked.where(~is_accepted)])
+    checked = check_sales_messages(messages)
+    latest = latest_per_key(checked.where(is_accepted()), SALES.key, MESSAGE_ORDER)
+    outcomes = union_all([latest, checked.where(~is_accepted())])
 
     def write(batch: DataFrame, _: int) -> None:
         with cached(batch) as changes:
-            lines = clean(changes.where(is_accepted), SALES).select(*SALES.columns, "message_id", "sent_at", "cancelled")
+            lines = accepted(changes).select(*SALES.columns, "message_id", "sent_at", "cancelled")
             warehouse.table("latest_lines").upsert(lines, SALES.key, removed="cancelled")
-            warehouse.table("latest_lines_quarantine").upsert(changes.where(~is_accepted), ["message_id"])
+            warehouse.table("latest_lines_quarantine").upsert(rejected(changes), ["message_id"])
 
     return start_job("latest_lines", outcomes, "update", write, warehouse, interval)
 
@@ -45,7 +50,7 @@ def track_feed_quality(messages: DataFrame, warehouse: Warehouse, interval: str
     are counted on first copies, and the difference between the paths is the number of repeats.
     """
     cell = ["sent_date", "store_key"]
-    deliveries = messages.select(
+    deliveries = check_sales_messages(messages).select(
         F.to_date("sent_at").alias("sent_date"),
         "store_key",
         "message_id",
@@ -75,14 +80,14 @@ def track_delivery_confirmations(
     Two earliest times per line take the place of a join of the stream with itself, whose state would
     hold every message and whose output would pair every copy with every other.
     """
-    has_arrived = is_present("delivery_date")
     wait_seconds = (F.col("confirmed_at") - F.col("opened_at")).cast("decimal(24,6)").cast("double")
     matches = (
-        messages.where(~F.col("cancelled") & (sales_message_status() == ACCEPTED))
+        accepted(check_sales_messages(messages))
+        .where(~F.col("cancelled"))
         .groupBy(*SALES.key)
         .agg(
-            F.min(F.when(~has_arrived, F.col("sent_at"))).alias("opened_at"),
-            F.min(F.when(has_arrived, F.col("sent_at"))).alias("confirmed_at"),
+            F.min(F.when(~F.col("delivered"), F.col("sent_at"))).alias("opened_at"),
+            F.min(F.when(F.col("delivered"), F.col("sent_at"))).alias("confirmed_at"),
         )
         .dropna(subset=["opened_at", "confirmed_at"])
         .withColumn("wait_hours", wait_seconds / 3600)

@@ -8,7 +8,7 @@ from tillroll.functions.money import usd
 from tillroll.functions.months import month_start
 from tillroll.operators.cleaning import clean
 from tillroll.operators.frames import union_all
-from tillroll.operators.messages import date_fault
+from tillroll.operators.messages import accepted, check_sales_rows, rejected
 from tillroll.operators.star import Star
 from tillroll.schemas import SALES
 from tillroll.sources.warehouse import Warehouse
@@ -25,16 +25,13 @@ def ingest_sales(arrivals: DataFrame, warehouse: Warehouse, interval: str | None
     def write(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         marks = {"ingest_sales": f"{stream_id}/{batch_id}"}
-        destinations = {
-            "sales": clean(batch.where(F.isnull("reason")).drop("reason"), SALES),
-            "sales_quarantine": batch.where(F.col("reason").isNotNull()),
-        }
-        for name, rows in destinations.items():
+        checked = check_sales_rows(batch)
+        for name, rows in {"sales": accepted(checked), "sales_quarantine": rejected(checked)}.items():
             table = warehouse.table(name)
             if not table.has(marks):
                 table.append(rows, marks)
 
-    return start_job("ingest_sales", arrivals.withColumn("reason", date_fault()), "append", write, warehouse, interval)
+    return start_job("ingest_sales", arrivals, "append", write, warehouse, interval)
 
 
 def track_channel_revenue(
