@@ -5,6 +5,7 @@ import pytest
 from tests.awkward import awkward_inputs
 from tests.support import write_source
 from tillroll import Warehouse, build_session
+from tillroll.schemas import TABLES
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +36,21 @@ def awkward_source(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_source(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def csv_folder(tmp_path):
+    """Five tiny CSV exports with a few planted defects. The people in them are made up."""
+    records = {
+        "sales": '1,1,1/5/2020,1/9/2020,1,0,1,2,VRN\n1,1,2020-01-05,01/09/2020,1,0,1,2,"VRN"\n2,1,2/1/2020,,1,0,1,3,VRN',
+        "products": '1,"Pan 9"", deep",Acme,Red,$0.00 ,"$1,299.50",1,1,Küche',
+        "customers": "1,Zoë Müller,F,7/3/1979,NA,01234,Süd\n2,Bo Ek,M,unknown,,K1A 0B1,North",
+        "stores": "0,Online,Online,,1/2/2025",
+        "exchange_rates": "1/5/2020,VRN,0.9\n2020-01-05,VRN,0",
+    }
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    for name, spec in TABLES.items():
+        header = ",".join(field.header for field in spec.fields)
+        (folder / spec.file_name).write_text(f"{header}\n{records[name]}\n", spec.encoding)
+    return folder

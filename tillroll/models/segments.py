@@ -1,12 +1,12 @@
 """Cluster buyers by how recently, how often and for how much they buy."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import usd
+from tillroll.operators.frames import summarize_columns
 from tillroll.operators.star import Star
 from tillroll.reports.customers import buyer_measures
 
@@ -17,14 +17,14 @@ def customer_segments(star: Star, segments: int = 5, seed: int = 1) -> DataFrame
     """Each buyer with positive revenue, their three measures and their k-means `segment`, from 0.
 
     The measures are taken as standardised logarithms, so that a few trade buyers do not claim the
-    segments for themselves and dollars do not outweigh days.
+    segments for themselves and dollars do not outweigh days. A measure that never varies is left out.
     """
-    buyers = buyer_measures(star).where(F.col("revenue_cents") > 0).withColumn("revenue_usd", usd("revenue_cents"))
-    buyers = buyers.select("customer_key", *_MEASURES)
-    if buyers.isEmpty():
+    paying = buyer_measures(star).where(F.col("revenue_cents") > 0)
+    buyers = paying.withColumn("revenue_usd", usd("revenue_cents")).select("customer_key", *_MEASURES)
+    moments = summarize_columns(buyers, _MEASURES, lambda name: [F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))])
+    axes = [(F.log1p(name) - mean) / spread for name, mean, spread in moments.collect() if spread]
+    if not axes:
         return buyers.withColumn("segment", F.lit(0))
-    logarithms = buyers.withColumn("logarithms", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
-    scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
-    points = scaler.fit(logarithms).transform(logarithms)
+    points = buyers.withColumn("features", array_to_vector(F.array(*axes)))
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.005, predictionCol="segment").fit(points)
-    return model.transform(points).select(*buyers.columns, "segment")
+    return model.transform(points).drop("features")
