@@ -13,6 +13,7 @@ def awkward_inputs(seed: int = 7) -> dict[str, list[dict]]:
     """Every export and feed, with nulls in all columns, repeated rows, repeated keys and hot keys."""
     random = Random(seed)
     sales = [line for order in range(1, 601) for line in _order(random, order)]
+    edits = _untidy(random, [_customer(random, random.randint(70, 110)) for _ in range(60)])
     return {
         "sales": _untidy(random, sales),
         "products": _untidy(random, [_product(random, key) for key in [*range(1, 31), 2, 2, 3]]),
@@ -20,7 +21,7 @@ def awkward_inputs(seed: int = 7) -> dict[str, list[dict]]:
         "stores": _untidy(random, [_store(random, key) for key in [*range(8), 0, 3]]),
         "exchange_rates": _untidy(random, [_rate(random) for _ in range(400)]),
         "sales_feed": _feed(random, [_correction(random, sales) for _ in range(250)]),
-        "customer_feed": _feed(random, _untidy(random, [_customer(random, random.randint(70, 110)) for _ in range(60)])),
+        "customer_feed": _feed(random, edits),
     }
 
 
@@ -30,7 +31,8 @@ def _spell(random: Random, day: date) -> str:
 
 def _day(random: Random) -> date:
     """A third of all days fall into a few weeks, so that daily figures have neighbours."""
-    return date(2020, 1, 1) + timedelta(random.randint(1200, 1230) if random.random() < 0.33 else random.randint(0, 1826))
+    offset = random.randint(1200, 1230) if random.random() < 0.33 else random.randint(0, 1826)
+    return date(2020, 1, 1) + timedelta(offset)
 
 
 def _hot(random: Random, hot: int, highest: int) -> int:

@@ -42,7 +42,11 @@ def empty_source(tmp_path_factory):
 def csv_folder(tmp_path):
     """Five tiny CSV exports with a few planted defects. The people in them are made up."""
     records = {
-        "sales": '1,1,1/5/2020,1/9/2020,1,0,1,2,VRN\n1,1,2020-01-05,01/09/2020,1,0,1,2,"VRN"\n2,1,2/1/2020,,1,0,1,3,VRN',
+        "sales": (
+            "1,1,1/5/2020,1/9/2020,1,0,1,2,VRN\n"
+            '1,1,2020-01-05,01/09/2020,1,0,1,2,"VRN"\n'
+            "2,1,2/1/2020,,1,0,1,3,VRN"
+        ),
         "products": '1,"Pan 9"", deep",Acme,Red,$0.00 ,"$1,299.50",1,1,Küche',
         "customers": "1,Zoë Müller,F,7/3/1979,NA,01234,Süd\n2,Bo Ek,M,unknown,,K1A 0B1,North",
         "stores": "0,Online,Online,,1/2/2025",

@@ -23,8 +23,9 @@ def orders():
 @pytest.fixture(scope="module", params=[200, 6, 1])
 def baskets(spark, orders, request):
     lines = [sale(order_number=number, product_key=key) for number, keys in enumerate(orders) for key in keys]
-    odd = [*lines[::9], lines[-1], sale(order_number=None), sale(order_number=None, product_key=2), sale(product_key=None)]
-    return build_baskets(export_of(spark, "sales", lines + odd), small_basket_lines=request.param)
+    repeats = [*lines[::9], lines[-1]]
+    keyless = [sale(order_number=None), sale(order_number=None, product_key=2), sale(product_key=None)]
+    return build_baskets(export_of(spark, "sales", lines + repeats + keyless), small_basket_lines=request.param)
 
 
 def set_counts(orders, size):
@@ -56,7 +57,8 @@ def test_anchors(baskets, orders):
     iterations = 20 if baskets.large is None else 5
     scores = dict.fromkeys(links, 1 / len(links))
     for _ in range(iterations):
-        received = {key: sum(scores[other] * n / links[other].total() for other, n in links[key].items()) for key in links}
+        shares = {key: scores[key] / links[key].total() for key in links}
+        received = {key: sum(shares[other] * n for other, n in links[key].items()) for key in links}
         scores = {key: 0.15 / len(links) + 0.85 * received[key] for key in links}
     expected = [(key, len(links[key]), pytest.approx(scores[key], rel=1e-11)) for key in sorted(links)]
     assert sorted_rows(anchor_products(baskets, iterations)) == expected

@@ -12,13 +12,13 @@ import pytest
 from tests.support import export_of, rows, sample_folder, sorted_rows
 from tillroll.plans.intake import load_branch_files
 from tillroll.schemas import CUSTOMERS, DATE, MONEY, PRODUCTS, SALES
-from tillroll.sources.branch_files import standardize_headers
+from tillroll.sources.branch_files import read_folder, standardize_headers
 from tillroll.sources.exports import read_branch_files
 
 ODD_FILES = [
     ("sales", b""),
     ("sales", b"\xef\xbb\xbf\r\n\r\n"),
-    ("sales", b'\xef\xbb\xbf\n"Quantity",, ,"A ""b"", c", ORDER DATE \r\n\r\n +2 ,,,,1/5/2025\r\n""\r\n \r\n3,,,,,\r\nx'),
+    ("sales", b'\xef\xbb\xbf\n"Quantity",, ,"A ""b"", c", ORDER DATE \r\n\r\n +2 ,,,,1/5/2025\r\n""\n \n3,,,,,\nx'),
     ("products", 'Product Name,ProductKey\n"two\r\nlines, ""€""",1\n"",2\n padded ,3'.encode()),
     ("products", b'Product Name,Unit Cost USD\n"' + b'a"",\n' * 20_000 + b'","$1,000.005"\nfree,gratis\n'),
     ("customers", "Name,Zip Code,State Code,Birthday\nZoë\x85,01234,NA,soon\n,\xa0\n".encode("latin-1")),
@@ -43,7 +43,7 @@ def records_by_hand(file):
     return [record for record in csv.reader(io.StringIO(text, newline="")) if record] or [[]]
 
 
-def value_by_hand(text, kind, lenient_dates):
+def value_by_hand(text, kind, strict):
     if kind == "string" or not text:
         return text or None
     text = text.strip(" ")
@@ -53,9 +53,9 @@ def value_by_hand(text, kind, lenient_dates):
         try:
             return datetime.strptime(text, "%m/%d/%Y" if "/" in text else "%Y-%m-%d").date()
         except ValueError:
-            if lenient_dates:
-                return None
-            raise
+            if strict:
+                raise
+            return None
     if kind == MONEY:
         return Decimal(re.sub("[$,]", "", text)).quantize(Decimal("0.01"), ROUND_HALF_UP)
     if int(text).bit_length() > (31 if kind == "int" else 63):
@@ -84,7 +84,7 @@ def test_records_match_a_plain_reading(files, warehouse, spec):
         for number, record in enumerate(records, start=1):
             texts = dict(zip((name.strip().lower() for name in header), record, strict=False))
             try:
-                values = [value_by_hand(texts.get(name.lower()), kind, not spec.strict) for _, kind, name in spec.fields]
+                values = [value_by_hand(texts.get(name.lower()), kind, spec.strict) for _, kind, name in spec.fields]
             except (ValueError, ArithmeticError):
                 values = None
             if values is None or len(record) > len(header):
@@ -93,12 +93,14 @@ def test_records_match_a_plain_reading(files, warehouse, spec):
                 good[file.file_id, *values] += 1
 
     assert Counter(rows(load_branch_files(files, spec, warehouse), "file_id", *spec.columns)) == good
-    assert bad and sorted_rows(warehouse.read(f"branch_{spec.name}_quarantine"), "file_id", "record_number") == sorted(bad)
+    quarantine = warehouse.read(f"branch_{spec.name}_quarantine")
+    assert bad and sorted_rows(quarantine, "file_id", "record_number") == sorted(bad)
 
 
-def test_bad_records_keep_their_text_and_get_a_reason(spark, warehouse):
+def test_bad_records_keep_their_text_and_get_a_reason(spark, warehouse, tmp_path):
     content = b"Order Date,Delivery Date,Quantity\n1/1/2025,1/4/2025,1\n1/1/2025,,one\n1/1/2025,,1,\n,never\n"
-    stored = load_branch_files(files_of(spark, [("sales", content)]), SALES, warehouse)
+    (tmp_path / "north.csv").write_bytes(content)
+    stored = load_branch_files(read_folder(spark, str(tmp_path), SALES), SALES, warehouse)
     assert rows(stored, "order_date", "delivery_time", "delivered") == [(date(2025, 1, 1), 3, True)]
     assert sorted_rows(warehouse.read("branch_sales_quarantine"), "record_number", "reason", "record") == [
         (2, "unreadable_quantity", "1/1/2025,,one"),

@@ -27,6 +27,9 @@ def test_load_then_stream_then_query_then_export(spark, csv_folder, warehouse, t
     run("sql", "SELECT name, lifetime_revenue_usd FROM v_top_customers", "--output", tmp_path / "best")
     assert rows(spark.read.parquet(str(tmp_path / "best"))) == [("Zoë Müller", 8 * 1299.5)]
 
+    main(["run", "category_contribution", "--source", warehouse.root])
+    assert "Küche" in capsys.readouterr().out
+
     with embedded_database(spark) as database:
         assert "unit_price_usd" in run("export", "--url", database.url)
 
@@ -36,3 +39,9 @@ def test_a_query_gets_the_warehouse_only_if_it_stores_something(spark, awkward_s
     assert warehouse.table("stores").exists()
     with pytest.raises(SystemExit, match="stores nothing"):
         main(["run", "kpi_summary", "--source", awkward_source, "--warehouse", warehouse.root])
+
+
+def test_the_dashboard_is_refreshed_from_csv_files(csv_folder, warehouse, capsys):
+    main(["dashboard", "--csv", str(csv_folder), "--warehouse", warehouse.root])
+    assert "9096.5" in capsys.readouterr().out
+    assert rows(warehouse.read("dashboard_category_share")) == [("Küche", 9096.5, 100)]

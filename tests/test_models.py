@@ -110,7 +110,8 @@ def test_later_deliveries_do_not_leak_into_their_predictions(awkward):
     sales = awkward.sales.where("order_number > 1")
     delay = F.when((F.col("order_date") >= CUTOFF) & (F.col("delivery_time") >= 0), 50).otherwise(0)
     delayed = sales.withColumn("delivery_date", F.date_add("delivery_date", delay))
-    usual, late = (dict(rows(delivery_days_model(each, CUTOFF), "order_number", "predicted_days")) for each in (sales, delayed))
+    usual = dict(rows(delivery_days_model(sales, CUTOFF), "order_number", "predicted_days"))
+    late = dict(rows(delivery_days_model(delayed, CUTOFF), "order_number", "predicted_days"))
     assert usual and late == pytest.approx(usual)
 
 

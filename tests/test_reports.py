@@ -64,7 +64,8 @@ def test_monthly_change_skips_gaps_and_zero_months(spark):
 
 def test_top_customers_share_the_total_from_before_the_cut(spark):
     keys = range(11, 0, -1)
-    star = star_of(spark, [sale(customer_key=key) for key in keys], customers=[customer(customer_key=key) for key in keys])
+    known = [customer(customer_key=key) for key in keys]
+    star = star_of(spark, [sale(customer_key=key) for key in keys], customers=known)
     assert rows(customers.top_customers(star)) == [(key, None, 1, 9.09) for key in range(1, 11)]
 
 
@@ -74,7 +75,8 @@ def test_a_missing_month_shifts_growth_by_rows_but_not_growth_by_calendar(spark)
     by_rows = rows(categories.category_yoy_growth(star), "revenue_last_year", "yoy_growth_pct")
     assert by_rows[-2:] == [(None, None), (1, 1200)]
     by_calendar = sorted_rows(categories.category_yoy_calendar(star), "month_start", "revenue_usd", "revenue_last_year")
-    assert [by_calendar[5], *by_calendar[-2:]] == [(month(6), 0, None), (month(1, 2021), 12, 1), (month(2, 2021), 13, 2)]
+    assert by_calendar[5] == (month(6), 0, None)
+    assert by_calendar[-2:] == [(month(1, 2021), 12, 1), (month(2, 2021), 13, 2)]
 
 
 def test_seasons_average_over_the_years_that_had_sales(spark):
@@ -115,6 +117,18 @@ def test_buyers_lapse_and_return(spark):
     ]
 
 
+def test_the_bridge_leads_from_one_year_to_the_next(spark):
+    spend = {1: {2020: 10, 2021: 14, 2022: 11}, 2: {2020: 20, 2022: 5}, 3: {2021: 100}}
+    star = star_of(
+        spark, [sold(month(1, year), n, customer_key=key) for key, years in spend.items() for year, n in years.items()]
+    )
+    assert sorted_rows(cohorts.customer_revenue_bridge(star)) == [
+        (2020, 0, 30, 0, 0, 0, 0, 30),
+        (2021, 30, 100, 0, 4, 0, 20, 114),
+        (2022, 114, 0, 5, 0, 3, 100, 16),
+    ]
+
+
 def test_stores_without_an_area_share_the_last_productivity_rank(spark):
     figures = list(enumerate([(100, 10.0), (100, 0.0), (50, None)]))
     star = star_of(

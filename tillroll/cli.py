@@ -10,11 +10,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.plans.dashboard import refresh_dashboard
 from tillroll.plans.export import database_contents, export_tables
 from tillroll.plans.load import load_warehouse
 from tillroll.plans.views import register_views
 from tillroll.schemas import SALES, SALES_FEED_SCHEMA
 from tillroll.session import build_session
+from tillroll.sources.csv import read_csv_exports
 from tillroll.sources.jdbc import Database
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import feed, sales
@@ -73,14 +75,15 @@ def _parser() -> ArgumentParser:
             sub.add_argument("--show", type=int, default=50, help="rows to print if there is no output folder")
         return sub
 
-    load = command("load", _load)
-    load.add_argument("--csv", required=True, help="folder of the five CSV exports")
+    load, dashboard = command("load", _load), command("dashboard", _dashboard)
+    for sub in (load, dashboard):
+        sub.add_argument("--csv", required=True, help="folder of the five CSV exports")
+        sub.add_argument("--load-id", help="names the load, so that a restart skips the tables it has replaced")
     load.add_argument("--as-of", type=datetime.fromisoformat, help="where the future begins; by default now")
-    load.add_argument("--load-id", help="names the load, so that a restart skips the tables it has replaced")
 
     run = command("run", _run)
     run.add_argument("query", choices=sorted(find_queries()), metavar="query")
-    run.add_argument("--source", required=True, help="folder of the Parquet exports")
+    run.add_argument("--source", required=True, help="Parquet exports; for reports and models also a warehouse")
 
     command("sql", _sql).add_argument("statement")
 
@@ -100,8 +103,14 @@ def _load(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return load_warehouse(arguments.csv, Warehouse(spark, arguments.warehouse), arguments.as_of, arguments.load_id)
 
 
+def _dashboard(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Load the five CSV exports and refresh the dashboard's tables."""
+    exports = read_csv_exports(spark, arguments.csv)
+    return refresh_dashboard(exports, Warehouse(spark, arguments.warehouse), arguments.load_id)
+
+
 def _run(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Run a query on a folder of Parquet exports."""
+    """Run one of the listed queries."""
     query = find_queries()[arguments.query]
     if "target" in inspect.signature(query).parameters:
         return query(spark, arguments.source, target=arguments.warehouse)

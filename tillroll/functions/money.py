@@ -10,11 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def cents(dollars: str) -> Column:
-    """A decimal column of dollars as whole cents."""
-    return (F.col(dollars) * 100).cast("bigint")
-
-
 def usd(amount: Column | str) -> Column:
     """Whole cents as a double of dollars."""
     return _column(amount) / 100
@@ -29,13 +24,11 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, places: in
     """The quotient of two whole numbers to `places`, halves away from zero; null when dividing by 0.
 
     Dividing doubles or decimals would round once before the rounding that is asked for, which can
-    tip a value over a half. Integer arithmetic cannot.
+    tip a value over a half. Cutting the quotient off after one more digit cannot.
     """
-    dividend = wide(numerator) * (2 * 10**places)
-    divisor = F.nullif(wide(denominator), F.lit(0))
-    nudged = dividend + F.signum(dividend).cast("int") * F.abs(divisor)
-    steps = (nudged - nudged % (divisor * 2)) / (divisor * 2)
-    return steps.cast("double") / 10**places
+    scaled, divisor = wide(numerator) * 10 ** (places + 1), wide(denominator)
+    one_digit_more = (scaled - F.try_mod(scaled, divisor)) / divisor
+    return F.round(one_digit_more, -1).cast("double") / 10 ** (places + 1)
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -25,20 +25,18 @@ def anchor_products(baskets: Baskets, iterations: int = 20, damping: float = 0.8
     uniform = 1 / max(product_count, 1)
 
     share = (F.col("score") / F.col("strength")).alias("share")
-    new_state = [
-        F.max("partners").alias("partners"),
-        F.max("strength").alias("strength"),
-        ((1 - damping) * uniform + damping * F.sum("amount")).alias("score"),
-    ]
+    # Links run both ways, so the weights that reach a product add up to its strength again.
+    strength = F.sum("weight").alias("strength")
+    score = ((1 - damping) * uniform + damping * F.sum("amount")).alias("score")
     # Large baskets read the scores more than once, so an uncut plan would multiply with every iteration.
     cut_every = _ITERATIONS_PER_PLAN if large is None else 1
-    scores = products.withColumn("score", F.lit(uniform))
+    scores = products.drop("partners").withColumn("score", F.lit(uniform))
     for iteration in range(1, iterations + 1):
         shares = broadcast_if_few(scores.select("product_key", share), product_count)
-        scores = union_all([products, _flows(shares, links, large)]).groupBy("product_key").agg(*new_state)
+        scores = _flows(shares, links, large).groupBy("product_key").agg(strength, score)
         if iteration % cut_every == 0:
             scores = materialize(scores)
-    return scores.select("product_key", "partners", "score")
+    return products.join(scores, "product_key").select("product_key", "partners", "score")
 
 
 def _links(small: DataFrame) -> DataFrame:
@@ -50,16 +48,15 @@ def _links(small: DataFrame) -> DataFrame:
 
 
 def _flows(shares: DataFrame, links: DataFrame, large: DataFrame | None) -> DataFrame:
-    """The `amount`s that reach each product when all send their `share` per unit of link weight."""
-    flows = lookup(links, shares, "product_key").select(
-        F.col("partner").alias("product_key"), (F.col("share") * F.col("weight")).alias("amount")
+    """The `amount`s that reach each product when all send their `share` per unit of link `weight`."""
+    flows = lookup(links, shares, "product_key").selectExpr(
+        "partner AS product_key", "weight", "share * weight AS amount"
     )
     if large is None:
         return flows
     members = lookup(large, shares, "product_key")
     pools = members.groupBy("order_number").agg(F.sum("share").alias("pool"))
-    from_pools = lookup(members, pools, "order_number")
-    return flows.union(from_pools.select("product_key", F.col("pool") - F.col("share")))
+    return flows.union(lookup(members, pools, "order_number").selectExpr("product_key", "size - 1", "pool - share"))
 
 
 def _degrees(links: DataFrame, large: DataFrame | None) -> DataFrame:

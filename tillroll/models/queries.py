@@ -1,4 +1,4 @@
-"""The models as queries over a folder of exports. Each takes a session and the folder."""
+"""The models as queries. Each takes a session and a `source`: a warehouse or a folder of Parquet exports."""
 
 from datetime import date
 
@@ -15,7 +15,7 @@ from tillroll.models import (
     segments,
 )
 from tillroll.models.baskets import build_baskets
-from tillroll.sources.exports import read_export, read_star
+from tillroll.sources.warehouse import open_star
 
 # By default, predictions learn from the sales before this day and are tested on those from it on.
 HOLDOUT_START = date(2024, 1, 1)
@@ -23,44 +23,44 @@ HOLDOUT_START = date(2024, 1, 1)
 
 def basket_pairs(spark: SparkSession, source: str) -> DataFrame:
     """Products that are bought together, with confidence and lift, for cross-selling."""
-    return bundles.basket_pairs(build_baskets(read_export(spark, source, "sales")))
+    return bundles.basket_pairs(build_baskets(open_star(spark, source).sales))
 
 
 def frequent_baskets(spark: SparkSession, source: str) -> DataFrame:
     """Bundles of two to four products that are often ordered together."""
-    return bundles.frequent_baskets(build_baskets(read_export(spark, source, "sales")))
+    return bundles.frequent_baskets(build_baskets(open_star(spark, source).sales))
 
 
 def anchor_products(spark: SparkSession, source: str) -> DataFrame:
     """Products ranked by how central they are to shared baskets, to find those that pull other sales."""
-    return anchors.anchor_products(build_baskets(read_export(spark, source, "sales")))
+    return anchors.anchor_products(build_baskets(open_star(spark, source).sales))
 
 
 def customer_duplicate_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Customer keys grouped by the person they belong to."""
-    return linkage.customer_duplicate_clusters(read_star(spark, source).customers)
+    return linkage.customer_duplicate_clusters(open_star(spark, source).customers)
 
 
 def customer_segments(spark: SparkSession, source: str) -> DataFrame:
     """Buyers in five segments by recency, frequency and spend."""
-    return segments.customer_segments(read_star(spark, source))
+    return segments.customer_segments(open_star(spark, source))
 
 
 def repeat_purchase_model(spark: SparkSession, source: str, cutoff: date = HOLDOUT_START) -> DataFrame:
     """Each existing buyer's chance of ordering again within a year, beside whether they did."""
-    return repeat_purchase.repeat_purchase_model(read_star(spark, source).sales, cutoff)
+    return repeat_purchase.repeat_purchase_model(open_star(spark, source).sales, cutoff)
 
 
 def delivery_days_model(spark: SparkSession, source: str, cutoff: date = HOLDOUT_START) -> DataFrame:
     """Each later order's predicted delivery time, beside the real one."""
-    return delivery_days.delivery_days_model(read_star(spark, source).sales, cutoff)
+    return delivery_days.delivery_days_model(open_star(spark, source).sales, cutoff)
 
 
 def category_revenue_forecast(spark: SparkSession, source: str, cutoff: date = HOLDOUT_START) -> DataFrame:
     """Each category's forecast revenue for twelve months, beside the real one."""
-    return forecast.category_revenue_forecast(read_star(spark, source), cutoff)
+    return forecast.category_revenue_forecast(open_star(spark, source), cutoff)
 
 
 def product_recommendations(spark: SparkSession, source: str, cutoff: date = HOLDOUT_START) -> DataFrame:
     """Five products for every buyer that they had not bought by `cutoff`."""
-    return recommendations.product_recommendations(read_star(spark, source), cutoff)
+    return recommendations.product_recommendations(open_star(spark, source), cutoff)

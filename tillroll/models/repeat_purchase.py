@@ -23,7 +23,9 @@ def repeat_purchase_model(sales: DataFrame, cutoff: date) -> DataFrame:
         .groupBy("customer_key", "order_number")
         .agg(F.min("order_date").alias("first_day"), _order_as_of(a_year_ago, "then"), _order_as_of(today, "now"))
     )
-    buyers = materialize(orders.groupBy("customer_key").agg(_buyer_as_of(a_year_ago, "then"), _buyer_as_of(today, "now")))
+    buyers = materialize(
+        orders.groupBy("customer_key").agg(_buyer_as_of(a_year_ago, "then"), _buyer_as_of(today, "now"))
+    )
     training, current = _with_features(buyers, "then"), _with_features(buyers, "now")
 
     examples, returners = training.agg(F.count("*"), F.count_if("bought_again")).first()

@@ -7,8 +7,6 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import cents
-from tillroll.functions.months import month_start
 from tillroll.operators.joins import lookup
 from tillroll.schemas import ONLINE, TABLES
 
@@ -55,25 +53,24 @@ class Star:
     def product_totals(self, *attributes: str) -> DataFrame:
         """Products folded to one row per key and `attributes`, with counts and summed amounts."""
         return self.products.groupBy("product_key", *attributes).agg(
-            F.count("*").alias("product_rows"),
-            F.count("unit_price_usd").alias("priced_rows"),
-            F.sum(cents("unit_price_usd")).alias("unit_price_cents"),
-            F.sum(cents("unit_cost_usd")).alias("unit_cost_cents"),
+            F.expr("count(*) AS product_rows"),
+            F.expr("count(unit_price_usd) AS priced_rows"),
+            F.expr("sum(bigint(unit_price_usd * 100)) AS unit_price_cents"),
+            F.expr("sum(bigint(unit_cost_usd * 100)) AS unit_cost_cents"),
         )
 
     def store_totals(self, *attributes: str) -> DataFrame:
         """Stores folded to one row per key and `attributes`, which may include `channel`."""
-        channel = F.when(F.col("state") == ONLINE, "Online").otherwise("Physical")
-        stores = self.stores.withColumn("channel", channel)
-        return stores.groupBy("store_key", *attributes).agg(F.count("*").alias("store_rows"))
+        stores = self.stores.withColumn("channel", F.expr(f"if(state = '{ONLINE}', 'Online', 'Physical')"))
+        return stores.groupBy("store_key", *attributes).agg(F.expr("count(*) AS store_rows"))
 
     def lines(self, *columns: str) -> DataFrame:
         """Sales with a known product and store, carrying the product and store `columns` asked for.
 
         Keys are not enforced, so a sale makes one *line* with every product row and every store row
         that has its key. Lines that agree in `columns` stay together in one weighted row, which keeps
-        a key with a million copies from multiplying the fact table. Besides the sale's own columns
-        and `month_start`, a row has:
+        a key with a million copies from multiplying the fact table. Besides the sale's own columns,
+        `month_start` and `order_year`, a row has:
 
         * `line_count`: the number of lines that it stands for;
         * `revenue_cents`, `cost_cents`: their totals, null if no line has one;
@@ -82,15 +79,14 @@ class Star:
         attributes = [name for name in columns if name not in self.sales.columns]
         stores = self.store_totals(*(name for name in attributes if name in ("channel", *self.stores.columns)))
         products = self.product_totals(*(name for name in attributes if name in self.products.columns))
-        units = F.col("quantity") * F.col("store_rows")
-        return lookup(lookup(self.sales, stores, "store_key"), products, "product_key").withColumns(
-            {
-                "month_start": month_start("order_date"),
-                "line_count": F.col("product_rows") * F.col("store_rows"),
-                "revenue_cents": units * F.col("unit_price_cents"),
-                "cost_cents": units * F.col("unit_cost_cents"),
-                "priced_units": units * F.col("priced_rows"),
-            }
+        return lookup(lookup(self.sales, stores, "store_key"), products, "product_key").selectExpr(
+            "*",
+            "trunc(order_date, 'month') AS month_start",
+            "year(order_date) AS order_year",
+            "store_rows * product_rows AS line_count",
+            "quantity * store_rows * unit_price_cents AS revenue_cents",
+            "quantity * store_rows * unit_cost_cents AS cost_cents",
+            "quantity * store_rows * priced_rows AS priced_units",
         )
 
     def revenue_by(self, *columns: str) -> DataFrame:

@@ -19,13 +19,14 @@ DATASETS = {
 }
 
 
-def refresh_dashboard(exports: Mapping[str, DataFrame], warehouse: Warehouse, load_id: str | None = None) -> None:
+def refresh_dashboard(exports: Mapping[str, DataFrame], warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
     """Replace the five cleaned tables, publish the views, and replace the dashboard's `DATASETS`.
 
-    Unreadable dates and money become null. After a stop, a run with the same `load_id` skips the
-    tables that were already replaced.
+    Returns the KPI cards. Unreadable dates and money become null. After a stop, a run with the same
+    `load_id` skips the tables that were already replaced.
     """
     load_exports(exports, warehouse, strict=False, load_id=load_id)
     star = warehouse.star()
     register_views(star)
     replace_tables({name: report(star) for name, report in DATASETS.items()}, warehouse, load_id)
+    return warehouse.read("dashboard_kpi_cards")

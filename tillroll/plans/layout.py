@@ -26,7 +26,7 @@ def write_clustered(star: Star, warehouse: Warehouse) -> None:
 
 
 def monthly_contents(warehouse: Warehouse) -> DataFrame:
-    """Rows and distinct lookup keys per month of the stored sales and rates, to judge their balance."""
+    """Rows and distinct lookup keys per month of the stored sales and rates, to show their balance."""
     contents = {
         name: warehouse.read(name)
         .groupBy(month_start(day).alias("month_start"))

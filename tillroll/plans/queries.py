@@ -70,9 +70,7 @@ def publish_views(spark: SparkSession, source: str, target: str | None = None) -
 
 def dashboard_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Run everything from raw exports to stored dashboard data, and return the KPI cards."""
-    warehouse = Warehouse(spark, target)
-    refresh_dashboard(read_exports(spark, source), warehouse)
-    return warehouse.read("dashboard_kpi_cards")
+    return refresh_dashboard(read_exports(spark, source), Warehouse(spark, target))
 
 
 def database_export(spark: SparkSession, source: str, database: Database | None = None) -> DataFrame:

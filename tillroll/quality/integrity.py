@@ -1,4 +1,4 @@
-"""Checks across rows and tables: keys that lead nowhere, orders that disagree, gaps in the rates."""
+"""Checks across rows and tables: keys that lead nowhere, orders that disagree, gaps in rates and sales."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,6 +77,26 @@ def exchange_rate_gaps(rates: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def store_trading_gaps(sales: DataFrame, min_missed_days: float = 10.0) -> DataFrame:
+    """Silences between two days of a store's sales that are too long to be chance: closures or lost exports.
+
+    A store that sells on a share p of its days misses p trading days per silent day. A gap is reported
+    from `min_missed_days` on, so a quiet store is allowed a longer one than a busy store.
+    """
+    days = sales.select("store_key", "order_date").dropna().distinct()
+    store = Window.partitionBy("store_key")
+    span = F.datediff(F.max("order_date").over(store), F.min("order_date").over(store)) + 1
+    next_day = F.lead("order_date").over(store.orderBy("order_date"))
+    gap_days = F.datediff(next_day, "order_date") - 1
+    return days.select(
+        "store_key",
+        F.date_add("order_date", 1).alias("gap_start"),
+        F.date_sub(next_day, 1).alias("gap_end"),
+        gap_days.alias("gap_days"),
+        (gap_days * F.count("*").over(store) / span).alias("missed_days"),
+    ).where(F.col("missed_days") >= min_missed_days)
+
+
 def revenue_reconciliation(star: Star) -> DataFrame:
     """Account for every sales row by month and `outcome`, to explain the distance from export to report.
 

@@ -14,6 +14,14 @@ from tillroll.sources.exports import export_path, read_export, read_exports, rea
 # When the year-end exports are audited. A fixed time keeps the findings the same on every run.
 YEAR_END_AUDIT = datetime(2025, 1, 1, 12)
 
+_GROUPED_LABELS = {
+    "sales": ["currency_code"],
+    "products": ["product_name", "category"],
+    "customers": ["gender", "country"],
+    "stores": ["country", "state"],
+    "exchange_rates": ["currency"],
+}
+
 
 def table_profile(spark: SparkSession, source: str) -> DataFrame:
     """The shape, column names and types of the five exports, as their files state them."""
@@ -67,6 +75,16 @@ def distinct_values(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def label_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Labels that reports group by and that are spelled in more than one way, with their usual spelling."""
+    variants = {}
+    for table, columns in _GROUPED_LABELS.items():
+        export = read_export(spark, source, table)
+        by_column = {name: profiling.label_variants(export, name) for name in columns}
+        variants[table] = stack_labelled("column_name", by_column)
+    return stack_labelled("table_name", variants)
+
+
 def mean_delivery_time(spark: SparkSession, source: str) -> DataFrame:
     """The mean delivery time over all delivered lines."""
     return profiling.mean_delivery_time(read_star(spark, source).sales)
@@ -157,6 +175,11 @@ def exchange_rate_gaps(spark: SparkSession, source: str) -> DataFrame:
     return integrity.exchange_rate_gaps(star.exchange_rates, star.sales)
 
 
+def store_trading_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """The stretches in which a store sold nothing for much longer than is usual for it."""
+    return integrity.store_trading_gaps(read_star(spark, source).sales)
+
+
 def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Every sales row by month: lost on the way to the reports, reported once, or multiplied."""
     return integrity.revenue_reconciliation(read_star(spark, source))

@@ -1,13 +1,13 @@
-"""Checks that judge a row by itself. The load counts the rows that break them; these functions list them."""
+"""Checks that look at one row at a time. The load counts the rows that break them; these functions list them."""
 
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import is_present, is_unreadable, read_as
+from tillroll.functions.parsing import is_unreadable
 from tillroll.functions.text import is_all_digits, is_blank
-from tillroll.operators.frames import stack_labelled
+from tillroll.operators.cleaning import clean
 from tillroll.schemas import DATE, MONEY, ONLINE, TableSpec
 
 
@@ -79,19 +79,18 @@ def nonpositive_rates(rates: DataFrame) -> DataFrame:
 
 
 def unreadable_values(export: DataFrame, spec: TableSpec) -> DataFrame:
-    """The date and money text of an export that cannot be read, how often, and whether it `fails_load`.
-
-    Texts are counted first, so each different one is parsed only once.
-    """
-
-    def unreadable(name: str, kind: str) -> DataFrame:
-        texts = export.where(is_present(name)).groupBy(F.col(name).alias("raw_text"))
-        bad = is_unreadable("raw_text", read_as(F.col("raw_text"), kind))
-        counted = texts.agg(F.count("*").alias("n"))
-        return counted.withColumn("n", F.when(bad, F.col("n"))).where(F.col("n").isNotNull())
-
-    columns = {name: unreadable(name, kind) for name, kind, _ in spec.fields if kind in (DATE, MONEY)}
-    return stack_labelled("column_name", columns).withColumn("fails_load", F.lit(spec.strict))
+    """The date and money text of an export that cannot be read, how often, and whether it `fails_load`."""
+    columns = spec.columns_of(DATE, MONEY)
+    cleaned = clean(export.withColumn("text", F.struct(*columns)), spec)
+    texts = cleaned.select(
+        *(F.when(is_unreadable(f"text.{name}", F.col(name)), F.col(f"text.{name}")).alias(name) for name in columns)
+    )
+    return (
+        texts.unpivot([], columns, "column_name", "raw_text")
+        .dropna()
+        .groupBy("column_name", "raw_text")
+        .agg(F.count("*").alias("n"), F.lit(spec.strict).alias("fails_load"))
+    )
 
 
 def _has_nonpositive_price() -> Column:

@@ -27,11 +27,11 @@ def kpi_cards(star: Star) -> DataFrame:
     """Revenue, buyers, repeat rate and mean delivery time under every year and category filter.
 
     `grouping_level` is 0 for a year and a category, 1 for a year, 2 for a category and 3 for everything.
-    Buyers cannot be added up across filters, so each level judges every buyer again, from one
+    Buyers cannot be added up across filters, so each level looks at every buyer again, from one
     summary row per buyer, year and category.
     """
     summaries = (
-        _lines_by_year(star, "category")
+        star.lines("category")
         .groupBy("order_year", "category", "customer_key")
         .agg(
             F.min("order_number").alias("lowest_order"),
@@ -67,7 +67,7 @@ def revenue_drilldown(
     whose shuffle they share, rather than from four copies of every line.
     """
     filters = {"order_year": years, "category": categories, "customer_key": customers}
-    lines = _lines_by_year(star, "category")
+    lines = star.lines("category")
     for name, values in filters.items():
         if values is not None:
             lines = lines.where(F.col(name).isin(list(values)))
@@ -82,7 +82,7 @@ def revenue_drilldown(
 def buyer_sketches(star: Star) -> DataFrame:
     """A `line_count` and a small, mergeable sketch of the `buyers`, per year, store country and category."""
     return (
-        _lines_by_year(star, "country", "category")
+        star.lines("country", "category")
         .where(F.col("customer_key").isNotNull())
         .groupBy("order_year", "country", "category")
         .agg(F.sum("line_count").alias("line_count"), distinct_sketch("customer_key").alias("buyers"))
@@ -103,10 +103,6 @@ def approx_buyer_counts(sketches: DataFrame) -> DataFrame:
     return counts.select("grouping_level", *filters, "line_count", "approx_buyers")
 
 
-def _lines_by_year(star: Star, *columns: str) -> DataFrame:
-    return star.lines(*columns).withColumn("order_year", F.year("order_date"))
-
-
 def _grouping_level() -> Column:
     return F.grouping_id().cast("int").alias("grouping_level")
 

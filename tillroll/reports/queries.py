@@ -1,7 +1,7 @@
-"""The reports as queries over a folder of exports. Each takes a session and the folder.
+"""The reports as queries. Each takes a session and a `source`: a warehouse or a folder of Parquet exports.
 
-To run a report on the warehouse or on DataFrames of your own, call the function of the same name
-in its module with a `Star`.
+To change a report's parameters or run it on DataFrames of your own, call the function of the same
+name in its module.
 """
 
 from collections.abc import Collection
@@ -20,173 +20,187 @@ from tillroll.reports import (
     revenue,
     stores,
 )
-from tillroll.sources.exports import read_star
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Warehouse, open_star
 
 
 def sales_enriched(spark: SparkSession, source: str) -> DataFrame:
     """Every sales line with its product and store attributes and its delivery days."""
-    return enrichment.sales_enriched(read_star(spark, source))
+    return enrichment.sales_enriched(open_star(spark, source))
 
 
 def month_on_month_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Monthly revenue with its change on the month before and a three-month moving average."""
-    return revenue.month_on_month_revenue(read_star(spark, source))
+    return revenue.month_on_month_revenue(open_star(spark, source))
 
 
 def online_vs_physical_monthly(spark: SparkSession, source: str) -> DataFrame:
     """Monthly and cumulative revenue of the web shop against the physical stores."""
-    return revenue.online_vs_physical_monthly(read_star(spark, source))
+    return revenue.online_vs_physical_monthly(open_star(spark, source))
 
 
 def monthly_margin(spark: SparkSession, source: str) -> DataFrame:
     """Revenue, cost, profit and margin by month."""
-    return revenue.monthly_margin(read_star(spark, source))
+    return revenue.monthly_margin(open_star(spark, source))
 
 
 def monthly_order_metrics(spark: SparkSession, source: str) -> DataFrame:
     """Orders, basket size and the mean and median order value, per channel and month."""
-    return revenue.monthly_order_metrics(read_star(spark, source))
+    return revenue.monthly_order_metrics(open_star(spark, source))
 
 
 def daily_revenue_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """Days on which a country's revenue departs sharply from the four weeks before."""
-    return revenue.daily_revenue_anomalies(read_star(spark, source))
+    return revenue.daily_revenue_anomalies(open_star(spark, source))
 
 
 def top_products_per_country(spark: SparkSession, source: str) -> DataFrame:
     """The three products with the highest revenue in each store country."""
-    return products.top_products_per_country(read_star(spark, source))
+    return products.top_products_per_country(open_star(spark, source))
 
 
 def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
     """The catalogue ranked by revenue, with the few products that bring most of it marked."""
-    return products.product_abc_classes(read_star(spark, source))
+    return products.product_abc_classes(open_star(spark, source))
 
 
 def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
     """The most frequently sold products, with approximate counts."""
-    return products.approx_top_products(read_star(spark, source).sales)
+    return products.approx_top_products(open_star(spark, source).sales)
 
 
 def category_contribution(spark: SparkSession, source: str) -> DataFrame:
     """Each category's revenue and share of the total."""
-    return categories.category_contribution(read_star(spark, source))
+    return categories.category_contribution(open_star(spark, source))
 
 
 def category_yoy_growth(spark: SparkSession, source: str) -> DataFrame:
     """Each category's monthly revenue against twelve months with sales earlier."""
-    return categories.category_yoy_growth(read_star(spark, source))
+    return categories.category_yoy_growth(open_star(spark, source))
 
 
 def category_yoy_calendar(spark: SparkSession, source: str) -> DataFrame:
     """Each category's monthly revenue against the same calendar month a year earlier."""
-    return categories.category_yoy_calendar(read_star(spark, source))
+    return categories.category_yoy_calendar(open_star(spark, source))
 
 
 def category_seasonality(spark: SparkSession, source: str) -> DataFrame:
     """The calendar months of each category, ranked by their average revenue."""
-    return categories.category_seasonality(read_star(spark, source))
+    return categories.category_seasonality(open_star(spark, source))
+
+
+def category_margin(spark: SparkSession, source: str) -> DataFrame:
+    """Each category's yearly profit and margin, and what it lost on lines sold below cost."""
+    return categories.category_margin(open_star(spark, source))
 
 
 def store_performance(spark: SparkSession, source: str) -> DataFrame:
     """Each store's revenue and revenue per square metre, ranked within its country."""
-    return stores.store_performance(read_star(spark, source))
+    return stores.store_performance(open_star(spark, source))
 
 
 def same_store_growth(spark: SparkSession, source: str) -> DataFrame:
     """Like-for-like growth per country and month."""
-    return stores.same_store_growth(read_star(spark, source))
+    return stores.same_store_growth(open_star(spark, source))
 
 
 def fx_revenue_monthly(spark: SparkSession, source: str) -> DataFrame:
     """Monthly revenue in local currency, at the month's mean rate."""
-    return currency.fx_revenue_monthly(read_star(spark, source))
+    return currency.fx_revenue_monthly(open_star(spark, source))
 
 
 def fx_revenue_daily_rate(spark: SparkSession, source: str) -> DataFrame:
     """Monthly revenue in local currency, at the rate in force on each order's day."""
-    return currency.fx_revenue_daily_rate(read_star(spark, source))
+    return currency.fx_revenue_daily_rate(open_star(spark, source))
 
 
 def monthly_delivery_trends(spark: SparkSession, source: str) -> DataFrame:
     """Mean delivery days per order month, with their change and a moving average."""
-    return delivery.monthly_delivery_trends(read_star(spark, source))
+    return delivery.monthly_delivery_trends(open_star(spark, source))
 
 
 def delivery_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Typical and worst-case delivery times for each store and year."""
-    return delivery.delivery_percentiles(read_star(spark, source).sales)
+    return delivery.delivery_percentiles(open_star(spark, source).sales)
 
 
 def delivery_backlog_daily(spark: SparkSession, source: str) -> DataFrame:
     """The lines and orders that each store had waiting for delivery on every day."""
-    return delivery.delivery_backlog_daily(read_star(spark, source).sales)
+    return delivery.delivery_backlog_daily(open_star(spark, source).sales)
 
 
 def top_customers(spark: SparkSession, source: str) -> DataFrame:
     """The ten customers with the highest lifetime revenue, and their share of the total."""
-    return customers.top_customers(read_star(spark, source))
+    return customers.top_customers(open_star(spark, source))
 
 
 def customer_repeat_rate(spark: SparkSession, source: str) -> DataFrame:
     """The share of buyers who placed two or more orders."""
-    return customers.customer_repeat_rate(read_star(spark, source))
+    return customers.customer_repeat_rate(open_star(spark, source))
 
 
 def approx_repeat_rate(spark: SparkSession, source: str) -> DataFrame:
     """A preview of the repeat rate from a tenth of the buyers."""
-    return customers.approx_repeat_rate(read_star(spark, source))
+    return customers.approx_repeat_rate(open_star(spark, source))
 
 
 def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
-    return customers.customer_rfm_scores(read_star(spark, source))
+    return customers.customer_rfm_scores(open_star(spark, source))
 
 
 def repurchase_intervals(spark: SparkSession, source: str) -> DataFrame:
     """How soon each buyer came back, and how long their pauses are."""
-    return customers.repurchase_intervals(read_star(spark, source).sales)
+    return customers.repurchase_intervals(open_star(spark, source).sales)
 
 
 def revenue_by_demographics(spark: SparkSession, source: str) -> DataFrame:
     """Buyers and revenue by home country, gender and age."""
-    return customers.revenue_by_demographics(read_star(spark, source))
+    return customers.revenue_by_demographics(open_star(spark, source))
+
+
+def channel_mix(spark: SparkSession, source: str) -> DataFrame:
+    """Each year's buyers and their spend, by whether they used the web shop, the stores or both."""
+    return customers.channel_mix(open_star(spark, source))
+
+
+def customer_revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Each year's change in revenue, split into new, won-back, growing, shrinking and lost buyers."""
+    return cohorts.customer_revenue_bridge(open_star(spark, source))
 
 
 def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """How many buyers of each first-order month are active in each later month."""
-    return cohorts.customer_cohort_retention(read_star(spark, source))
+    return cohorts.customer_cohort_retention(open_star(spark, source))
 
 
 def cohort_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Retention with one row per cohort and one column per month of age up to twelve."""
-    return cohorts.cohort_matrix(read_star(spark, source))
+    return cohorts.cohort_matrix(open_star(spark, source))
 
 
 def cohort_lifetime_value(spark: SparkSession, source: str) -> DataFrame:
     """The revenue per buyer that each cohort has brought as it ages."""
-    return cohorts.cohort_lifetime_value(read_star(spark, source))
+    return cohorts.cohort_lifetime_value(open_star(spark, source))
 
 
 def customer_repeat_breakdown(spark: SparkSession, source: str) -> DataFrame:
     """New and repeat buyers by month, store country and category."""
-    return cohorts.customer_repeat_breakdown(read_star(spark, source))
+    return cohorts.customer_repeat_breakdown(open_star(spark, source))
 
 
 def new_vs_repeat_share(spark: SparkSession, source: str) -> DataFrame:
     """The split of each month's buyers into new and repeat."""
-    return cohorts.new_vs_repeat_share(read_star(spark, source))
+    return cohorts.new_vs_repeat_share(open_star(spark, source))
 
 
 def rolling_active_customers(spark: SparkSession, source: str) -> DataFrame:
     """The active customer base of each month, with buyers who joined, returned and lapsed."""
-    return cohorts.rolling_active_customers(read_star(spark, source).sales)
+    return cohorts.rolling_active_customers(open_star(spark, source).sales)
 
 
 def kpi_summary(spark: SparkSession, source: str) -> DataFrame:
     """The two headline figures: the repeat rate and the mean delivery time."""
-    return dashboard.kpi_summary(read_star(spark, source))
+    return dashboard.kpi_summary(open_star(spark, source))
 
 
 def revenue_drilldown(
@@ -197,11 +211,11 @@ def revenue_drilldown(
     customer_keys: Collection[int] | None = None,
 ) -> DataFrame:
     """Revenue with subtotals from the total down to year, category and customer, optionally filtered."""
-    return dashboard.revenue_drilldown(read_star(spark, source), years, category_names, customer_keys)
+    return dashboard.revenue_drilldown(open_star(spark, source), years, category_names, customer_keys)
 
 
 def approx_buyer_counts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store buyer sketches in the warehouse `target`, and estimate buyers under every filter from them."""
     sketches = Warehouse(spark, target).table("buyer_sketches")
-    sketches.replace(dashboard.buyer_sketches(read_star(spark, source)))
+    sketches.replace(dashboard.buyer_sketches(open_star(spark, source)))
     return dashboard.approx_buyer_counts(sketches.read())

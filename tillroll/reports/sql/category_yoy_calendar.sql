@@ -1,7 +1,8 @@
 WITH dated AS (SELECT * FROM lines WHERE month_start IS NOT NULL),
 calendar AS (
-    SELECT category, unnest((SELECT generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH) FROM dated))::DATE
-        AS month_start
+    SELECT category,
+           unnest((SELECT generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH) FROM dated))::DATE
+               AS month_start
     FROM (SELECT DISTINCT category FROM dated)
 ),
 series AS (

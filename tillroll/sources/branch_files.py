@@ -5,7 +5,7 @@ each file is a row of bytes (`file_id`, `dataset`, `content`) and is read by its
 built-in functions and without a shuffle. Large exports belong to `tillroll.sources.csv`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import is_unreadable, read_as
@@ -17,6 +17,16 @@ _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 _FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+"|")*+),'
 
 
+def read_folder(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """The CSV files of one dataset in `folder` as such rows. A file's id is a hash of its path."""
+    return spark.read.load(folder, format="binaryFile", pathGlobFilter="*.csv").select(
+        F.xxhash64("path").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.lit(spec.name).alias("dataset"),
+        "content",
+    )
+
+
 def standardize_headers(files: DataFrame) -> DataFrame:
     """One row per file and header field: its `position`, `raw_header` and warehouse `column_name`."""
     header = F.regexp_extract(_text(), _RECORD, 0)

@@ -12,6 +12,7 @@ takes one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -163,6 +164,12 @@ class Table:
             changes, kept = _standing_upserts(union_all([self._scan(base, kept), changes]), key), []
         self._commit(base, self.stage(changes), kept, key=key)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have scattered over several folders."""
+        folders = Counter(map(_partition, self.version().folders))
+        if scattered := {partition for partition, count in folders.items() if count > 1}:
+            self.replace_partitions(self.read(scattered), scattered)
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the last `keep_versions` versions reads. Ask while no job is writing."""
         latest = self.version().number

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.star import Star
+from tillroll.sources.exports import read_star
+from tillroll.sources.filesystem import Folder
 from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.tables import Layout, Partitioning, Table
 
@@ -62,3 +64,9 @@ class Warehouse:
         """Sales ordered from `first` to `last`, inclusive, read from those months' folders alone."""
         months = range(first.year * 100 + first.month, last.year * 100 + last.month + 1)
         return self.table("sales").read(months).where(F.col("order_date").between(first, last))
+
+
+def open_star(spark: SparkSession, folder: str) -> Star:
+    """The tables in `folder`, whether that is a warehouse or a folder of Parquet exports."""
+    is_warehouse = bool(Folder(spark, folder).names("sales"))
+    return Warehouse(spark, folder).star() if is_warehouse else read_star(spark, folder)

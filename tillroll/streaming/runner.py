@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.sources.scratch import runs_on_one_machine
 from tillroll.sources.warehouse import Warehouse
 
 # No row is ever too late for these jobs, so no watermark expires their state. It grows with the
@@ -37,11 +38,15 @@ def start_job(
     """Start or resume the job `name`, whose checkpoint lies in the warehouse beside the tables it writes.
 
     With an `interval` such as `5 minutes` it runs until it is stopped. Without one it works off what
-    has arrived and ends, which suits a scheduler.
+    has arrived and ends, which suits a scheduler. The state keeps the number of shuffle partitions of
+    its first start for good, so set that for the size the state will reach.
     """
     writer = results.writeStream.outputMode(output_mode).foreachBatch(write_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _default_settings(results.sparkSession, _STATE_SETTINGS):
+    spark, defaults = results.sparkSession, dict(_STATE_SETTINGS)
+    if runs_on_one_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _default_settings(spark, defaults):
         return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
 
 
