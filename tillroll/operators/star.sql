@@ -41,7 +41,7 @@ customers AS (
     SELECT r.* REPLACE (day AS birthday) FROM raw_customers r LEFT JOIN days ON text = r.birthday
 ),
 stores AS (
-    SELECT r.* REPLACE (nullif(square_meters, 'NaN'::DOUBLE) AS square_meters, day AS open_date)
+    SELECT r.* REPLACE (if(isnan(square_meters), NULL, square_meters) AS square_meters, day AS open_date)
     FROM raw_stores r LEFT JOIN days ON text = r.open_date
 ),
 exchange_rates AS (
