@@ -17,6 +17,9 @@ from tillroll.operators.frames import union_all
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize
 
+# Each basket that a product holds back costs a lookup per pair, so only its very largest are worth it.
+_MOST_HELD_BACK = 8
+
 
 def basket_pairs(baskets: Baskets, min_orders: int = 3) -> DataFrame:
     """Pairs of products found together in at least `min_orders` baskets, with confidence and lift."""
@@ -79,13 +82,14 @@ def _next_level(baskets: Baskets, levels: Sequence[DataFrame], min_orders: int)
 def _add_large_pairs(counts: DataFrame, large: DataFrame, min_orders: int) -> DataFrame:
     """Add the large baskets to the pair `counts` of the small ones.
 
-    Each product holds back its `min_orders - 1` largest baskets. A frequent pair shares at least
-    `min_orders` baskets, and the smallest of those is held back by neither product, so the pair still
-    turns up. The held-back baskets are then looked up for the pairs that did.
+    Each product holds back its largest baskets, fewer than `min_orders` of them. A frequent pair shares
+    at least `min_orders` baskets, and the smallest of those is held back by neither product, so the pair
+    still turns up. The held-back baskets are then looked up for the pairs that did.
     """
     largest_first = Window.partitionBy("product_key").orderBy(F.desc("size"), "order_number")
     ranked = large.withColumn("rank", F.row_number().over(largest_first))
-    held_back = materialize(ranked.where(F.col("rank") < min_orders).select("order_number", "product_key"))
+    is_held_back = F.col("rank") <= min(min_orders - 1, _MOST_HELD_BACK)
+    held_back = materialize(ranked.where(is_held_back).select("order_number", "product_key"))
     searched = materialize(large.join(held_back, held_back.columns, "left_anti").select(*held_back.columns))
     firsts = searched.toDF("order_number", "item_1").repartition(large.sparkSession.sparkContext.defaultParallelism)
     met = firsts.join(searched.toDF("order_number", "item_2"), "order_number").where("item_1 < item_2")

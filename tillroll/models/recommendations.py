@@ -74,9 +74,11 @@ def _first_free_places(owned: DataFrame, n: int) -> DataFrame:
     fronts = materialize(owned.groupBy(*_BUYER_SHELF).agg(F.count("*").alias("owned"), free.alias("free")))
     has_room = F.bit_count("free") >= n
     crowded = fronts.where(~has_room).drop("free")
-    # One row per shelf is fewer to move than one per candidate, and serves all later steps.
-    places = _lowest_free_bits(fronts.where(has_room).repartition("customer_key"), n)
-    return places if crowded.isEmpty() else places.unionByName(_free_places_anywhere(owned, materialize(crowded), n))
+    per_shelf = _lowest_free_bits(fronts.where(has_room), n)
+    if not crowded.isEmpty():
+        per_shelf = per_shelf.unionByName(_free_places_anywhere(owned, materialize(crowded), n))
+    # Bringing a buyer's shelves together now moves n times fewer rows than their candidates would be.
+    return per_shelf.repartition("customer_key").select(*_BUYER_SHELF, "owned", F.explode("places").alias("place"))
 
 
 def _lowest_free_bits(fronts: DataFrame, n: int) -> DataFrame:
@@ -84,8 +86,7 @@ def _lowest_free_bits(fronts: DataFrame, n: int) -> DataFrame:
         fronts = fronts.withColumns(
             {f"place_{step}": F.expr("bit_count(free ^ (free - 1)) - 1"), "free": F.expr("free & (free - 1)")}
         )
-    places = F.array(*(f"place_{step}" for step in range(n)))
-    return fronts.select(*_BUYER_SHELF, "owned", F.explode(places).alias("place"))
+    return fronts.select(*_BUYER_SHELF, "owned", F.array(*(f"place_{step}" for step in range(n))).alias("places"))
 
 
 def _free_places_anywhere(owned: DataFrame, crowded: DataFrame, n: int) -> DataFrame:
@@ -95,4 +96,5 @@ def _free_places_anywhere(owned: DataFrame, crowded: DataFrame, n: int) -> DataF
     near = marks.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + n)))
     free = near.join(taken, [*_BUYER_SHELF, "place"], "left_anti").distinct()
     in_order = Window.partitionBy(*_BUYER_SHELF).orderBy("place")
-    return free.withColumn("turn", F.row_number().over(in_order)).where(F.col("turn") <= n).drop("turn")
+    first = free.withColumn("turn", F.row_number().over(in_order)).where(F.col("turn") <= n)
+    return first.groupBy(*_BUYER_SHELF, "owned").agg(F.collect_list("place").alias("places"))
