@@ -37,7 +37,7 @@ def test_load_then_stream_then_query_then_export(spark, csv_folder, warehouse, t
 def test_a_query_gets_the_warehouse_only_if_it_stores_something(spark, awkward_source, warehouse):
     main(["run", "clean_stores", "--source", awkward_source, "--warehouse", warehouse.root])
     assert warehouse.table("stores").exists()
-    with pytest.raises(SystemExit, match="stores nothing"):
+    with pytest.raises(SystemExit, match="takes no target"):
         main(["run", "kpi_summary", "--source", awkward_source, "--warehouse", warehouse.root])
 
 
@@ -45,3 +45,9 @@ def test_the_dashboard_is_refreshed_from_csv_files(csv_folder, warehouse, capsys
     main(["dashboard", "--csv", str(csv_folder), "--warehouse", warehouse.root])
     assert "9096.5" in capsys.readouterr().out
     assert rows(warehouse.read("dashboard_category_share")) == [("Küche", 9096.5, 100)]
+
+
+def test_an_audit_runs_straight_on_csv_files_at_a_chosen_time(spark, csv_folder, capsys):
+    for as_of, is_flagged in (("2024-06-01", True), ("2026-06-01", False)):
+        main(["run", "suspicious_stores", "--source", str(csv_folder), "--as-of", as_of])
+        assert ("future_open_date" in capsys.readouterr().out) == is_flagged

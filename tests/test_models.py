@@ -126,6 +126,15 @@ def test_the_forecast_beats_a_flat_year_without_seeing_the_holdout(sample):
     assert [row[-1] for row in blind] == pytest.approx([row[-1] for row in result])
 
 
+def test_the_forecast_lists_every_earlier_category_with_its_real_revenue(awkward):
+    sold = {(category, day): cents for category, day, cents in rows(awkward.revenue_by("category", "month_start"))}
+    earlier = {category for category, day in sold if day and day < CUTOFF}
+    cells = [(category, date(2024, month, 1)) for category in earlier for month in range(1, 13)]
+    result = rows(category_revenue_forecast(awkward, CUTOFF))
+    assert Counter(row[:3] for row in result) == Counter((*cell, (sold.get(cell) or 0) / 100) for cell in cells)
+    assert all(0 <= row[3] < np.inf for row in result)
+
+
 def test_a_closure_does_not_become_a_season(spark):
     months = [f"{month}/1/{year}" for year in (2022, 2023) for month in range(1, 13) if (year, month) != (2022, 4)]
     forecast = category_revenue_forecast(star_of(spark, [sale(order_date=day, quantity=10) for day in months]), CUTOFF)

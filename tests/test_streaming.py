@@ -114,6 +114,16 @@ def test_a_copy_in_a_later_batch_is_a_repeat_not_a_second_fault(tmp_path, wareho
     ]
 
 
+def test_a_flood_of_copies_is_counted_in_full_but_not_shuffled(tmp_path, warehouse):
+    inbox = Inbox(tmp_path, warehouse, feed.track_feed_quality, "sales_feed")
+    inbox.add(*[message(1, 1)] * 30_000)
+    query = inbox.start()
+    query.awaitTermination()
+    assert rows(warehouse.read("feed_quality"), "messages", "repeats") == [(1, 29_999)]
+    (deduplication,) = (step for step in query.lastProgress.stateOperators if step.operatorName == "dedupe")
+    assert deduplication.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_confirmation_may_arrive_before_its_line(tmp_path, warehouse):
     inbox = Inbox(tmp_path, warehouse, feed.track_delivery_confirmations, "sales_feed")
     inbox.deliver(message(1, 900, delivery_date="1/20/2020"), message(2, 0, cancelled=True))

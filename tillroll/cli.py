@@ -4,7 +4,7 @@ import inspect
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from importlib import import_module
 from pathlib import Path
 
@@ -83,7 +83,9 @@ def _parser() -> ArgumentParser:
 
     run = command("run", _run)
     run.add_argument("query", choices=sorted(find_queries()), metavar="query")
-    run.add_argument("--source", required=True, help="Parquet exports; for reports and models also a warehouse")
+    run.add_argument("--source", required=True, help="folder of exports, or a warehouse to report on")
+    run.add_argument("--as-of", type=datetime.fromisoformat, help="for audits: where the future begins")
+    run.add_argument("--cutoff", type=date.fromisoformat, help="for models: the first day to predict")
 
     command("sql", _sql).add_argument("statement")
 
@@ -112,11 +114,11 @@ def _dashboard(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def _run(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Run one of the listed queries."""
     query = find_queries()[arguments.query]
-    if "target" in inspect.signature(query).parameters:
-        return query(spark, arguments.source, target=arguments.warehouse)
-    if arguments.warehouse:
-        raise SystemExit(f"{arguments.query} stores nothing, so it takes no warehouse.")
-    return query(spark, arguments.source)
+    options = {"target": arguments.warehouse, "as_of": arguments.as_of, "cutoff": arguments.cutoff}
+    given = {name: value for name, value in options.items() if value is not None}
+    if unused := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{arguments.query} takes no {' or '.join(sorted(unused))}.")
+    return query(spark, arguments.source, **given)
 
 
 def _sql(spark: SparkSession, arguments: Namespace) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The models as queries. Each takes a session and a `source`: a warehouse or a folder of Parquet exports."""
+"""The models as queries. Each takes a session and a `source`: a warehouse or a folder of exports."""
 
 from datetime import date
 

@@ -1,7 +1,8 @@
 """Repeated keys and repeated rows. Nulls equal each other throughout."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +67,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*(name if name in keys else f"_latest.{name}" for name in rows.columns))
 
 
+def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on the first row that a stream ever brings for each key.
+
+    Unlike the batch version, Spark's streaming deduplication shuffles every copy to the task that owns
+    the key. So each task first drops the copies within its own Arrow batches, which shrinks a hot row
+    by some thousand times.
+    """
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_nearby_copies, stream.schema.toNullable()).dropDuplicates(list(keys))
+
+
 def _surplus(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = rows.groupBy(*map(quoted, keys)).agg((F.count("*") - 1).alias("surplus_rows"))
     return counts.where(F.col("surplus_rows") > 0)

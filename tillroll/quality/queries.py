@@ -1,4 +1,7 @@
-"""The profiles and audits as queries over a folder of exports. Each takes a session and the folder."""
+"""The profiles and audits as queries. Each takes a session and a `source`, a folder of exports.
+
+Those that look at cleaned values also take a warehouse.
+"""
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
@@ -9,7 +12,8 @@ from tillroll.operators import duplicates
 from tillroll.operators.frames import stack_labelled
 from tillroll.quality import integrity, profiling, rules, sketches
 from tillroll.schemas import SALES, TABLES
-from tillroll.sources.exports import export_path, read_export, read_exports, read_star
+from tillroll.sources.exports import read_export, read_exports
+from tillroll.sources.warehouse import open_star
 
 # When the year-end exports are audited. A fixed time keeps the findings the same on every run.
 YEAR_END_AUDIT = datetime(2025, 1, 1, 12)
@@ -24,9 +28,8 @@ _GROUPED_LABELS = {
 
 
 def table_profile(spark: SparkSession, source: str) -> DataFrame:
-    """The shape, column names and types of the five exports, as their files state them."""
-    exports = {name: spark.read.parquet(export_path(source, name)) for name in TABLES}
-    return _per_table(exports, profiling.table_profile)
+    """The shape, column names and types of the five exports as they arrive."""
+    return _per_table(read_exports(spark, source), profiling.table_profile)
 
 
 def numeric_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -46,12 +49,12 @@ def approx_column_cardinality(spark: SparkSession, source: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, source: str) -> DataFrame:
     """Missing values per column after cleaning. The `delivered` flag is left out, as it is never null."""
-    return _per_table(read_star(spark, source).tables(), lambda rows: profiling.null_counts(rows.drop("delivered")))
+    return _per_table(open_star(spark, source).tables(), lambda rows: profiling.null_counts(rows.drop("delivered")))
 
 
 def value_counts(spark: SparkSession, source: str) -> DataFrame:
     """How often each delivered flag, currency and quantity occurs in sales."""
-    sales = read_star(spark, source).sales
+    sales = open_star(spark, source).sales
     counts = {
         "delivered": profiling.value_counts(sales, "delivered"),
         "currency_code": profiling.value_counts(sales, "currency_code"),
@@ -62,13 +65,13 @@ def value_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def distinct_values(spark: SparkSession, source: str) -> DataFrame:
     """The genders, store countries, store states and first twenty postal codes, to spot odd spellings."""
-    customers, stores = read_export(spark, source, "customers"), read_export(spark, source, "stores")
+    star = open_star(spark, source)
     values = {
         "customers": {
-            "gender": profiling.distinct_values(customers, "gender"),
-            "zip_code": profiling.distinct_values(customers, "zip_code", limit=20),
+            "gender": profiling.distinct_values(star.customers, "gender"),
+            "zip_code": profiling.distinct_values(star.customers, "zip_code", limit=20),
         },
-        "stores": {name: profiling.distinct_values(stores, name) for name in ("country", "state")},
+        "stores": {name: profiling.distinct_values(star.stores, name) for name in ("country", "state")},
     }
     return stack_labelled(
         "table_name", {table: stack_labelled("column_name", columns) for table, columns in values.items()}
@@ -77,79 +80,78 @@ def distinct_values(spark: SparkSession, source: str) -> DataFrame:
 
 def label_variants(spark: SparkSession, source: str) -> DataFrame:
     """Labels that reports group by and that are spelled in more than one way, with their usual spelling."""
-    variants = {}
+    star, variants = open_star(spark, source), {}
     for table, columns in _GROUPED_LABELS.items():
-        export = read_export(spark, source, table)
-        by_column = {name: profiling.label_variants(export, name) for name in columns}
+        by_column = {name: profiling.label_variants(star.table(table), name) for name in columns}
         variants[table] = stack_labelled("column_name", by_column)
     return stack_labelled("table_name", variants)
 
 
 def mean_delivery_time(spark: SparkSession, source: str) -> DataFrame:
     """The mean delivery time over all delivered lines."""
-    return profiling.mean_delivery_time(read_star(spark, source).sales)
+    return profiling.mean_delivery_time(open_star(spark, source).sales)
 
 
 def duplicate_key_count(spark: SparkSession, source: str) -> DataFrame:
     """For each table, the number of rows beyond the first of each key."""
-    tables = read_star(spark, source).tables()
+    tables = open_star(spark, source).tables()
     counts = {name: duplicates.duplicate_key_count(rows, TABLES[name].key) for name, rows in tables.items()}
     return stack_labelled("table_name", counts)
 
 
 def duplicate_row_count(spark: SparkSession, source: str) -> DataFrame:
     """For each table, the number of rows that are exact copies of another."""
-    return _per_table(read_star(spark, source).tables(), duplicates.duplicate_row_count)
+    return _per_table(open_star(spark, source).tables(), duplicates.duplicate_row_count)
 
 
 def duplicate_sales_lines(spark: SparkSession, source: str) -> DataFrame:
     """Order lines that occur more than once; a single version means exact copies."""
-    return duplicates.repeated_keys(read_star(spark, source).sales.select(*SALES.columns), SALES.key)
+    return duplicates.repeated_keys(open_star(spark, source).sales.select(*SALES.columns), SALES.key)
 
 
 def duplicate_rows(spark: SparkSession, source: str) -> DataFrame:
     """The surplus copies of fully repeated customer rows."""
-    return duplicates.duplicate_rows(read_star(spark, source).customers)
+    return duplicates.duplicate_rows(open_star(spark, source).customers)
 
 
 def duplicate_key_rows(spark: SparkSession, source: str) -> DataFrame:
     """All customer rows whose key is repeated, to compare the versions."""
-    return duplicates.duplicate_key_rows(read_star(spark, source).customers, ["customer_key"])
+    return duplicates.duplicate_key_rows(open_star(spark, source).customers, ["customer_key"])
 
 
 def rows_with_null(spark: SparkSession, source: str) -> DataFrame:
     """The customers who have no state code."""
-    return rules.rows_with_null(read_star(spark, source).customers, "state_code")
+    return rules.rows_with_null(open_star(spark, source).customers, "state_code")
 
 
 def nonpositive_prices(spark: SparkSession, source: str) -> DataFrame:
     """The products whose cost or price is zero or negative."""
-    return rules.nonpositive_prices(read_star(spark, source).products)
+    return rules.nonpositive_prices(open_star(spark, source).products)
 
 
 def non_numeric_zips(spark: SparkSession, source: str) -> DataFrame:
     """The postal codes that are not all digits, with their country."""
-    return rules.non_numeric_zips(read_export(spark, source, "customers"))
+    return rules.non_numeric_zips(open_star(spark, source).customers)
 
 
 def missing_and_blank_counts(spark: SparkSession, source: str) -> DataFrame:
     """How many postal codes are null, and how many only look filled in."""
-    return rules.missing_and_blank_counts(read_export(spark, source, "customers"), "zip_code")
+    return rules.missing_and_blank_counts(open_star(spark, source).customers, "zip_code")
 
 
 def future_dated_rows(spark: SparkSession, source: str, as_of: datetime = YEAR_END_AUDIT) -> DataFrame:
     """The customers whose birthday lies in the future."""
-    return rules.future_dated_rows(read_star(spark, source).customers, "birthday", as_of)
+    return rules.future_dated_rows(open_star(spark, source).customers, "birthday", as_of)
 
 
 def suspicious_stores(spark: SparkSession, source: str, as_of: datetime = YEAR_END_AUDIT) -> DataFrame:
     """Stores with a missing or impossible floor area, or a missing or future opening date."""
-    return rules.suspicious_stores(read_star(spark, source).stores, as_of)
+    return rules.suspicious_stores(open_star(spark, source).stores, as_of)
 
 
 def nonpositive_rates(spark: SparkSession, source: str) -> DataFrame:
     """The exchange rates that are zero or negative."""
-    return rules.nonpositive_rates(read_star(spark, source).exchange_rates)
+    return rules.nonpositive_rates(open_star(spark, source).exchange_rates)
 
 
 def unreadable_values(spark: SparkSession, source: str) -> DataFrame:
@@ -161,28 +163,28 @@ def unreadable_values(spark: SparkSession, source: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, source: str) -> DataFrame:
     """The customers, stores and products that sales name but the dimensions lack."""
-    return integrity.orphan_keys(read_star(spark, source))
+    return integrity.orphan_keys(open_star(spark, source))
 
 
 def inconsistent_orders(spark: SparkSession, source: str) -> DataFrame:
     """Orders whose lines disagree with each other or were delivered before they were ordered."""
-    return integrity.inconsistent_orders(read_star(spark, source).sales)
+    return integrity.inconsistent_orders(open_star(spark, source).sales)
 
 
 def exchange_rate_gaps(spark: SparkSession, source: str) -> DataFrame:
     """The stretches without a usable rate per currency, and how many sales fall into them."""
-    star = read_star(spark, source)
+    star = open_star(spark, source)
     return integrity.exchange_rate_gaps(star.exchange_rates, star.sales)
 
 
 def store_trading_gaps(spark: SparkSession, source: str) -> DataFrame:
     """The stretches in which a store sold nothing for much longer than is usual for it."""
-    return integrity.store_trading_gaps(read_star(spark, source).sales)
+    return integrity.store_trading_gaps(open_star(spark, source).sales)
 
 
 def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Every sales row by month: lost on the way to the reports, reported once, or multiplied."""
-    return integrity.revenue_reconciliation(read_star(spark, source))
+    return integrity.revenue_reconciliation(open_star(spark, source))
 
 
 def _per_table(tables: Mapping[str, DataFrame], report: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The reports as queries. Each takes a session and a `source`: a warehouse or a folder of Parquet exports.
+"""The reports as queries. Each takes a session and a `source`: a warehouse or a folder of exports.
 
 To change a report's parameters or run it on DataFrames of your own, call the function of the same
 name in its module.

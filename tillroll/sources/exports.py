@@ -1,8 +1,8 @@
-"""Read a folder of Parquet exports.
+"""Read a folder of exports.
 
-The folder holds `raw_<table>.parquet` for each of the five tables, with dates and money still as
-text. It may also hold `sales_feed.parquet`, `customer_feed.parquet` and `export_files.parquet`.
-Each can be one file or a folder of them. Schemas are declared, so opening a table starts no job.
+For each of the five tables the folder holds its CSV file, or `raw_<table>.parquet` with dates and money
+still as text. It may also hold `sales_feed.parquet`, `customer_feed.parquet` and `export_files.parquet`.
+Each can be one file or a folder of them. Schemas are declared, so no pass is spent on guessing them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.cleaning import clean
 from tillroll.operators.star import Star
 from tillroll.schemas import BRANCH_FILES_SCHEMA, CUSTOMER_FEED_SCHEMA, SALES_FEED_SCHEMA, TABLES
-
-
-def export_path(source: str, name: str) -> str:
-    """Where the export of table `name` lies."""
-    return f"{source}/raw_{name}.parquet"
+from tillroll.sources.csv import read_csv_export
+from tillroll.sources.filesystem import Folder
 
 
 def read_export(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One export as it arrived."""
-    return spark.read.schema(TABLES[name].export_schema).parquet(export_path(source, name))
+    spec = TABLES[name]
+    if Folder(spark, source).contains(spec.file_name):
+        return read_csv_export(spark, source, spec)
+    return spark.read.schema(spec.export_schema).parquet(f"{source}/raw_{name}.parquet")
 
 
 def read_exports(spark: SparkSession, source: str) -> dict[str, DataFrame]:

@@ -14,12 +14,15 @@ class Folder:
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(location).toString()
 
+    def contains(self, name: str) -> bool:
+        """Whether there is a file or subfolder of this name."""
+        return self._files.exists(self._locate(name))
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in this folder or in a `subfolder`; none if that does not exist."""
-        location = self._locate(subfolder)
-        if not self._files.exists(location):
+        if not self.contains(subfolder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(location))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate(subfolder)))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

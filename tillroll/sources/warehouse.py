@@ -67,6 +67,6 @@ class Warehouse:
 
 
 def open_star(spark: SparkSession, folder: str) -> Star:
-    """The tables in `folder`, whether that is a warehouse or a folder of Parquet exports."""
-    is_warehouse = bool(Folder(spark, folder).names("sales"))
+    """The tables in `folder`, whether that is a warehouse or a folder of exports."""
+    is_warehouse = Folder(spark, folder).contains("sales")
     return Warehouse(spark, folder).star() if is_warehouse else read_star(spark, folder)

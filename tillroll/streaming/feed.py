@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.duplicates import latest_per_key
+from tillroll.operators.duplicates import first_occurrences, latest_per_key
 from tillroll.operators.frames import union_all
 from tillroll.operators.messages import (
     MESSAGE_ORDER,
@@ -60,7 +60,7 @@ def track_feed_quality(messages: DataFrame, warehouse: Warehouse, interval: str
     )
     first_copies = F.count("message_id")
     counts = (
-        union_all([deliveries.dropDuplicates(["message_id"]), deliveries.select(*cell)])
+        union_all([first_occurrences(deliveries, ["message_id"]), deliveries.select(*cell)])
         .groupBy(*cell)
         .agg(
             first_copies.alias("messages"),

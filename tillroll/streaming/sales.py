@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.money import usd
 from tillroll.functions.months import month_start
 from tillroll.operators.cleaning import clean
+from tillroll.operators.duplicates import first_occurrences
 from tillroll.operators.frames import union_all
 from tillroll.operators.messages import accepted, check_sales_rows, rejected
 from tillroll.operators.star import Star
@@ -61,7 +62,8 @@ def track_customer_status(arrivals: DataFrame, warehouse: Warehouse, interval: s
     one twice does not move an extreme. A batch writes only the buyers that it touched.
     """
     sales = clean(arrivals, SALES).where(F.col("customer_key").isNotNull())
-    new_orders = sales.select("customer_key", "order_number").dropna().dropDuplicates()
+    order_key = ["customer_key", "order_number"]
+    new_orders = first_occurrences(sales.select(*order_key).dropna(), order_key)
     status = (
         union_all([sales.select("customer_key", "order_date"), new_orders])
         .groupBy("customer_key")
