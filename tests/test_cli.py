@@ -31,7 +31,8 @@ def test_load_then_stream_then_query_then_export(spark, csv_folder, warehouse, t
     assert "Küche" in capsys.readouterr().out
 
     with embedded_database(spark) as database:
-        assert "unit_price_usd" in run("export", "--url", database.url)
+        assert "unit_price_usd" in run("export", "--url", database.url, "--reports")
+        assert rows(database.read(spark, "v_customer_repeat_rate")) == [(1, 1, 100)]
 
 
 def test_a_query_gets_the_warehouse_only_if_it_stores_something(spark, awkward_source, warehouse):

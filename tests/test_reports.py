@@ -52,6 +52,20 @@ def test_products_that_share_a_name_merge_and_ties_go_by_name(spark):
     ]
 
 
+def test_text_can_be_compared_without_case_and_accents(spark):
+    star = star_of(
+        spark,
+        [sale(currency_code="vrn"), sale(product_key=2, currency_code="VRN")],
+        products=[product(category="Küche"), product(product_key=2, category="KUCHE")],
+        stores=[store(state="online")],
+        exchange_rates=[rate("1/2/2020", "Vrn", "3")],
+    )
+    assert rows(categories.category_contribution(star), "pct_of_total") == [(50,), (50,)]
+    assert rows(categories.category_contribution(star.ignoring_case()), "pct_of_total") == [(100,)]
+    assert rows(revenue.online_vs_physical_monthly(star.ignoring_case()), "channel") == [("Online",)]
+    assert rows(currency.fx_revenue_monthly(star.ignoring_case()), "revenue_local_est") == [(6,)]
+
+
 def test_monthly_change_skips_gaps_and_zero_months(spark):
     star = star_of(spark, [sold(month(5), 75), sold(month(1), 100), sold(month(2), 0), sold(month(4), 50)])
     assert rows(revenue.month_on_month_revenue(star)) == [

@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
@@ -11,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.dashboard import refresh_dashboard
-from tillroll.plans.export import database_contents, export_tables
+from tillroll.plans.export import database_contents, export_reports, export_tables
 from tillroll.plans.load import load_warehouse
 from tillroll.plans.views import register_views
 from tillroll.schemas import SALES, SALES_FEED_SCHEMA
@@ -42,6 +43,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in sorted(find_queries().items()):
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
     result = arguments.run(build_session(), arguments)
     if result is None:
         return
@@ -92,6 +95,7 @@ def _parser() -> ArgumentParser:
     export = command("export", _export)
     export.add_argument("--url", required=True, help="JDBC address of the database")
     export.add_argument("--properties", type=Path, help="JSON file of JDBC options, such as user and password")
+    export.add_argument("--reports", action="store_true", help="also store the rows of the twelve business views")
 
     stream = command("stream", _stream, has_result=False)
     stream.add_argument("job", choices=list(_STREAMS))
@@ -133,7 +137,10 @@ def _sql(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def _export(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Replace the five tables in a SQL database with the stored ones."""
     database = Database(arguments.url, json.loads(arguments.properties.read_text()) if arguments.properties else {})
-    export_tables(Warehouse(spark, arguments.warehouse).star(), database)
+    star = Warehouse(spark, arguments.warehouse).star()
+    export_tables(star, database)
+    if arguments.reports:
+        export_reports(star, database)
     return database_contents(spark, database)
 
 

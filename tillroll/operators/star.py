@@ -50,6 +50,15 @@ class Star:
         """The same dimensions around other sales, such as a few months of them or a stream."""
         return Star(lambda name: sales if name == "sales" else self.table(name))
 
+    def ignoring_case(self) -> "Star":
+        """The same tables with text that compares without regard to case and accents, as in many databases."""
+
+        def collated(name: str) -> DataFrame:
+            texts = TABLES[name].columns_of("string")
+            return self.table(name).withColumns({column: F.collate(column, "UNICODE_CI_AI") for column in texts})
+
+        return Star(collated)
+
     def product_totals(self, *attributes: str) -> DataFrame:
         """Products folded to one row per key and `attributes`, with counts and summed amounts."""
         return self.products.groupBy("product_key", *attributes).agg(

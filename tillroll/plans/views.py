@@ -7,8 +7,7 @@ from tillroll.operators.frames import stack_labelled
 from tillroll.operators.star import Star
 from tillroll.reports import categories, cohorts, currency, customers, delivery, enrichment, products, revenue, stores
 
-VIEWS = {
-    "sales_enriched": enrichment.sales_enriched,
+BUSINESS_VIEWS = {
     "v_top_products_per_country": products.top_products_per_country,
     "v_month_on_month_revenue": revenue.month_on_month_revenue,
     "v_top_customers": customers.top_customers,
@@ -22,6 +21,7 @@ VIEWS = {
     "v_customer_repeat_breakdown": cohorts.customer_repeat_breakdown,
     "v_fx_revenue_monthly": currency.fx_revenue_monthly,
 }
+VIEWS = {"sales_enriched": enrichment.sales_enriched, **BUSINESS_VIEWS}
 
 
 def register_views(star: Star, all_sessions: bool = False) -> None:

@@ -43,20 +43,22 @@ def inconsistent_orders(sales: DataFrame) -> DataFrame:
     Null counts as a value. Four distinct counts multiply their input by four, so they are taken only
     for the few orders that are known to have more than one variant or an early delivery.
     """
-    variants = materialize(
+    is_early = F.col("delivery_time") < 0
+    suspects = materialize(
         sales.where(F.col("order_number").isNotNull())
         .groupBy("order_number", *_ORDER_ATTRIBUTES)
-        .agg(F.count("*").alias("sales_rows"), F.count_if(F.col("delivery_time") < 0).alias("early"))
+        .agg(F.bool_or(is_early).alias("early"))
+        .groupBy("order_number")
+        .agg(((F.count("*") > 1) | F.bool_or("early")).alias("suspect"))
+        .where("suspect")
     )
-    verdicts = variants.groupBy("order_number").agg(((F.count("*") > 1) | (F.max("early") > 0)).alias("suspect"))
-    suspects = materialize(verdicts.where("suspect").select("order_number"))
     return (
-        lookup(variants, suspects, "order_number", "left_semi")
+        lookup(sales, suspects, "order_number", "left_semi")
         .groupBy("order_number")
         .agg(
-            F.sum("sales_rows").alias("sales_rows"),
+            F.count("*").alias("sales_rows"),
             *(F.count_distinct(F.struct(name)).alias(label) for name, label in _ORDER_ATTRIBUTES.items()),
-            F.sum("early").alias("early_deliveries"),
+            F.count_if(is_early).alias("early_deliveries"),
         )
     )
 

@@ -12,6 +12,8 @@ takes one writer at a time.
 """
 
 import json
+import logging
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -25,7 +27,8 @@ from tillroll.operators.duplicates import latest_per_key
 from tillroll.operators.frames import union_all
 from tillroll.sources.filesystem import Folder
 
-_VERSIONS = "_versions"
+_log = logging.getLogger(__name__)
+
 _WRITE = "write-"
 _UPSERTS_PER_COMPACTION = 16
 
@@ -102,12 +105,12 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The version with this `number`, by default the latest. Version 0 is the unwritten table."""
         if number is None:
-            files = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
-            number = int(files[-1].removesuffix(".json")) if files else 0
+            number = self._latest_number()
         return Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else Version()
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        """Whether the table has ever been written."""
+        return self._has_version(1)
 
     def has(self, marks: Marks) -> bool:
         """Whether the table carries these marks, which tells a restarted job that its write went through."""
@@ -144,9 +147,12 @@ class Table:
         base = self.version()
         self._commit(base, self.stage(self._widen(rows, base)), base.folders, marks)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> None:
-        """Put `rows` in the place of `partitions`. The files of all other partitions stay as they are."""
-        base = self.version()
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[int], base: Version) -> None:
+        """Put `rows` in the place of `partitions`. The files of all other partitions stay as they are.
+
+        `base` is the version that `rows` were worked out from. If another job has written since, this
+        raises `FileExistsError` rather than undo that job's work.
+        """
         kept = [name for name in base.folders if _partition(name) not in partitions]
         self._commit(base, self.stage(self._widen(rows, base)), kept)
 
@@ -165,14 +171,15 @@ class Table:
         self._commit(base, self.stage(changes), kept, key=key)
 
     def compact(self) -> None:
-        """Rewrite the partitions that appends have scattered over several folders."""
-        folders = Counter(map(_partition, self.version().folders))
-        if scattered := {partition for partition, count in folders.items() if count > 1}:
-            self.replace_partitions(self.read(scattered), scattered)
+        """Rewrite the partitions that appends have scattered over several folders. Upserts see to their own."""
+        version = self.version()
+        scattered = {partition for partition, n in Counter(map(_partition, version.folders)).items() if n > 1}
+        if scattered and not version.key:
+            self.replace_partitions(self.read(scattered, version), scattered, version)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the last `keep_versions` versions reads. Ask while no job is writing."""
-        latest = self.version().number
+        latest = self._latest_number()
         numbers = range(max(latest - keep_versions, 0) + 1, latest + 1)
         used = {name for number in numbers for name in self.version(number).folders}
         used_writes = {name.partition("/")[0] for name in used}
@@ -184,6 +191,16 @@ class Table:
                 unused.append(write)
         return sorted(f"{self.path}/{name}" for name in unused)
 
+    def _has_version(self, number: int) -> bool:
+        return self._folder.contains(_version_file(number))
+
+    def _latest_number(self) -> int:
+        """Versions count up without gaps, so a few probes do, however many a stream has left behind."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._has_version(n)) - 1
+
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if not folders:
@@ -199,6 +216,7 @@ class Table:
     ) -> None:
         version = Version(base.number + 1, staged.schema, kept + staged.folders, {**base.marks, **(marks or {})}, key)
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        _log.info("%s: version %d adds %d folders to %d", self.path, version.number, len(staged.folders), len(kept))
 
 
 def changed_partitions(earlier: Version, later: Version) -> set[int]:
@@ -211,8 +229,9 @@ def _standing_upserts(changes: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _partition(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+    """The partition value in a folder's name. An unpartitioned table is all partition 0."""
+    return int(folder.partition("=")[2] or 0)
 
 
 def _version_file(number: int) -> str:
-    return f"{_VERSIONS}/{number:010d}.json"
+    return f"_versions/{number:010d}.json"
