@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, at_hour, message, rows, sale, sorted_rows, star_of, store
+from tillroll.operators import joins
 from tillroll.plans.load import replace_tables
 from tillroll.schemas import SALES, SALES_FEED_SCHEMA
 from tillroll.sources.filesystem import Folder
@@ -68,7 +69,9 @@ def test_a_job_with_an_interval_keeps_taking_files(tmp_path, warehouse):
         query.stop()
 
 
-def test_channel_revenue_counts_late_rows(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("broadcast_rows", [100, 0], ids=["broadcast", "salted"])
+def test_channel_revenue_counts_late_rows(spark, tmp_path, warehouse, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "_BROADCAST_ROWS", broadcast_rows)
     star = star_of(spark, [], stores=[store(), store(store_key=0, state="Online")])
     replace_tables({"products": star.products, "stores": star.stores}, warehouse)
     inbox = Inbox(tmp_path, warehouse, sales.track_channel_revenue, "sales")

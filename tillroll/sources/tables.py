@@ -63,7 +63,9 @@ class Layout:
             rows = rows.withColumn(self.partitioning.name, self.partitioning.value())
         if self.cluster_by:
             order = [*partition, *self.cluster_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            # The task that a row comes from breaks ties, so that even exact copies can be spread.
+            spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+            rows = spread.drop("_origin").sortWithinPartitions(*order)
         elif partition:
             rows = rows.hint("rebalance", *partition)
         options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.bloom_filters}

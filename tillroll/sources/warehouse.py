@@ -21,12 +21,11 @@ _BY_ORDER_MONTH = Partitioning("order_month", lambda: month_partition("order_dat
 
 _PLAIN_LAYOUTS = {"sales": Layout(_BY_ORDER_MONTH)}
 
-# What a database would do with indexes. The last sort columns let the web shop's best seller, or any
-# other hot value, spread over several files.
+# What a database would do with indexes.
 _CLUSTERED_LAYOUTS = {
     "sales": Layout(
         _BY_ORDER_MONTH,
-        cluster_by=("store_key", "product_key", "customer_key", "order_number"),
+        cluster_by=("store_key", "product_key", "customer_key"),
         bloom_filters=("customer_key", "product_key"),
     ),
     "exchange_rates": Layout(cluster_by=("rate_date", "currency")),
