@@ -64,6 +64,7 @@ def test_segments_explain_most_of_the_spread(sample):
     points = (points - points.mean()) / points.std()
     within = points - points.groupby(buyers.segment).transform("mean")
     assert set(buyers.segment) == set(range(5))
+    assert points.revenue_usd.groupby(buyers.segment).mean().is_monotonic_increasing
     assert (within**2).to_numpy().sum() <= 0.35 * (points**2).to_numpy().sum()
 
 

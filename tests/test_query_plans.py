@@ -24,6 +24,11 @@ def test_no_view_leaves_the_jvm_or_joins_without_a_key(star, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", physical_plan(VIEWS[name](star)))
 
 
+@pytest.mark.parametrize("name", VIEWS)
+def test_every_view_scans_the_sales_once(star, name):
+    assert len(columns_read(physical_plan(VIEWS[name](star)), "sales")) == 1
+
+
 def test_scans_read_only_the_columns_that_a_view_needs(star):
     plan = physical_plan(VIEWS["v_month_on_month_revenue"](star))
     assert columns_read(plan, "sales") == [{"order_date", "store_key", "product_key", "quantity"}]
@@ -39,4 +44,5 @@ def test_no_dimension_is_broadcast_beyond_the_size_threshold(spark, star):
 def test_rankings_are_cut_before_they_are_brought_together(star):
     assert re.search(r"WindowGroupLimit.*Partial", physical_plan(VIEWS["v_top_products_per_country"](star)))
     plan = physical_plan(VIEWS["v_top_customers"](star))
-    assert "TakeOrderedAndProject" in plan and "Window" not in plan
+    _, below_the_cut = plan.split("TakeOrderedAndProject(limit=11")
+    assert "Window" not in below_the_cut and "SinglePartition" not in below_the_cut

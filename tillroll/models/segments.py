@@ -1,5 +1,6 @@
 """Cluster buyers by how recently, how often and for how much they buy."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ def customer_segments(star: Star, segments: int = 5, seed: int = 1) -> DataFrame
 
     The measures are taken as standardised logarithms, so that a few trade buyers do not claim the
     segments for themselves and dollars do not outweigh days. A measure that never varies is left out.
+    Segments are numbered by rising spend, so that their numbers keep their meaning from run to run.
     """
     paying = buyer_measures(star).where(F.col("revenue_cents") > 0)
     buyers = paying.withColumn("revenue_usd", usd("revenue_cents")).select("customer_key", *_MEASURES)
@@ -27,4 +29,5 @@ def customer_segments(star: Star, segments: int = 5, seed: int = 1) -> DataFrame
         return buyers.withColumn("segment", F.lit(0))
     points = buyers.withColumn("features", array_to_vector(F.array(*axes)))
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.005, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    spend_ranks = np.argsort(np.argsort([centre[-1] for centre in model.clusterCenters()])).tolist()
+    return model.transform(points).withColumn("segment", F.get(F.lit(spend_ranks), "segment")).drop("features")
