@@ -20,6 +20,12 @@ def test_quartiles_are_interpolated_and_nulls_and_nans_skipped(spark):
     assert rows(profiling.null_counts(numbers)) == [("x", 2), ("none", 6)]
 
 
+def test_cardinality_takes_both_zeros_for_one_value_and_lists_the_columns_of_an_empty_table(spark):
+    table = spark.createDataFrame([(0.0, "a"), (-0.0, "a "), (None, "")], "area double, `st.ate` string")
+    assert sorted_rows(profiling.column_cardinality(table)) == [("area", 3, 2, 1), ("st.ate", 3, 3, 3)]
+    assert sorted_rows(profiling.column_cardinality(table.limit(0))) == [("area", 0, 0, 0), ("st.ate", 0, 0, 0)]
+
+
 def test_postal_code_checks_tell_missing_from_blank(spark):
     zips = ["01234", "K1A 0B1", "\t", None, None]
     customers = star_of(spark, [], customers=[customer(zip_code=code, state_code="NA") for code in zips]).customers

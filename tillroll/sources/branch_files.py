@@ -78,7 +78,7 @@ def _field_texts(files: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _text() -> Column:
-    utf8 = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\A﻿", "")
+    utf8 = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\A\ufeff", "")
     return F.when(F.col("dataset") == CUSTOMERS.name, F.decode("content", CUSTOMERS.encoding)).otherwise(utf8)
 
 

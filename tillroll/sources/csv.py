@@ -10,7 +10,7 @@ from tillroll.operators.cleaning import standardize_columns
 from tillroll.operators.frames import quoted
 from tillroll.schemas import TABLES, Field, TableSpec
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _ONE_TASK_BYTES = 16 << 20
 
 
