@@ -8,7 +8,7 @@ import pytest
 from tests.support import assert_same_result, rows, run_sql, sorted_rows
 from tillroll import read_star
 from tillroll.plans import queries
-from tillroll.plans.dashboard import DATASETS, refresh_dashboard
+from tillroll.plans.dashboard import refresh_dashboard
 from tillroll.plans.load import load_exports, load_warehouse
 from tillroll.plans.views import VIEWS, register_views
 from tillroll.schemas import TABLES
@@ -18,6 +18,16 @@ from tillroll.statements import plain_sql
 
 AS_OF = datetime(2025, 1, 1, 12)
 
+# Each of the dashboard's tables with the statement of what it holds.
+DATASETS = {
+    "dashboard_kpi_cards": plain_sql("tillroll.plans", "dashboard_refresh"),
+    "dashboard_revenue_trend": plain_sql("tillroll.reports", "month_on_month_revenue"),
+    "dashboard_category_growth": plain_sql("tillroll.reports", "category_yoy_growth"),
+    "dashboard_category_share": plain_sql("tillroll.reports", "category_contribution"),
+    "dashboard_new_vs_repeat": plain_sql("tillroll.reports", "new_vs_repeat_share"),
+    "dashboard_cohort_matrix": plain_sql("tillroll.reports", "cohort_matrix"),
+}
+
 
 def contents(warehouse, names=TABLES):
     return {name: sorted_rows(warehouse.read(name)) for name in names}
@@ -94,8 +104,10 @@ def test_published_views_answer_by_name_and_can_be_replaced(spark, warehouse, aw
     assert spark.newSession().table("global_temp.sales_enriched").count() == counts["sales_enriched"]
 
 
-def test_a_second_dashboard_refresh_stores_the_same_data(spark, warehouse, awkward_source):
+def test_a_dashboard_refresh_stores_the_reports_and_a_second_one_the_same(spark, warehouse, awkward_source):
     refresh_dashboard(read_exports(spark, awkward_source), warehouse)
+    for name, statement in DATASETS.items():
+        assert_same_result(warehouse.read(name).toArrow(), run_sql(statement, awkward_source))
     first = contents(warehouse, DATASETS)
     assert all(first.values())
     refresh_dashboard(read_exports(spark, awkward_source), warehouse)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import customer, product, rate, rows, sale, sample_folder, sorted_rows, star_of, store
-from tillroll import read_star
+from tillroll import Star, read_star
 from tillroll.reports import categories, cohorts, currency, customers, dashboard, delivery, products, revenue, stores
 from tillroll.reports.enrichment import sales_enriched
 
@@ -38,6 +38,18 @@ def test_repeated_dimension_keys_multiply_revenue_but_not_the_rows_in_the_plan(s
     assert rows(star.lines(), "line_count", "revenue_cents", "priced_units") == [(6, 6000, 40)]
 
 
+def test_a_best_seller_with_many_names_and_prices_is_not_paired_with_each_of_its_sales(spark):
+    sales, variants = 500_000, 50_000
+    usual = star_of(spark, [sale()])
+    copies = usual.sales.withColumn("line_item", F.explode(F.sequence(F.lit(1), F.lit(sales))))
+    catalogue = usual.products.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(variants)))).withColumns(
+        {"product_name": F.col("n").cast("string"), "unit_price_usd": F.col("n").cast("decimal(12,2)")}
+    )
+    star = Star.of(sales=copies, products=catalogue, stores=usual.stores)
+    assert rows(products.top_products_per_country(star, n=1)) == [("North", str(variants), sales * variants, 1)]
+    assert rows(categories.category_margin(star), "revenue_usd") == [(sales * sum(range(variants + 1)),)]
+
+
 def test_products_that_share_a_name_merge_and_ties_go_by_name(spark):
     sold_by_name = list(enumerate([("A", 50), ("A", 50), ("B", 100), ("D", 90), ("C", 90)]))
     star = star_of(
@@ -116,7 +128,14 @@ def test_headline_figures_without_sales(spark):
 def test_an_age_without_buyers_has_no_retention(spark):
     star = star_of(spark, [sold(month(1)), sold(month(3)), sold(month(1), customer_key=2)])
     assert rows(cohorts.customer_cohort_retention(star)) == [(month(1), 0, 2, 100), (month(1), 2, 1, 50)]
-    assert rows(cohorts.cohort_matrix(star, max_age=3)) == [(month(1), 100, None, 50, None)]
+    assert rows(cohorts.cohort_matrix(cohorts.cohort_activity(star), max_age=3)) == [(month(1), 100, None, 50, None)]
+
+
+def test_a_buyer_keeps_one_cohort_however_far_apart_their_months_are(spark):
+    months = [month(1, 1), month(12, 2019), month(1), month(12, 2024), month(1, 2025), month(12, 9999)]
+    star = star_of(spark, [*map(sold, months * 2), sold(None), sold(None, customer_key=2)])
+    expected = [(None, None, 1), *((months[0], active, 1) for active in [None, *months])]
+    assert sorted_rows(cohorts.cohort_activity(star)) == expected
 
 
 def test_buyers_lapse_and_return(spark):

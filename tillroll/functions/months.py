@@ -12,3 +12,8 @@ def month_start(day: Column | str) -> Column:
 def month_index(day: Column | str) -> Column:
     """Number the months consecutively, so that they can be subtracted and used in window ranges."""
     return F.year(day) * 12 + F.month(day) - 1
+
+
+def month_at(index: Column) -> Column:
+    """The first day of the month that has this `month_index`."""
+    return F.make_date(F.floor(index / 12), index % 12 + 1, F.lit(1))

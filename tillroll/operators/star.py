@@ -1,6 +1,6 @@
 """The star schema, and the join of sales to products and stores that every report starts from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 from typing import Self
 
@@ -16,6 +16,7 @@ class Star:
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self.table = cache(open_table)
+        self._revenue_totals: DataFrame | None = None
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Self:
@@ -50,6 +51,12 @@ class Star:
         """The same dimensions around other sales, such as a few months of them or a stream."""
         return Star(lambda name: sales if name == "sales" else self.table(name))
 
+    def with_revenue_totals(self, totals: DataFrame) -> "Star":
+        """The same tables, with a stored result of `revenue_by` from which coarser totals are added up."""
+        star = Star(self.table)
+        star._revenue_totals = totals
+        return star
+
     def ignoring_case(self) -> "Star":
         """The same tables with text that compares without regard to case and accents, as in many databases."""
 
@@ -85,19 +92,45 @@ class Star:
         * `revenue_cents`, `cost_cents`: their totals, null if no line has one;
         * `priced_units`: the quantity on those of the lines that have a price.
         """
-        attributes = [name for name in columns if name not in self.sales.columns]
-        stores = self.store_totals(*(name for name in attributes if name in ("channel", *self.stores.columns)))
-        products = self.product_totals(*(name for name in attributes if name in self.products.columns))
-        return lookup(lookup(self.sales, stores, "store_key"), products, "product_key").selectExpr(
+        return self._with_products(self._with_stores(columns), columns)
+
+    def product_lines(self, *columns: str) -> DataFrame:
+        """`lines` with nothing but `product_key`, `columns` and the totals.
+
+        Sales are added up per product before they meet the catalogue. Use this for product columns with
+        many values, such as names and prices: a key repeated with a million names would otherwise
+        multiply each of its sales a million times.
+        """
+        sales = self._with_stores(columns)
+        totals = sales.groupBy("product_key", *(name for name in columns if name in sales.columns)).agg(
+            F.expr("sum(store_rows) AS store_rows"), F.expr("sum(units) AS units")
+        )
+        return self._with_products(totals, columns)
+
+    def revenue_by(self, *columns: str) -> DataFrame:
+        """`revenue_cents` for every combination of `columns` that has lines. Null is a group."""
+        finer = self._revenue_totals
+        if finer is None or not {*columns} <= {*finer.columns}:
+            finer = self.lines(*columns)
+        return finer.groupBy(*columns).agg(F.sum("revenue_cents").alias("revenue_cents"))
+
+    def _with_stores(self, columns: Sequence[str]) -> DataFrame:
+        offered = {"channel", *self.stores.columns} - {*self.sales.columns}
+        stores = self.store_totals(*(name for name in columns if name in offered))
+        return lookup(self.sales, stores, "store_key").selectExpr(
             "*",
             "trunc(order_date, 'month') AS month_start",
             "year(order_date) AS order_year",
-            "store_rows * product_rows AS line_count",
-            "quantity * store_rows * unit_price_cents AS revenue_cents",
-            "quantity * store_rows * unit_cost_cents AS cost_cents",
-            "quantity * store_rows * priced_rows AS priced_units",
+            "quantity * store_rows AS units",
         )
 
-    def revenue_by(self, *columns: str) -> DataFrame:
-        """`revenue_cents` for every combination of `columns` that has lines. Null is a group."""
-        return self.lines(*columns).groupBy(*columns).agg(F.sum("revenue_cents").alias("revenue_cents"))
+    def _with_products(self, sales: DataFrame, columns: Sequence[str]) -> DataFrame:
+        offered = {*self.products.columns} - {*sales.columns}
+        products = self.product_totals(*(name for name in columns if name in offered))
+        return lookup(sales, products, "product_key").selectExpr(
+            "*",
+            "store_rows * product_rows AS line_count",
+            "units * unit_price_cents AS revenue_cents",
+            "units * unit_cost_cents AS cost_cents",
+            "units * priced_rows AS priced_units",
+        )

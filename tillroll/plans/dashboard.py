@@ -4,23 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from tillroll.concurrency import run_concurrently
+from tillroll.operators.star import Star
 from tillroll.plans.load import load_exports, replace_tables
 from tillroll.plans.views import register_views
 from tillroll.reports import categories, cohorts, dashboard, revenue
+from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse
 
-DATASETS = {
-    "dashboard_kpi_cards": dashboard.kpi_cards,
-    "dashboard_revenue_trend": revenue.month_on_month_revenue,
-    "dashboard_category_growth": categories.category_yoy_growth,
-    "dashboard_category_share": categories.category_contribution,
-    "dashboard_new_vs_repeat": cohorts.new_vs_repeat_share,
-    "dashboard_cohort_matrix": cohorts.cohort_matrix,
-}
-
 
 def refresh_dashboard(exports: Mapping[str, DataFrame], warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
-    """Replace the five cleaned tables, publish the views, and replace the dashboard's `DATASETS`.
+    """Replace the five cleaned tables, publish the views, and replace the `dashboard_datasets`.
 
     Returns the KPI cards. Unreadable dates and money become null. After a stop, a run with the same
     `load_id` skips the tables that were already replaced.
@@ -28,5 +22,25 @@ def refresh_dashboard(exports: Mapping[str, DataFrame], warehouse: Warehouse, lo
     load_exports(exports, warehouse, strict=False, load_id=load_id)
     star = warehouse.star()
     register_views(star)
-    replace_tables({name: report(star) for name, report in DATASETS.items()}, warehouse, load_id)
+    replace_tables(dashboard_datasets(star), warehouse, load_id)
     return warehouse.read("dashboard_kpi_cards")
+
+
+def dashboard_datasets(star: Star) -> dict[str, DataFrame]:
+    """The dashboard's six tables by name. They come from three small summaries, each one pass over the sales."""
+    summaries = run_concurrently(
+        {
+            "cards": lambda: materialize(dashboard.kpi_cards(star)),
+            "revenue": lambda: materialize(star.revenue_by("category", "month_start")),
+            "cohorts": lambda: materialize(cohorts.cohort_activity(star)),
+        }
+    )
+    totals = star.with_revenue_totals(summaries["revenue"])
+    return {
+        "dashboard_kpi_cards": summaries["cards"],
+        "dashboard_revenue_trend": revenue.month_on_month_revenue(totals),
+        "dashboard_category_growth": categories.category_yoy_growth(totals),
+        "dashboard_category_share": categories.category_contribution(totals),
+        "dashboard_new_vs_repeat": cohorts.new_vs_repeat_share(summaries["cohorts"]),
+        "dashboard_cohort_matrix": cohorts.cohort_matrix(summaries["cohorts"]),
+    }

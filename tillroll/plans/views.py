@@ -1,8 +1,11 @@
 """Publish the reports by name for SQL readers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import run_concurrently
 from tillroll.operators.frames import stack_labelled
 from tillroll.operators.star import Star
 from tillroll.reports import categories, cohorts, currency, customers, delivery, enrichment, products, revenue, stores
@@ -30,11 +33,13 @@ def register_views(star: Star, all_sessions: bool = False) -> None:
     A view reads the table versions that `star` opened, so register again after a load. With
     `all_sessions` the views go to the `global_temp` database, for every session of the application.
     """
-    for name, report in VIEWS.items():
+    # Opening all tables first gives every view the same versions.
+    opened = Star.of(**star.tables())
+    for name, view in run_concurrently({name: partial(report, opened) for name, report in VIEWS.items()}).items():
         if all_sessions:
-            report(star).createOrReplaceGlobalTempView(name)
+            view.createOrReplaceGlobalTempView(name)
         else:
-            report(star).createOrReplaceTempView(name)
+            view.createOrReplaceTempView(name)
 
 
 def view_row_counts(spark: SparkSession) -> DataFrame:

@@ -175,7 +175,7 @@ def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
 
 def cohort_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Retention with one row per cohort and one column per month of age up to twelve."""
-    return cohorts.cohort_matrix(open_star(spark, source))
+    return cohorts.cohort_matrix(cohorts.cohort_activity(open_star(spark, source)))
 
 
 def cohort_lifetime_value(spark: SparkSession, source: str) -> DataFrame:
@@ -190,7 +190,7 @@ def customer_repeat_breakdown(spark: SparkSession, source: str) -> DataFrame:
 
 def new_vs_repeat_share(spark: SparkSession, source: str) -> DataFrame:
     """The split of each month's buyers into new and repeat."""
-    return cohorts.new_vs_repeat_share(open_star(spark, source))
+    return cohorts.new_vs_repeat_share(cohorts.cohort_activity(open_star(spark, source)))
 
 
 def rolling_active_customers(spark: SparkSession, source: str) -> DataFrame:
