@@ -11,7 +11,8 @@ import pytest
 
 from tests.support import export_of, rows, sample_folder, sorted_rows
 from tillroll.plans.intake import load_branch_files
-from tillroll.schemas import CUSTOMERS, DATE, MONEY, PRODUCTS, SALES
+from tillroll.quality.files import branch_file_report
+from tillroll.schemas import BRANCH_DATASETS, DATE, MONEY, SALES
 from tillroll.sources.branch_files import read_folder, standardize_headers
 from tillroll.sources.exports import read_branch_files
 
@@ -22,6 +23,9 @@ ODD_FILES = [
     ("products", 'Product Name,ProductKey\n"two\r\nlines, ""€""",1\n"",2\n padded ,3'.encode()),
     ("products", b'Product Name,Unit Cost USD\n"' + b'a"",\n' * 20_000 + b'","$1,000.005"\nfree,gratis\n'),
     ("customers", "Name,Zip Code,State Code,Birthday\nZoë\x85,01234,NA,soon\n,\xa0\n".encode("latin-1")),
+    ("products", b""),
+    ("sales", b""),
+    ("returns", b"Reason\nbroken"),
 ]
 
 
@@ -63,6 +67,18 @@ def value_by_hand(text, kind, strict):
     return int(text)
 
 
+def values_by_hand(file, spec):
+    """The typed values of each record, or None for a bad one."""
+    header, *records = records_by_hand(file)
+    for record in records:
+        texts = dict(zip((name.strip().lower() for name in header), record, strict=False))
+        try:
+            values = [value_by_hand(texts.get(name.lower()), kind, spec.strict) for _, kind, name in spec.fields]
+        except (ValueError, ArithmeticError):
+            values = None
+        yield values if len(record) <= len(header) else None
+
+
 def test_headers_match_a_plain_reading(files):
     def name_of(header):
         name = header.strip().lower().replace(" ", "_")
@@ -76,18 +92,12 @@ def test_headers_match_a_plain_reading(files):
     assert Counter(rows(standardize_headers(files))) == Counter(expected)
 
 
-@pytest.mark.parametrize("spec", [SALES, PRODUCTS, CUSTOMERS], ids=lambda spec: spec.name)
+@pytest.mark.parametrize("spec", BRANCH_DATASETS, ids=lambda spec: spec.name)
 def test_records_match_a_plain_reading(files, warehouse, spec):
     good, bad = Counter(), []
     for file in files.where(files.dataset == spec.name).collect():
-        header, *records = records_by_hand(file)
-        for number, record in enumerate(records, start=1):
-            texts = dict(zip((name.strip().lower() for name in header), record, strict=False))
-            try:
-                values = [value_by_hand(texts.get(name.lower()), kind, spec.strict) for _, kind, name in spec.fields]
-            except (ValueError, ArithmeticError):
-                values = None
-            if values is None or len(record) > len(header):
+        for number, values in enumerate(values_by_hand(file, spec), start=1):
+            if values is None:
                 bad.append((file.file_id, number))
             else:
                 good[file.file_id, *values] += 1
@@ -97,6 +107,21 @@ def test_records_match_a_plain_reading(files, warehouse, spec):
     assert bad and sorted_rows(quarantine, "file_id", "record_number") == sorted(bad)
 
 
+def test_the_file_report_matches_a_plain_reading(files):
+    specs, originals, expected = {spec.name: spec for spec in BRANCH_DATASETS}, {}, []
+    for file in files.orderBy("file_id").collect():
+        spec = specs.get(file.dataset)
+        records = list(values_by_hand(file, spec)) if spec else []
+        usual = {field.header.lower() for field in spec.fields} if spec else set()
+        names = {name.strip().lower() for name in records_by_hand(file)[0]}
+        missing, extra = ", ".join(sorted(usual - names)), ", ".join(sorted(names - usual))
+        findings = [len(records), records.count(None), missing, extra]
+        content = (file.dataset, bytes(file.content))
+        expected.append((file.file_id, file.file_name, file.dataset, *findings, originals.get(content)))
+        originals.setdefault(content, file.file_id)
+    assert sorted_rows(branch_file_report(files)) == expected
+
+
 def test_bad_records_keep_their_text_and_get_a_reason(spark, warehouse, tmp_path):
     content = b"Order Date,Delivery Date,Quantity\n1/1/2025,1/4/2025,1\n1/1/2025,,one\n1/1/2025,,1,\n,never\n"
     (tmp_path / "north.csv").write_bytes(content)

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tests.support import at_hour, customer, export_of, message, product, rows, sale, sorted_rows, star_of
+from tillroll.operators.history import customer_history
 from tillroll.plans import feeds
 from tillroll.plans.load import replace_tables
 from tillroll.plans.summaries import refresh_monthly_revenue
@@ -21,6 +22,10 @@ def loaded(spark, warehouse):
     return warehouse
 
 
+def edit(number, hour, **changes):
+    return customer(message_id=number, sent_at=at_hour(hour), **changes)
+
+
 def merge(warehouse, *messages):
     feeds.merge_sales_feed(export_of(warehouse.spark, "sales_feed", messages), warehouse)
     return sorted_rows(warehouse.read("sales"), "order_number", "quantity")
@@ -60,10 +65,19 @@ def test_an_interrupted_merge_changes_nothing_and_its_rerun_rewrites_only_the_mo
     assert changed_partitions(before, loaded.table("sales").version()) == {202001, 202003}
 
 
-def test_customers_take_their_latest_message_across_runs(spark, loaded):
-    def edit(number, hour, **changes):
-        return customer(message_id=number, sent_at=at_hour(hour), **changes)
+def test_a_customers_versions_follow_each_other_without_gaps(spark):
+    exported = star_of(spark, [], customers=[customer(name="Old")] * 2 + [customer(customer_key=2, name="Same")])
+    messages = [edit(1, 9, name="Typo"), edit(2, 9, name="New"), edit(3, 1, name="Late"), edit(4, 1, customer_key=None)]
+    versions = customer_history(exported.customers, export_of(spark, "customer_feed", messages * 2))
+    assert sorted_rows(versions, "customer_key", "valid_from", "valid_to", "name") == [
+        (1, None, at_hour(1), "Old"),
+        (1, at_hour(1), at_hour(9), "Late"),
+        (1, at_hour(9), None, "New"),
+        (2, None, None, "Same"),
+    ]
+
 
+def test_customers_take_their_latest_message_across_runs(spark, loaded):
     for messages in ([edit(1, 9, name="New"), edit(2, 9, customer_key=None)], [edit(3, 1, name="Late")]):
         feeds.upsert_customers(export_of(spark, "customer_feed", messages), loaded)
     stored = sorted_rows(loaded.read("customers"), "customer_key", "name", "updated_at")

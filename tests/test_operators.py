@@ -14,7 +14,7 @@ from tests.support import physical_plan, rows, settings, sorted_rows
 from tillroll.operators import duplicates
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import lookup, null_safe_lookup
-from tillroll.operators.ranking import exact_quantiles, with_running_totals
+from tillroll.operators.ranking import exact_quantiles, with_next_value, with_running_totals
 from tillroll.operators.series import fill_months
 
 
@@ -43,6 +43,15 @@ def test_running_totals_carry_on_across_slices(spark, many_slices, weighted_rows
     ]
 
 
+def test_the_next_value_is_found_across_slices(spark, many_slices, weighted_rows):
+    frame = spark.createDataFrame(weighted_rows, "team string, key int, weight int")
+    teams = defaultdict(list)
+    for team, key, _ in weighted_rows:
+        teams[team].append(key)
+    expected = sorted(pair for keys in teams.values() for pair in pairwise([*keys, None]))
+    assert sorted_rows(with_next_value(frame, "key", "team"), "key", "key_next") == expected
+
+
 @pytest.mark.parametrize(("interpolate", "method"), [(True, "linear"), (False, "inverted_cdf")])
 def test_quantiles_are_exact(spark, many_slices, weighted_rows, interpolate, method):
     records = [*weighted_rows, ("single", 0, 5), ("single", 0, None), ("no values", 0, None)]

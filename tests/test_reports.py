@@ -196,6 +196,13 @@ def test_a_month_without_rates_has_no_mean_but_the_last_daily_rate_stays_in_forc
     assert daily == [(month(1), None, 1), (month(2), 100, 0)]
 
 
+def test_returns_and_later_sales_do_not_keep_a_product_from_being_idle(spark):
+    sales = [sold(month(1), 4), sold(month(6), -1), sold(month(7)), sold(month(6), product_key=2)]
+    star = star_of(spark, sales, products=[product(product_key=key) for key in (1, 1, 2, 3, None)])
+    idle = products.idle_products(star, cutoff=month(7), min_idle_days=30)
+    assert sorted_rows(idle) == [(1, month(1), 182, 4), (3, None, None, 0)]
+
+
 def test_drilldown_filters_apply_to_every_level(spark):
     star = star_of(spark, [sold(month(1), 1), sold(month(1), 20, customer_key=2), sold(month(1, 2021), 300)])
     chosen = dashboard.revenue_drilldown(star, years=[2020], categories=["Kitchen"], customers=[2])

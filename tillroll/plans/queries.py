@@ -6,6 +6,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import history
 from tillroll.plans import feeds, summaries
 from tillroll.plans.dashboard import refresh_dashboard
 from tillroll.plans.export import database_contents, export_tables
@@ -125,6 +126,13 @@ def upsert_customers(spark: SparkSession, source: str, target: str | None = None
     return warehouse.read("customers")
 
 
+def customer_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store every version of every customer, from the export and the feed, with the period in which it held."""
+    table = Warehouse(spark, target).table("customer_history")
+    table.replace(history.customer_history(read_star(spark, source).customers, read_customer_feed(spark, source)))
+    return table.read()
+
+
 def refresh_monthly_revenue(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply the sales feed, update the stored monthly revenue, and show how each month was restated."""
     warehouse = _warehouse_with(spark, source, target, "sales", "products", "stores")

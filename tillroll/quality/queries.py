@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import duplicates
 from tillroll.operators.frames import stack_labelled
-from tillroll.quality import integrity, profiling, rules, sketches
+from tillroll.quality import files, integrity, profiling, rules, sketches
 from tillroll.schemas import SALES, TABLES
-from tillroll.sources.exports import read_export, read_exports
+from tillroll.sources.exports import read_branch_files, read_export, read_exports
 from tillroll.sources.warehouse import open_star
 
 # When the year-end exports are audited. A fixed time keeps the findings the same on every run.
@@ -161,6 +161,11 @@ def unreadable_values(spark: SparkSession, source: str) -> DataFrame:
     return stack_labelled("table_name", findings)
 
 
+def branch_file_report(spark: SparkSession, source: str) -> DataFrame:
+    """Each branch file's bad records and missing or extra columns, and whether it was handed in before."""
+    return files.branch_file_report(read_branch_files(spark, source))
+
+
 def orphan_keys(spark: SparkSession, source: str) -> DataFrame:
     """The customers, stores and products that sales name but the dimensions lack."""
     return integrity.orphan_keys(open_star(spark, source))

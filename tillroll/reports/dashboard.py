@@ -41,11 +41,14 @@ def kpi_cards(star: Star) -> DataFrame:
             timed_lines().alias("timed"),
         )
     )
-    filters = [["order_year", "category"], ["order_year"], ["category"], []]
-    buyers = summaries.groupingSets(
-        [["customer_key", *columns] for columns in filters], "customer_key", "order_year", "category"
-    ).agg(
-        _grouping_level(),
+    level = F.col("grouping_level")
+    filters = [
+        F.when(level.isin(0, 1), F.col("order_year")).alias("order_year"),
+        F.when(level.isin(0, 2), F.col("category")).alias("category"),
+    ]
+    # Grouping sets would shuffle all four copies of a summary. An explode leaves them with their buyer.
+    copies = summaries.repartition("customer_key").withColumn("grouping_level", F.explode(F.lit([0, 1, 2, 3])))
+    buyers = copies.groupBy("customer_key", level, *filters).agg(
         has_several_orders("lowest_order", "highest_order").alias("repeats"),
         *(F.sum(name).alias(name) for name in ("revenue", "days", "timed")),
     )
@@ -96,17 +99,13 @@ def approx_buyer_counts(sketches: DataFrame) -> DataFrame:
     """
     filters = ["order_year", "country", "category"]
     counts = sketches.cube(*filters).agg(
-        _grouping_level(),
+        F.grouping_id().cast("int").alias("grouping_level"),
         F.sum("line_count").alias("line_count"),
         F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"),
     )
     return counts.select("grouping_level", *filters, "line_count", "approx_buyers")
 
 
-def _grouping_level() -> Column:
-    return F.grouping_id().cast("int").alias("grouping_level")
-
-
 def _headline_figures() -> list[Column]:
     return [
         rounded_percent(F.count_if("repeats"), F.count("*")).alias("repeat_pct"),

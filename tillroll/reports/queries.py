@@ -5,6 +5,7 @@ name in its module.
 """
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,9 @@ from tillroll.reports import (
 )
 from tillroll.sources.warehouse import Warehouse, open_star
 
+# The day after the year-end exports. A fixed day keeps a report the same on every run.
+AFTER_YEAR_END = date(2025, 1, 1)
+
 
 def sales_enriched(spark: SparkSession, source: str) -> DataFrame:
     """Every sales line with its product and store attributes and its delivery days."""
@@ -63,6 +67,11 @@ def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
     return products.product_abc_classes(open_star(spark, source))
 
 
+def idle_products(spark: SparkSession, source: str, cutoff: date = AFTER_YEAR_END) -> DataFrame:
+    """The catalogue's products that have not sold for half a year, or ever."""
+    return products.idle_products(open_star(spark, source), cutoff)
+
+
 def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
     """The most frequently sold products, with approximate counts."""
     return products.approx_top_products(open_star(spark, source).sales)

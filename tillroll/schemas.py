@@ -126,6 +126,9 @@ EXCHANGE_RATES = TableSpec(
 
 TABLES = {spec.name: spec for spec in (SALES, PRODUCTS, CUSTOMERS, STORES, EXCHANGE_RATES)}
 
+# The tables for which branches hand in files of their own.
+BRANCH_DATASETS = (SALES, PRODUCTS, CUSTOMERS)
+
 SALES_FEED_SCHEMA = f"message_id bigint, sent_at timestamp_ntz, cancelled boolean, {SALES.export_schema}"
 CUSTOMER_FEED_SCHEMA = f"message_id bigint, sent_at timestamp_ntz, {CUSTOMERS.export_schema}"
 BRANCH_FILES_SCHEMA = "file_id bigint, file_name string, dataset string, content binary"

@@ -29,8 +29,7 @@ def read_folder(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
 
 def standardize_headers(files: DataFrame) -> DataFrame:
     """One row per file and header field: its `position`, `raw_header` and warehouse `column_name`."""
-    header = F.regexp_extract(_text(), _RECORD, 0)
-    headers = files.select("file_id", F.nullif(header, F.lit("")).alias("header"))
+    headers = files.select("file_id", _header().alias("header"))
     fields = headers.select("file_id", F.posexplode(_fields(F.col("header"))).alias("index", "field"))
     raw_header = F.nullif("field", F.lit(""))
     return fields.select(
@@ -41,6 +40,12 @@ def standardize_headers(files: DataFrame) -> DataFrame:
     ).replace(KEY_RENAMES, subset=["column_name"])
 
 
+def with_header_names(files: DataFrame) -> DataFrame:
+    """Add `names`, a file's header fields in the form in which columns are looked up; none without a header."""
+    headed = files.withColumn("names", _header())
+    return headed.withColumn("names", F.coalesce(_names(F.col("names")), F.array()))
+
+
 def read_records(files: DataFrame, spec: TableSpec) -> DataFrame:
     """Every record of the files of one dataset, with typed columns and the `reason` why it is bad, if so.
 
@@ -60,9 +65,7 @@ def read_records(files: DataFrame, spec: TableSpec) -> DataFrame:
 
 def _field_texts(files: DataFrame, spec: TableSpec) -> DataFrame:
     contents = files.select("file_id", F.regexp_extract_all(_text(), F.lit(_RECORD), 0).alias("records"))
-    headed = contents.withColumn(
-        "header", F.transform(_fields(F.get("records", 0)), lambda name: F.lower(strip(name)))
-    )
+    headed = contents.withColumn("header", _names(F.get("records", 0)))
     places = F.array(*(F.array_position("header", field.header.lower()) - 1 for field in spec.fields))
     placed = headed.withColumns({"width": F.size("header"), "places": places.cast("array<int>")})
     records = (
@@ -82,6 +85,14 @@ def _text() -> Column:
     return F.when(F.col("dataset") == CUSTOMERS.name, F.decode("content", CUSTOMERS.encoding)).otherwise(utf8)
 
 
+def _header() -> Column:
+    return F.nullif(F.regexp_extract(_text(), _RECORD, 0), F.lit(""))
+
+
+def _names(header: Column) -> Column:
+    return F.transform(_fields(header), lambda name: F.lower(strip(name)))
+
+
 def _fields(record: Column) -> Column:
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
