@@ -52,3 +52,15 @@ def test_an_audit_runs_straight_on_csv_files_at_a_chosen_time(spark, csv_folder,
     for as_of, is_flagged in (("2024-06-01", True), ("2026-06-01", False)):
         main(["run", "suspicious_stores", "--source", str(csv_folder), "--as-of", as_of])
         assert ("future_open_date" in capsys.readouterr().out) == is_flagged
+
+
+def test_compaction_names_the_folders_that_it_has_freed_and_removes_none(spark, warehouse, capsys):
+    table = warehouse.table("numbers")
+    for _ in range(2):
+        table.append(spark.range(1))
+    appended = table.version()
+    main(["compact", "numbers", "--warehouse", warehouse.root, "--keep-versions", "1"])
+    assert capsys.readouterr().out.splitlines() == sorted(f"{table.path}/{name}" for name in appended.folders)
+    assert rows(table.read()) == rows(table.read(version=appended)) == [(0,), (0,)]
+    with pytest.raises(SystemExit, match="No table"):
+        main(["compact", "letters", "--warehouse", warehouse.root])

@@ -88,7 +88,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("query", choices=sorted(find_queries()), metavar="query")
     run.add_argument("--source", required=True, help="folder of exports, or a warehouse to report on")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="for audits: where the future begins")
-    run.add_argument("--cutoff", type=date.fromisoformat, help="for models: the first day to predict")
+    run.add_argument("--cutoff", type=date.fromisoformat, help="the first day to predict, or to leave out")
 
     command("sql", _sql).add_argument("statement")
 
@@ -101,6 +101,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=list(_STREAMS))
     stream.add_argument("--arrivals", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--every", help="keep running with this pause, such as '5 minutes'")
+
+    compact = command("compact", _compact, has_result=False)
+    compact.add_argument("table")
+    compact.add_argument("--keep-versions", type=int, default=2, help="latest versions whose folders count as used")
     return parser
 
 
@@ -149,3 +153,13 @@ def _stream(spark: SparkSession, arguments: Namespace) -> None:
     job, schema = _STREAMS[arguments.job]
     arrivals = read_arrivals(spark, arguments.arrivals, schema)
     job(arrivals, Warehouse(spark, arguments.warehouse), arguments.every).awaitTermination()
+
+
+def _compact(spark: SparkSession, arguments: Namespace) -> None:
+    """Gather a table's appended files, and print the folders that a retention job may then remove."""
+    table = Warehouse(spark, arguments.warehouse).table(arguments.table)
+    if not table.exists():
+        raise SystemExit(f"No table has been stored at {table.path}.")
+    table.compact()
+    for folder in table.unused_folders(arguments.keep_versions):
+        print(folder)

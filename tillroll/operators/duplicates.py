@@ -10,7 +10,7 @@ from tillroll.operators.frames import quoted
 from tillroll.operators.joins import null_safe_lookup
 from tillroll.sources.scratch import materialize
 
-_COPIES_PER_PIECE = 1000
+_SMALLEST_PIECE = 1000
 
 
 def duplicate_key_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,13 +27,13 @@ def duplicate_rows(rows: DataFrame) -> DataFrame:
     """The surplus copies: a row that is present k times comes back k - 1 times.
 
     Copies travel as a count. A large count is cut into pieces, which are spread over the cluster
-    before they are written out as rows again.
+    before they are written out as rows again. Pieces as large as the count's square root keep both
+    their number and their size small.
     """
     surplus = F.col("surplus_rows")
-    pieces = _surplus(rows, rows.columns).withColumn(
-        "_first", F.explode(F.sequence(F.lit(1), surplus, F.lit(_COPIES_PER_PIECE)))
-    )
-    last = F.least(F.col("_first") + (_COPIES_PER_PIECE - 1), surplus)
+    piece_size = F.greatest(F.ceil(F.sqrt(surplus)), F.lit(_SMALLEST_PIECE))
+    pieces = _surplus(rows, rows.columns).withColumn("_first", F.explode(F.sequence(F.lit(1), surplus, piece_size)))
+    last = F.least(F.col("_first") + piece_size - 1, surplus)
     # The pieces are tiny until they explode, so adaptive execution must not size their partitions.
     spread = pieces.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     copies = spread.withColumn("_copy", F.explode(F.sequence("_first", last)))

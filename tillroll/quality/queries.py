@@ -5,9 +5,11 @@ Those that look at cleaned values also take a warehouse.
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.concurrency import run_concurrently
 from tillroll.operators import duplicates
 from tillroll.operators.frames import stack_labelled
 from tillroll.quality import files, integrity, profiling, rules, sketches
@@ -100,8 +102,13 @@ def duplicate_key_count(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_row_count(spark: SparkSession, source: str) -> DataFrame:
-    """For each table, the number of rows that are exact copies of another."""
-    return _per_table(open_star(spark, source).tables(), duplicates.duplicate_row_count)
+    """For each table, the number of rows that are exact copies of another.
+
+    Copies share their key, so only the rows of repeated keys are compared in full.
+    """
+    tables = open_star(spark, source).tables()
+    searches = {name: partial(duplicates.duplicate_key_rows, rows, TABLES[name].key) for name, rows in tables.items()}
+    return _per_table(run_concurrently(searches), duplicates.duplicate_row_count)
 
 
 def duplicate_sales_lines(spark: SparkSession, source: str) -> DataFrame:

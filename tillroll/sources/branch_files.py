@@ -2,7 +2,7 @@
 
 Spark's CSV source applies one header to all files, but branches reorder, drop and add columns. Here
 each file is a row of bytes (`file_id`, `dataset`, `content`) and is read by its own header, with
-built-in functions and without a shuffle. Large exports belong to `tillroll.sources.csv`.
+built-in functions. Large exports belong to `tillroll.sources.csv`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,7 +54,8 @@ def read_records(files: DataFrame, spec: TableSpec) -> DataFrame:
     or holds unreadable text; only dates in tables that are not strict may be unreadable. `record` and
     `record_number` keep the original for whoever has to repair it.
     """
-    texts = _field_texts(files.where(F.col("dataset") == spec.name), spec)
+    # Parsing a file costs far more than moving it, and one Parquet row group may hold thousands of them.
+    texts = _field_texts(files.where(F.col("dataset") == spec.name).hint("rebalance"), spec)
     typed = texts.withColumns({name: read_as(F.col(f"text.{name}"), kind) for name, kind, _ in spec.fields})
     reason = F.when(F.col("too_long"), "too_many_fields")
     for name, kind, _ in spec.fields:
@@ -68,8 +69,9 @@ def _field_texts(files: DataFrame, spec: TableSpec) -> DataFrame:
     headed = contents.withColumn("header", _names(F.get("records", 0)))
     places = F.array(*(F.array_position("header", field.header.lower()) - 1 for field in spec.fields))
     placed = headed.withColumns({"width": F.size("header"), "places": places.cast("array<int>")})
+    # Before an inner explode Spark would split every file once more, just to see whether it has records.
     records = (
-        placed.select("file_id", "width", "places", F.posexplode("records").alias("record_number", "record"))
+        placed.select("file_id", "width", "places", F.posexplode_outer("records").alias("record_number", "record"))
         .where(F.col("record_number") > 0)
         .withColumn("fields", _fields(F.col("record")))
     )

@@ -181,6 +181,8 @@ class Table:
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the last `keep_versions` versions reads. Ask while no job is writing."""
+        if keep_versions < 1:
+            raise ValueError("The latest version is always in use.")
         latest = self._latest_number()
         numbers = range(max(latest - keep_versions, 0) + 1, latest + 1)
         used = {name for number in numbers for name in self.version(number).folders}
