@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tests.support import physical_plan, sample_folder, settings
+from tests.support import assert_same_result, physical_plan, run_sql, sample_folder, settings
 from tillroll import read_star
 from tillroll.plans.views import VIEWS
+from tillroll.reports.dashboard import kpi_cards
+from tillroll.statements import plain_sql
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +48,22 @@ def test_rankings_are_cut_before_they_are_brought_together(star):
     plan = physical_plan(VIEWS["v_top_customers"](star))
     _, below_the_cut = plan.split("TakeOrderedAndProject(limit=11")
     assert "Window" not in below_the_cut and "SinglePartition" not in below_the_cut
+
+
+def test_the_four_levels_of_the_kpi_cards_share_one_shuffle_by_buyer(star):
+    above_the_copies, _ = physical_plan(kpi_cards(star)).split("Generate explode([0,1,2,3])")
+    assert not re.search(r"Exchange .*customer_key", above_the_copies)
+
+
+@pytest.mark.parametrize("name", VIEWS)
+def test_a_view_has_the_same_rows_when_joins_are_shuffled_and_hot_keys_split(spark, awkward_source, name):
+    tiny_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    star = read_star(spark, awkward_source)
+    with settings(spark, tiny_cluster):
+        result = VIEWS[name](star.with_sales(star.sales.repartition(4))).toArrow()
+    assert_same_result(result, run_sql(plain_sql("tillroll.reports", name.removeprefix("v_")), awkward_source))
