@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import Steps
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has two columns of non-null nodes, in any direction, and may hold repeats and loops.
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
+    steps = Steps()
+    edges = steps.advance(edges.where(F.col("node") != F.col("root")).distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize(_join_smaller_neighbours(_join_larger_neighbours(edges)))
+        edges = steps.advance(_join_smaller_neighbours(_join_larger_neighbours(edges)))
     return edges
 
 

@@ -34,21 +34,33 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. Raises `FileExistsError` if it is there."""
-        final, draft = self._locate(name), self._locate(f"{name}.{uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._files.create(self._locate(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
 
-    def create_temporary(self, prefix: str) -> str:
-        """Create a subfolder with a new, unique name that lasts until the application ends."""
-        location = self._locate(f"{prefix}-{uuid4().hex}")
-        self._files.mkdirs(location)
-        self._files.deleteOnExit(location)
-        return location.toString()
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that is not in use yet."""
+        if self.contains(new_name) or not self._files.rename(self._locate(name), self._locate(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder under `parent`, which lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self._created = self._hadoop_path(self.path)
+        self._files.mkdirs(self._created)
+        self._files.deleteOnExit(self._created)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._created, True)
+        self._files.cancelDeleteOnExit(self._created)

@@ -4,7 +4,9 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.filesystem import Folder
+from tillroll.sources.filesystem import TemporaryFolder
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -14,10 +16,7 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a folder that every executor can reach. It is removed when the application ends."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not runs_on_one_machine(spark):
-        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return Folder(spark, shared or tempfile.gettempdir()).create_temporary(f"tillroll-{purpose}")
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -26,6 +25,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result outlives any executor, has no lineage, and tells the planner its true size, so that
     joins to it are broadcast exactly when it is small enough.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+    return _store(rows, _new_folder(rows.sparkSession, "step"))
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """`materialize`, and free at once the shuffle files that led to `rows`, which nothing can need again."""
+    return Steps().advance(rows)
+
+
+class Steps:
+    """The stored states of one loop. At most two of them are on disk at any time."""
+
+    def __init__(self):
+        self._current: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state, then free its shuffle files and the previous state, which may not be read again."""
+        spark = rows.sparkSession
+        folder, setting = _new_folder(spark, "step"), spark.conf.get(_FREE_SHUFFLES)
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            stored = _store(rows, folder)
+        finally:
+            spark.conf.set(_FREE_SHUFFLES, setting)
+        if self._current:
+            self._current.discard()
+        self._current = folder
+        return stored
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not runs_on_one_machine(spark):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return TemporaryFolder(spark, shared or tempfile.gettempdir(), f"tillroll-{purpose}")
+
+
+def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
