@@ -41,8 +41,8 @@ def repeated_spans(docs: DataFrame, min_words: int = 35, seed_words: int = 9) ->
     """The stretches of words, from `start` up to `end`, that repeated windows of `window_words` words cover.
 
     There are rows for `min_words` and for each doubling of it at which a window still repeats. A window is
-    repeated if the same words, split at ASCII white space, start anywhere else, in its own text or in any other
-    row. So a repeated row is covered whole, like any copy. Rows that share an id share their spans, and rows
+    repeated if the same words, split at ASCII white space, start anywhere else, in its own document or in
+    another. Rows that share an id are one document and share its spans, so a repeated row counts once. Rows
     without an id take no part. The first level has at most `seed_words` words, which never changes the result.
     """
     if min(min_words, seed_words) < 1:
@@ -54,11 +54,11 @@ def repeated_spans(docs: DataFrame, min_words: int = 35, seed_words: int = 9) ->
     parcels = map_slices(texts.sortWithinPartitions("doc_id", "text"), seed, _PARCELS, slice_bytes=_SLICE_BYTES)
 
     level_ddl = f"{_PARCELS}, {_SPANS}"
-    for length, longer in pairwise(window_lengths(min_words, seed_words)):
+    for doublings, (length, longer) in enumerate(pairwise(window_lengths(min_words, seed_words))):
         count, extend = _counter(buckets), _extender(length, longer, buckets)
         repeated = parcels.groupBy("bucket").applyInArrow(count, _PARCELS)
         level = steps.advance(repeated.groupBy("bucket").applyInArrow(extend, level_ddl))
-        if length >= min_words:
+        if doublings and length >= min_words:
             covered = level.where(F.col("doc_id").isNotNull())
             spans.append(materialize(covered.select("doc_id", "start", "end", F.lit(length).alias("window_words"))))
         candidates = level.agg(F.sum("n_windows")).first()[0]
@@ -83,8 +83,11 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, seed_words: int = 9) ->
 
 
 def window_lengths(min_words: int, seed_words: int) -> Iterator[int]:
-    """Ever longer windows from `seed_words` or less, each at most twice the one before, through `min_words`."""
-    halves = [min_words]
+    """Ever longer windows from `seed_words` or less, each at most twice the one before, through `min_words`.
+
+    The first level only finds candidates, so `min_words` is never the first.
+    """
+    halves = [min_words, ceil(min_words / 2)]
     while halves[-1] > seed_words:
         halves.append(ceil(halves[-1] / 2))
     yield from reversed(halves)
@@ -180,7 +183,7 @@ def _extender(length: int, longer: int, buckets: int):
         names = np.minimum.reduceat(windows.names[order], firsts)
         doc_ids, positions, places = (column[order[firsts]] for column in (windows.doc_ids, windows.positions, places))
 
-        begins = np.flatnonzero(places[step:] - places[:-step] == step)
+        begins = np.flatnonzero(places[step:] - places[: max(len(places) - step, 0)] == step)
         paired_names = mix(names[begins] * ODD_MULTIPLIER + names[begins + step])
         candidates = _Windows(doc_ids[begins], positions[begins], paired_names)
         lasts = np.flatnonzero(np.diff(places, append=places[-1] + length + 1) > length)
