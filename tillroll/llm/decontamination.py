@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import Columns, bounds_of, identified, list_column, map_slices, run_bounds, valid_text
+from tillroll.llm.bloom import bloom_filter, may_contain
 from tillroll.llm.selection import without_documents
 from tillroll.llm.words import PUNCTUATION, Words, window_hashes
 from tillroll.sources.scratch import materialize
@@ -25,9 +26,6 @@ from tillroll.sources.scratch import materialize
 # `before` runs backwards from the k-gram; `onward` is the k-gram and what follows it.
 _FINGERPRINT = "fingerprint: long, window: int, position: int, before: array<long>, onward: array<long>"
 _FINGERPRINTED = f"n_words long, fingerprints array<struct<{_FINGERPRINT}>>"
-# The filter has one 64-bit cell per fingerprint, up to 32 MB. Each fingerprint sets three bits in its cell.
-_MOST_CELLS = 1 << 22
-_BIT_SHIFTS = (22, 28, 34)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 6) -> DataFrame:
@@ -48,8 +46,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     items = materialize(items.select(F.col("id").alias("item_id"), F.inline("fingerprints")))
     n_fingerprints, windows = items.agg(F.count("*"), F.collect_set("window")).first()
 
-    winnow = partial(_winnow_documents, windows=windows or [window], gram=gram, cells=_bloom(items, n_fingerprints))
-    documents = materialize(map_slices(identified(docs).toDF("id", "text"), winnow, f"id long, {_FINGERPRINTED}"))
+    cells = bloom_filter(items.select("fingerprint"), n_fingerprints)
+    sift = partial(_winnow_documents, windows=windows or [window], gram=gram, cells=cells)
+    documents = materialize(map_slices(identified(docs).toDF("id", "text"), sift, f"id long, {_FINGERPRINTED}"))
     hits = _extended_hits(documents.select("id", F.inline("fingerprints")), items)
     found = hits.groupBy("id").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
@@ -98,19 +97,6 @@ def _agreeing(side: str) -> Column:
     return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
 
-def _bloom(items: DataFrame, n_fingerprints: int) -> Broadcast:
-    cells = np.zeros(min(1 << n_fingerprints.bit_length(), _MOST_CELLS), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {shift}) & 63))" for shift in _BIT_SHIFTS)
-    filled = items.groupBy(F.col("fingerprint").bitwiseAND(len(cells) - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
-    cells[filled[0].to_numpy()] = filled[1].to_numpy()
-    return items.sparkSession.sparkContext.broadcast(cells)
-
-
-def _may_be_in(cells: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    bits = np.bitwise_or.reduce([1 << (fingerprints >> shift & 63) for shift in _BIT_SHIFTS])
-    return cells[fingerprints & (len(cells) - 1)] & bits == bits
-
-
 def _winnow_items(texts: pa.RecordBatch, window: int, gram: int) -> Columns:
     words = Words(texts["text"], PUNCTUATION, lower=True)
     hashes, remaining, own_windows = words.hashes(), words.remaining(), words.counts.clip(1, window)
@@ -125,7 +111,7 @@ def _winnow_documents(texts: pa.RecordBatch, windows: list[int], gram: int, cell
     words = Words(texts["text"], PUNCTUATION, lower=True)
     hashes, remaining = words.hashes(), words.remaining()
     chosen = (_fingerprints(hashes, remaining >= length, length, gram) for length in windows)
-    wanted = [found[:, _may_be_in(cells.value, found[0])] for found in chosen]
+    wanted = [found[:, may_contain(cells.value, found[0])] for found in chosen]
     return _with_context(texts, words, hashes, np.concatenate(wanted, axis=1), gram)
 
 
