@@ -9,13 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import is_unreadable, read_as
+from tillroll.functions.records import RECORD, raw_fields, unquoted
 from tillroll.functions.text import strip
 from tillroll.schemas import CUSTOMERS, DATE, KEY_RENAMES, TableSpec
 
-# Possessive quantifiers keep the matcher from recursing, however long a field is.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+"|")*+),'
-
 
 def read_folder(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """The CSV files of one dataset in `folder` as such rows. A file's id is a hash of its path."""
@@ -65,7 +62,7 @@ def read_records(files: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _field_texts(files: DataFrame, spec: TableSpec) -> DataFrame:
-    contents = files.select("file_id", F.regexp_extract_all(_text(), F.lit(_RECORD), 0).alias("records"))
+    contents = files.select("file_id", F.regexp_extract_all(_text(), F.lit(RECORD), 0).alias("records"))
     headed = contents.withColumn("header", _names(F.get("records", 0)))
     places = F.array(*(F.array_position("header", field.header.lower()) - 1 for field in spec.fields))
     placed = headed.withColumns({"width": F.size("header"), "places": places.cast("array<int>")})
@@ -88,7 +85,7 @@ def _text() -> Column:
 
 
 def _header() -> Column:
-    return F.nullif(F.regexp_extract(_text(), _RECORD, 0), F.lit(""))
+    return F.nullif(F.regexp_extract(_text(), RECORD, 0), F.lit(""))
 
 
 def _names(header: Column) -> Column:
@@ -96,10 +93,4 @@ def _names(header: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
+    return F.transform(raw_fields(record), unquoted)

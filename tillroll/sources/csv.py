@@ -1,67 +1,73 @@
-"""Read the five CSV exports. Each can be one file, or a folder of files with the same header."""
+"""Read the five CSV exports. Each can be one file, or a folder of files with the same header.
+
+Files of any size are split at line feeds and read by the grammar of `tillroll.functions.records`. A first pass
+checks the headers and looks for line breaks inside quotes. If there are any, the lines of such records are joined
+again, also in parallel.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import run_concurrently
 from tillroll.functions.parsing import fail_if_unreadable
+from tillroll.functions.records import ends_inside_quotes, raw_fields, unquoted
 from tillroll.operators.cleaning import standardize_columns
 from tillroll.operators.frames import quoted
 from tillroll.schemas import TABLES, Field, TableSpec
+from tillroll.sources.scratch import materialize
 
-_BYTE_ORDER_MARK = "\ufeff"
-_ONE_TASK_BYTES = 16 << 20
+_BYTE_ORDER_MARK = "﻿"
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    encoding: str = "UTF-8",
-    null_tokens: Sequence[str] = (),
-    multiline: bool | None = None,
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", null_tokens: Sequence[str] = ()) -> DataFrame:
     """Read CSV with a header into text columns, so that no type is guessed and leading zeros survive.
 
-    Only empty fields and `null_tokens` are null; by default the state code `NA` is a value. A record
-    with the wrong number of fields fails the job.
-
-    Line breaks inside quotes need `multiline`, which gives every file to a single task. If it is not
-    set, large files are first checked for such breaks, and split over the cluster when they have none.
+    Only empty fields and `null_tokens` are null; by default the state code `NA` is a value. Empty lines and
+    repeats of the header are skipped. A record with the wrong number of fields fails the job, a line of spaces
+    too, and so does a quote that is never closed. The `encoding` must agree with ASCII.
     """
-    if multiline is None:
-        multiline = not _has_large_file(spark, path) or _has_quoted_line_break(spark, path)
-    rows = spark.read.csv(
-        path,
-        header=True,
-        encoding=encoding,
-        escape='"',
-        multiLine=multiline,
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
-    rows = rows.toDF(*(name.removeprefix(_BYTE_ORDER_MARK).strip('"') for name in rows.columns))
-    if null_tokens:
-        rows = rows.replace(list(null_tokens), None)
-    return rows
-
-
-def read_csv_export(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """One export with warehouse column names and declared number types; dates and money stay text.
-
-    Columns are found by their headers, in any order. Extra columns follow the known ones, as text.
-    """
-    text = read_csv(spark, f"{folder}/{spec.file_name}", spec.encoding)
+    lines = _lines(spark, path, encoding)
+    records = _without_line_ends(lines)
+    headers, spans_lines = _inspect(records)
+    if spans_lines:
+        records = _without_line_ends(_rejoined(lines))
+        headers, _ = _inspect(records)
+    if len({tuple(header.names) for header in headers}) != 1:
+        raise ValueError(f"The files at {path} do not have one and the same header.")
+
+    names = headers[0].names
+    is_data = ~F.col("text").isin([header.text for header in headers])
+    split = records.where(is_data).select("text", raw_fields(F.col("text")).alias("fields"))
+    failure = F.raise_error(F.format_string(f"MALFORMED record without {len(names)} fields: '%s'", "text"))
+    checked = split.select(F.when(F.size("fields") == len(names), F.col("fields")).otherwise(failure).alias("fields"))
+    values = checked.select(*(unquoted(F.col("fields")[place]).alias(f"_{place}") for place in range(len(names))))
+    present = (F.when(~value.isin("", *null_tokens), value) for value in map(F.col, values.columns))
+    return values.select(*present).toDF(*names)
+
+
+def read_csv_text(spark: SparkSession, folder: str, spec: TableSpec, null_tokens: Sequence[str] = ()) -> DataFrame:
+    """One export as text under the warehouse's column names, which are found by their headers, in any order."""
+    text = read_csv(spark, f"{folder}/{spec.file_name}", spec.encoding, null_tokens)
     text = standardize_columns(text, {field.header.lower(): field.name for field in spec.fields})
     if missing := [field.header for field in spec.fields if field.name not in text.columns]:
         raise ValueError(f"{spec.file_name} has no column {', '.join(missing)}.")
+    return text
+
+
+def read_csv_export(spark: SparkSession, folder: str, spec: TableSpec, null_tokens: Sequence[str] = ()) -> DataFrame:
+    """One export with declared number types; dates and money stay text. Extra columns follow, as text."""
+    text = read_csv_text(spark, folder, spec, null_tokens)
     extra = [quoted(name) for name in text.columns if name not in spec.columns]
     return text.select(*map(_declared, spec.fields), *extra)
 
 
-def read_csv_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_csv_exports(spark: SparkSession, folder: str, null_tokens: Sequence[str] = ()) -> dict[str, DataFrame]:
     """All five exports by table name."""
-    return {name: read_csv_export(spark, folder, spec) for name, spec in TABLES.items()}
+    read = partial(read_csv_export, spark, folder, null_tokens=null_tokens)
+    return run_concurrently({name: partial(read, spec) for name, spec in TABLES.items()})
 
 
 def _declared(field: Field) -> Column:
@@ -70,12 +76,76 @@ def _declared(field: Field) -> Column:
     return fail_if_unreadable(field.name, F.col(field.name).try_cast(field.export_type)).alias(field.name)
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.format("binaryFile").load(path)
-    return not files.where(F.col("length") > _ONE_TASK_BYTES).isEmpty()
+def _lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """The `text` of every line, with its place: its `file`, its split or `block` there, and a rising `number`."""
+    if encoding.upper() == "UTF-8":
+        text = F.make_valid_utf8("value")
+        text = F.when(F.col("value").startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    else:
+        text = F.decode(F.col("value").cast("binary"), encoding)
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("number"),
+        text.alias("text"),
+    )
+
+
+def _without_line_ends(records: DataFrame) -> DataFrame:
+    text = F.col("text")
+    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.where(~text.isin("", "\r")).withColumn("text", bare)
+
+
+def _inspect(records: DataFrame) -> tuple[list, bool]:
+    """The different first records of the files, and whether any record ends inside quotes."""
+    first = F.min_by("text", F.struct("block", "number")).alias("text")
+    files = records.groupBy("file").agg(first, F.bool_or(ends_inside_quotes(F.col("text"))).alias("goes_on"))
+    header = F.struct("text", F.transform(raw_fields(F.col("text")), unquoted).alias("names"))
+    return files.agg(F.collect_set(header), F.bool_or("goes_on")).first()
 
 
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """A line that ends inside a quoted field has an odd number of quotes."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Records from lines, each at the place of its first line. No task needs more than one block of a file.
+
+    Whether a line ends inside quotes depends only on its text and on whether it starts inside them. The same holds
+    for a block of lines. So blocks are summed up for both cases, and then each learns which one applies.
+    """
+    text, block = F.col("text"), ["file", "block"]
+    outcomes = {"from_outside": ends_inside_quotes(text), "from_inside": ends_inside_quotes(text, starts_inside=True)}
+    in_block, in_file = Window.partitionBy(*block).orderBy("number"), Window.partitionBy("file").orderBy("block")
+    lines = materialize(_composed(lines.withColumns(outcomes), in_block))
+
+    blocks = lines.groupBy(*block).agg(
+        *(F.max_by(name, "number").alias(name) for name in outcomes),
+        *(F.count_if(~F.col(name)).alias(f"records_{name}") for name in outcomes),
+    )
+    blocks = _composed(blocks, in_file).withColumn("starts_inside", F.lag("from_outside", 1, False).over(in_file))
+    records = F.when(F.col("starts_inside"), F.col("records_from_inside")).otherwise(F.col("records_from_outside"))
+    unclosed = F.col("from_outside") & F.lead("block").over(in_file).isNull()
+    earlier = F.sum(records).over(in_file) - records
+    blocks = materialize(blocks.select(*block, "starts_inside", earlier.alias("earlier"), unclosed.alias("unclosed")))
+    if broken := blocks.where("unclosed").first():
+        raise ValueError(f"MALFORMED record in {broken.file}: a quote is never closed.")
+
+    ends_record = (~F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))).cast("long")
+    record = F.col("earlier") + F.sum(ends_record).over(in_block) - ends_record
+    parts = lines.join(blocks, block).withColumn("record", record).groupBy("file", "record")
+    parts = parts.agg(F.sort_array(F.collect_list(F.struct("block", "number", "text"))).alias("parts"))
+    place = (F.col("parts")[0][name].alias(name) for name in ("block", "number"))
+    return materialize(parts.select("file", *place, F.array_join("parts.text", "\n").alias("text")))
+
+
+def _composed(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn each step's own `from_outside` and `from_inside` into those of all steps up to and including it.
+
+    A step ends in one state whatever came before, or keeps the state, or flips it. So the state is that of the
+    last step of the first kind, or else the starting one, flipped once for each flip since.
+    """
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    counted = steps.withColumn("flipped", F.count_if(outside & ~inside).over(order) % 2 == 1)
+    flipped = F.col("flipped")
+    anchored = counted.withColumn("anchor", F.last(F.when(outside == inside, outside != flipped), True).over(order))
+    starts = {"from_outside": False, "from_inside": True}
+    states = {name: F.coalesce("anchor", F.lit(start)) != flipped for name, start in starts.items()}
+    return anchored.withColumns(states).drop("flipped", "anchor")
