@@ -107,6 +107,19 @@ def test_delivery_predictions_beat_the_mean(sample):
     assert np.abs(actual - predicted).mean() <= 0.8 * np.abs(actual - mean).mean()
 
 
+def test_each_of_five_thousand_stores_has_its_own_speed_learned(spark):
+    sales = spark.range(5000 * 41).selectExpr(
+        "id AS order_number",
+        "id % 5000 AS store_key",
+        "'USD' AS currency_code",
+        "date_add(DATE '2023-01-01', int(if(id < 5000, 400, pmod(hash(id), 365)))) AS order_date",
+        "int(1 + id % 5000 % 20) AS delivery_time",
+        "date_add(order_date, delivery_time) AS delivery_date",
+    )
+    actual, predicted = np.array(rows(delivery_days_model(sales, CUTOFF), "actual_days", "predicted_days")).T
+    assert len(actual) == 5000 and np.abs(actual - predicted).max() < 0.5
+
+
 def test_later_deliveries_do_not_leak_into_their_predictions(awkward):
     sales = awkward.sales.where("order_number > 1")
     delay = F.when((F.col("order_date") >= CUTOFF) & (F.col("delivery_time") >= 0), 50).otherwise(0)

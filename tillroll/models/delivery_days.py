@@ -2,39 +2,41 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.scratch import materialize
 
-# The most frequent stores, currencies, months and weekdays get a weight each; rarer ones count as average.
-_MAX_TRAITS = 2000
-# The yearly trend is followed this far from the cutoff and no further.
-_TREND_YEARS = (-10.0, 2.0)
+# Traits with any number of values. Each value gets an effect of its own, kept in a table.
+_TRAITS = ("store", "currency")
 
 
-def delivery_days_model(sales: DataFrame, cutoff: date) -> DataFrame:
+def delivery_days_model(sales: DataFrame, cutoff: date, trend_years: tuple[float, float] = (-10.0, 2.0)) -> DataFrame:
     """For each delivered order from `cutoff` on, its `actual_days` and `predicted_days`.
 
-    A ridge regression on the logarithm of the days learns from the orders before `cutoff`. The
-    logarithm aims it at the typical delivery, which a few lost parcels should not shift.
+    The model learns the logarithm of the days from the orders before `cutoff`, which aims it at the typical
+    delivery rather than at a few lost parcels. A ridge regression explains what it can by calendar and order size.
+    Every store, then every currency, gets the mean of what is left, shrunk a little towards 0, and a last regression
+    weighs all of these. The yearly trend is followed within `trend_years` of the cutoff and is flat beyond.
     """
-    orders = _with_features(materialize(_delivered_orders(sales)), cutoff)
-    training, later = orders.where(F.col("order_date") < cutoff), orders.where(F.col("order_date") >= cutoff)
-    if examples := training.count():
-        steps = [
-            CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=_MAX_TRAITS),
-            VectorAssembler(inputCols=["trait_flags", "log_lines", "years"], outputCol="features"),
-            LinearRegression(regParam=1 / examples, standardization=False, solver="normal"),
-        ]
-        later = Pipeline(stages=steps).fit(training.withColumn("label", F.log1p("actual_days"))).transform(later)
+    orders, is_earlier = materialize(_delivered_orders(sales)), F.col("order_date") < cutoff
+    if examples := orders.where(is_earlier).count():
+        features = _calendar_features(cutoff, trend_years)
+        orders = _regressed(orders.withColumn("label", F.log1p("actual_days")), features, is_earlier, examples)
+        for trait in _TRAITS:
+            effect = f"{trait}_effect"
+            shrunk_mean = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + 1)
+            effects = materialize(orders.where(is_earlier).groupBy(trait).agg(shrunk_mean.alias(effect)))
+            orders = orders.join(effects, trait, "left").fillna(0.0, effect)
+            orders = orders.withColumn("prediction", F.col("prediction") + F.col(effect))
+        features.append(sum(F.col(f"{trait}_effect") for trait in _TRAITS))
+        orders = _regressed(orders.drop("prediction"), features, is_earlier, examples)
     else:
-        later = later.withColumn("prediction", F.lit(0.0))
-    predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    return later.select("order_number", "order_date", "actual_days", predicted.alias("predicted_days"))
+        orders = orders.withColumn("prediction", F.lit(0.0))
+    predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days")
+    return orders.where(~is_earlier).select("order_number", "order_date", "actual_days", predicted)
 
 
 def _delivered_orders(sales: DataFrame) -> DataFrame:
@@ -57,12 +59,17 @@ def _delivered_orders(sales: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(orders: DataFrame, cutoff: date) -> DataFrame:
-    traits = {"store": "store", "currency": "currency", "month": F.month("placed"), "weekday": F.dayofweek("placed")}
-    earliest, latest = map(F.lit, _TREND_YEARS)
-    return orders.withColumns(
-        {
-            "traits": F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items())),
-            "years": F.greatest(earliest, F.least(latest, F.datediff("placed", F.lit(cutoff)) / 365.25)),
-        }
-    )
+def _calendar_features(cutoff: date, trend_years: tuple[float, float]) -> list[Column]:
+    earliest, latest = map(F.lit, trend_years)
+    return [
+        *(F.month("placed") == month for month in range(1, 13)),
+        *(F.dayofweek("placed") == weekday for weekday in range(1, 8)),
+        F.greatest(earliest, F.least(latest, F.datediff("placed", F.lit(cutoff)) / 365.25)),
+        F.col("log_lines"),
+    ]
+
+
+def _regressed(orders: DataFrame, features: list[Column], is_training: Column, examples: int) -> DataFrame:
+    described = orders.withColumn("features", array_to_vector(F.array(*(value.cast("double") for value in features))))
+    ridge = LinearRegression(regParam=1 / examples, standardization=False, solver="normal")
+    return ridge.fit(described.where(is_training)).transform(described).drop("features")

@@ -13,17 +13,16 @@ from tillroll.sources.scratch import materialize
 
 # A category with this many lines in all trusts its own seasons as much as those of the whole chain.
 _LINES_FOR_EQUAL_TRUST = 5000
-# The part of last year's growth that is expected to go on, and the most that it may add or take.
+# The part of last year's growth that is expected to go on.
 _TREND_DAMPING = 0.5
-_MAX_GROWTH = 0.15
 
 
-def category_revenue_forecast(star: Star, first_month: date) -> DataFrame:
+def category_revenue_forecast(star: Star, first_month: date, max_growth: float = 0.15) -> DataFrame:
     """`forecast_usd` and `actual_usd` for the twelve months from `first_month`, per category sold before it.
 
     A forecast is last year's monthly level, times a damped trend, times the month's seasonal index.
     Small categories lean on the seasons of the whole chain. Months in which the chain sold nothing
-    are closures, and say nothing about level or season.
+    are closures, and say nothing about level or season. The trend adds or takes `max_growth` at most.
     """
     months_ahead = month_index("month_start") - month_index(F.lit(first_month))
     monthly = materialize(
@@ -32,7 +31,7 @@ def category_revenue_forecast(star: Star, first_month: date) -> DataFrame:
         .agg(usd(F.zeroifnull(F.sum("revenue_cents"))).alias("revenue"), F.sum("line_count").alias("lines"))
     )
     actuals = monthly.where(F.col("year") == 0).select("category", "month", "revenue")
-    forecasts = _forecasts(_open_months(monthly.where(F.col("year") < 0)))
+    forecasts = _forecasts(_open_months(monthly.where(F.col("year") < 0)), max_growth)
     return null_safe_lookup(forecasts, actuals, ["category", "month"], "left").select(
         "category",
         F.add_months(F.lit(first_month.replace(day=1)), "month").alias("month_start"),
@@ -52,7 +51,7 @@ def _open_months(history: DataFrame) -> DataFrame:
     return months.withColumn("revenue", F.when(chain_was_open, F.greatest("revenue", F.lit(0.0))))
 
 
-def _forecasts(months: DataFrame) -> DataFrame:
+def _forecasts(months: DataFrame, max_growth: float) -> DataFrame:
     def level_in(year: int) -> Column:
         return F.max(F.when(F.col("year") == year, F.col("level")))
 
@@ -71,6 +70,6 @@ def _forecasts(months: DataFrame) -> DataFrame:
     chain_index = F.coalesce(F.try_divide(F.sum("observed").over(chain), F.sum("expected").over(chain)), F.lit(1.0))
     own_index = F.coalesce(F.try_divide("observed", "expected"), chain_index)
     trust = F.col("lines") / (F.col("lines") + _LINES_FOR_EQUAL_TRUST)
-    trend = 1 + F.greatest(F.lit(-_MAX_GROWTH), F.least(F.lit(_MAX_GROWTH), _TREND_DAMPING * trust * F.col("growth")))
+    trend = 1 + F.greatest(F.lit(-max_growth), F.least(F.lit(max_growth), _TREND_DAMPING * trust * F.col("growth")))
     forecast = F.zeroifnull("level") * trend * (trust * own_index + (1 - trust) * chain_index)
     return seasons.select("category", "month", forecast.alias("forecast_usd"))
