@@ -4,13 +4,16 @@ from collections import Counter, defaultdict
 from itertools import combinations, permutations
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import export_of, rows, sale, sorted_rows
+from tests.support import export_of, rows, sale, settings, sorted_rows
 from tillroll.models.anchors import anchor_products
 from tillroll.models.baskets import build_baskets
-from tillroll.models.bundles import basket_pairs, frequent_baskets
+from tillroll.models.bundles import basket_pairs, frequent_baskets, pairs_in_tiles
+from tillroll.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +74,25 @@ def test_orders_with_a_whole_large_catalogue_are_never_paired_up(spark):
     assert rows(basket_pairs(baskets), "product_a", "product_b", "orders") == [(5, 6, 3)]
     anchors = anchor_products(baskets, iterations=1).agg(F.min("partners"), F.max("partners"), F.sum("score"))
     assert rows(anchors) == [(catalogue - 1, catalogue - 1, pytest.approx(1))]
+
+
+def test_twenty_large_orders_that_overlap_in_different_ways(spark):
+    holds = np.random.default_rng(1).random((20, 5000)) < 0.11
+    order_numbers, products = np.nonzero(holds)
+    baskets = build_baskets(spark.createDataFrame(pa.table({"order_number": order_numbers, "product_key": products})))
+    together = (holds.T.astype(np.float32) @ holds).astype(np.int8)
+    np.fill_diagonal(together, 0)
+
+    pairs = basket_pairs(baskets).select("product_a", "product_b", "orders").toPandas()
+    expected = np.argwhere(np.triu(together) >= 3)
+    assert np.array_equal(pairs.sort_values(list(pairs)), np.column_stack([expected, together[tuple(expected.T)]]))
+    partners = dict(rows(anchor_products(baskets, iterations=1), "product_key", "partners"))
+    assert partners == {key: n for key, n in enumerate((together > 0).sum(axis=1)) if n}
+
+
+def test_the_pairs_of_one_order_are_spread_over_tasks(spark):
+    order = materialize(spark.range(2000).selectExpr("1L AS order_number", "id AS product_key", "2000L AS size"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        per_task = dict(rows(pairs_in_tiles(order).groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == 2000 * 1999 // 2
+    assert max(per_task.values()) < sum(per_task.values()) / 2

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.models.baskets import Baskets, take_next_product
+from tillroll.models.baskets import Baskets, every_block, own_block, spread, take_next_product
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import broadcast_if_few, lookup
-from tillroll.sources.scratch import materialize
+from tillroll.operators.ranking import with_running_totals
+from tillroll.sources.scratch import Steps, materialize
 
 _ITERATIONS_PER_PLAN = 4
 
@@ -30,12 +31,12 @@ def anchor_products(baskets: Baskets, iterations: int = 20, damping: float = 0.8
     score = ((1 - damping) * uniform + damping * F.sum("amount")).alias("score")
     # Large baskets read the scores more than once, so an uncut plan would multiply with every iteration.
     cut_every = _ITERATIONS_PER_PLAN if large is None else 1
-    scores = products.drop("partners").withColumn("score", F.lit(uniform))
+    scores, steps = products.drop("partners").withColumn("score", F.lit(uniform)), Steps()
     for iteration in range(1, iterations + 1):
         shares = broadcast_if_few(scores.select("product_key", share), product_count)
         scores = _flows(shares, links, large).groupBy("product_key").agg(strength, score)
         if iteration % cut_every == 0:
-            scores = materialize(scores)
+            scores = steps.advance(scores)
     return products.join(scores, "product_key").select("product_key", "partners", "score")
 
 
@@ -73,7 +74,7 @@ def _parts_with_large(links: DataFrame, large: DataFrame) -> list[DataFrame]:
     """What the large baskets, and then the links, add to each product's partners and weight.
 
     Products that lie in exactly the same large baskets reach the same partners there, so that reach is
-    listed once for all of them. They are recognised by a 128-bit fingerprint of their set of baskets.
+    counted once for all of them. They are recognised by a 128-bit fingerprint of their set of baskets.
     """
     fingerprint = {f"hash_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "order_number")) for seed in (1, 2)}
     members = large.groupBy("product_key").agg(
@@ -81,11 +82,36 @@ def _parts_with_large(links: DataFrame, large: DataFrame) -> list[DataFrame]:
     )
     groups = members.groupBy(*fingerprint).agg(F.min("product_key").alias("group"))
     members = materialize(lookup(members, groups, list(fingerprint)))
-    group_baskets = large.join(members.where(F.col("product_key") == F.col("group")), "product_key")
-    contents = large.select("order_number", F.col("product_key").alias("partner"))
-    reach = materialize(group_baskets.join(contents, "order_number").select("group", "partner").distinct())
-
-    reach_sizes = reach.groupBy("group").agg((F.count("*") - 1).alias("new_partners"))
-    grouped_links = lookup(links, members.select("product_key", "group"), "product_key", "left")
-    checked_links = grouped_links.join(reach.withColumn("new_partners", F.lit(0)), ["group", "partner"], "left")
-    return [lookup(members, reach_sizes, "group"), checked_links.fillna(1, "new_partners")]
+    reach = _reach(large, members.where(F.col("product_key") == F.col("group")).select("product_key"))
+
+    contents, ends = large.select("order_number", "product_key"), ["product_key", "partner"]
+    beside = links.select(*ends).join(contents, "product_key")
+    counted = beside.join(contents.toDF("order_number", "partner"), ["order_number", "partner"], "left_semi")
+    checked_links = links.join(counted.select(*ends).distinct().withColumn("new_partners", F.lit(0)), ends, "left")
+    return [lookup(members, reach, "group"), checked_links.fillna(1, "new_partners")]
+
+
+def _reach(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each product that stands for a `group`, the number of other products in its large baskets.
+
+    Products are numbered densely, and a basket becomes one bitmap per range of 32,768 numbers. A group's bitmaps
+    are united and their bits counted, so no pair of products is ever listed.
+    """
+    products = large.select("product_key").distinct().withColumn("n", F.lit(1))
+    numbers = with_running_totals(products, ["product_key"], ["n"]).select("product_key", "n_before")
+    number = F.col("n_before") + 1
+    bitmaps = (
+        lookup(large, numbers, "product_key")
+        .groupBy("order_number", "size", F.bitmap_bucket_number(number).alias("range"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+        .select("order_number", every_block().alias("block"), "range", "bits")
+    )
+    held = large.join(groups, "product_key").withColumn("block", own_block("product_key"))
+    return (
+        spread(held, "order_number", "block")
+        .join(bitmaps.hint("merge"), ["order_number", "block"])
+        .groupBy(F.col("product_key").alias("group"), "range")
+        .agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("reached"))
+        .groupBy("group")
+        .agg((F.sum("reached") - 1).alias("new_partners"))
+    )

@@ -1,8 +1,8 @@
-"""Orders as baskets of distinct products, split by size so that no large basket is ever paired up."""
+"""Orders as baskets of distinct products, split by size so that no large basket is ever held in one row."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
@@ -10,6 +10,7 @@ from tillroll.sources.scratch import materialize
 
 # The most lines that an order may have and still be handled as one row. It changes cost, never results.
 SMALL_BASKET_LINES = 200
+_BLOCK_PRODUCTS = 500
 
 
 @dataclass(frozen=True)
@@ -55,3 +56,24 @@ def take_next_product(baskets: DataFrame, name: str) -> DataFrame:
     """One row per entry of `products`, with that entry as `name` and only the later ones left in `products`."""
     taken = baskets.select("*", F.posexplode("products").alias("_index", name))
     return taken.withColumn("products", F.slice("products", F.col("_index") + 2, F.size("products"))).drop("_index")
+
+
+def own_block(product: str) -> Column:
+    """Which block of its large basket a product is in. A block has a few hundred products, whatever the `size`."""
+    return F.pmod(F.xxhash64(product), _blocks())
+
+
+def every_block() -> Column:
+    """A row for each block of a large basket."""
+    return F.explode(F.sequence(F.lit(0), _blocks() - 1))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that a join will multiply. Adaptive execution would size their partitions by what they are now."""
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(partitions, *keys)
+
+
+def _blocks() -> Column:
+    return F.ceil(F.col("size") / _BLOCK_PRODUCTS)

@@ -2,17 +2,17 @@
 
 Sets grow one product at a time, and only sets that are frequent themselves grow further (Agrawal and
 Srikant, 1994). A small basket extends its own sets. A large basket is asked whether it holds sets
-that are already candidates, so an order with the whole catalogue in it costs a join, not a square.
+that are already candidates. Only products that lie in several large baskets are paired up inside them.
 """
 
 import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.models.baskets import Baskets, take_next_product
+from tillroll.models.baskets import Baskets, every_block, own_block, spread, take_next_product
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize
@@ -53,6 +53,14 @@ def frequent_baskets(
     )
 
 
+def pairs_in_tiles(large: DataFrame) -> DataFrame:
+    """The pairs within large baskets. A task gets one block of a basket against another, never a whole basket."""
+    tile, own, every = ["order_number", "block_1", "block_2"], own_block("product_key"), every_block()
+    firsts = spread(large.select("order_number", own, every, "product_key").toDF(*tile, "item_1"), *tile)
+    seconds = spread(large.select("order_number", every, own, "product_key").toDF(*tile, "item_2"), *tile)
+    return firsts.join(seconds, tile).where("item_1 < item_2")
+
+
 def _frequent_products(baskets: Baskets, min_orders: int) -> DataFrame:
     return materialize(baskets.product_counts().where(F.col("orders") >= min_orders).toDF("item_1", "orders"))
 
@@ -84,16 +92,14 @@ def _add_large_pairs(counts: DataFrame, large: DataFrame, min_orders: int) -> Da
 
     Each product holds back its largest baskets, fewer than `min_orders` of them. A frequent pair shares
     at least `min_orders` baskets, and the smallest of those is held back by neither product, so the pair
-    still turns up. The held-back baskets are then looked up for the pairs that did.
+    still turns up. The held-back baskets are then looked up for the pairs that can still become frequent.
     """
     largest_first = Window.partitionBy("product_key").orderBy(F.desc("size"), "order_number")
     ranked = large.withColumn("rank", F.row_number().over(largest_first))
     is_held_back = F.col("rank") <= min(min_orders - 1, _MOST_HELD_BACK)
     held_back = materialize(ranked.where(is_held_back).select("order_number", "product_key"))
-    searched = materialize(large.join(held_back, held_back.columns, "left_anti").select(*held_back.columns))
-    firsts = searched.toDF("order_number", "item_1").repartition(large.sparkSession.sparkContext.defaultParallelism)
-    met = firsts.join(searched.toDF("order_number", "item_2"), "order_number").where("item_1 < item_2")
-    found = materialize(_add_orders(counts, met))
+    searched = materialize(large.join(held_back, held_back.columns, "left_anti"))
+    found = materialize(_within_reach(_add_orders(counts, pairs_in_tiles(searched)), large, held_back, min_orders))
     return _add_orders(
         found,
         _held_by(found, ["item_1", "item_2"], held_back, large),
@@ -101,6 +107,26 @@ def _add_large_pairs(counts: DataFrame, large: DataFrame, min_orders: int) -> Da
     )
 
 
+def _within_reach(pairs: DataFrame, large: DataFrame, held_back: DataFrame, min_orders: int) -> DataFrame:
+    """The pairs that reach `min_orders` if every held-back basket counts that both products may lie in.
+
+    A product's mask has a bit for each of its large baskets. Baskets share bits, so it errs only towards keeping.
+    """
+
+    def bit(order: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(order), F.lit(64)))
+
+    masks = large.groupBy("product_key").agg(F.bit_or(bit(F.col("order_number"))))
+    products = masks.join(held_back.groupBy("product_key").agg(F.collect_list("order_number")), "product_key", "left")
+    products, described = materialize(products.toDF("item", "mask", "held")), pairs
+    for side in "12":
+        renamed = products.toDF(*(f"{name}_{side}" for name in products.columns))
+        described = described.join(renamed, f"item_{side}", "left")
+    in_both = F.col("mask_1").bitwiseAND(F.col("mask_2"))
+    possible = F.filter(F.array_union("held_1", "held_2"), lambda order: in_both.bitwiseAND(bit(order)) != 0)
+    return described.where(F.col("orders") + F.zeroifnull(F.array_size(possible)) >= min_orders).select(*pairs.columns)
+
+
 def _candidates(frequent: DataFrame) -> DataFrame:
     """The sets of one more product all of whose subsets are among the `frequent` ones."""
     known = frequent.select(*_items(frequent))
