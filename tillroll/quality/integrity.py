@@ -67,15 +67,17 @@ def exchange_rate_gaps(rates: DataFrame, sales: DataFrame) -> DataFrame:
     """The stretches of days between two positive quotes of a currency, and the `sales_rows` in each."""
     quotes = rates.where(F.col("exchange") > 0).select("currency", "rate_date").dropna().distinct()
     next_quote = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
-    gaps = quotes.select(
-        "currency", F.date_add("rate_date", 1).alias("gap_start"), F.date_sub(next_quote, 1).alias("gap_end")
-    ).where(F.col("gap_start") <= F.col("gap_end"))
-    unquoted_days = gaps.withColumn("order_date", F.explode(F.sequence("gap_start", "gap_end")))
-    daily_sales = sales.groupBy(F.col("currency_code").alias("currency"), "order_date").count()
+    gap = F.struct(F.date_add("rate_date", 1).alias("gap_start"), F.date_sub(next_quote, 1).alias("gap_end"))
+    days = sales.groupBy(F.col("currency_code").alias("currency"), F.col("order_date").alias("rate_date")).count()
+    # Quotes and sales days share one timeline per currency, along which each quote's gap is carried forward.
+    up_to_this_day = Window.partitionBy("currency").orderBy("rate_date")
+    timeline = quotes.withColumn("gap", gap).unionByName(days, allowMissingColumns=True)
+    carried = timeline.withColumn("gap", F.last("gap", ignorenulls=True).over(up_to_this_day)).select("*", "gap.*")
+    inside = F.when(F.col("rate_date").between(F.col("gap_start"), F.col("gap_end")), F.col("count"))
     return (
-        unquoted_days.join(daily_sales, ["currency", "order_date"], "left")
-        .groupBy("currency", "gap_start", "gap_end")
-        .agg(F.count("*").cast("int").alias("gap_days"), F.zeroifnull(F.sum("count")).alias("sales_rows"))
+        carried.where(F.col("gap_start") <= F.col("gap_end"))
+        .groupBy("currency", "gap_start", "gap_end", (F.datediff("gap_end", "gap_start") + 1).alias("gap_days"))
+        .agg(F.zeroifnull(F.sum(inside)).alias("sales_rows"))
     )
 
 

@@ -57,12 +57,7 @@ def null_counts(spark: SparkSession, source: str) -> DataFrame:
 def value_counts(spark: SparkSession, source: str) -> DataFrame:
     """How often each delivered flag, currency and quantity occurs in sales."""
     sales = open_star(spark, source).sales
-    counts = {
-        "delivered": profiling.value_counts(sales, "delivered"),
-        "currency_code": profiling.value_counts(sales, "currency_code"),
-        "quantity": profiling.value_counts(sales, "quantity", by_value=True),
-    }
-    return stack_labelled("column_name", counts)
+    return profiling.value_counts(sales, ["delivered", "currency_code", "quantity"], by_value=["quantity"])
 
 
 def distinct_values(spark: SparkSession, source: str) -> DataFrame:
