@@ -42,6 +42,15 @@ def test_a_query_gets_the_warehouse_only_if_it_stores_something(spark, awkward_s
         main(["run", "kpi_summary", "--source", awkward_source, "--warehouse", warehouse.root])
 
 
+def test_a_timestamped_export_loads_with_an_option_and_is_published(spark, csv_folder, warehouse):
+    sales = csv_folder / "Sales.csv"
+    sales.write_text(sales.read_text().replace("2/1/2020,", "2020-02-01 00:00:00,N/A"))
+    options = ["--date-format", "yyyy-MM-dd HH:mm:ss", "--null-word", "N/A"]
+    main(["load", "--csv", str(csv_folder), "--warehouse", warehouse.root, *options])
+    main(["publish", "--warehouse", warehouse.root, "--database", "stamped"])
+    assert rows(spark.sql("SELECT count(order_date), count(delivery_date) FROM stamped.sales")) == [(3, 2)]
+
+
 def test_the_dashboard_is_refreshed_from_csv_files(csv_folder, warehouse, capsys):
     main(["dashboard", "--csv", str(csv_folder), "--warehouse", warehouse.root])
     assert "9096.5" in capsys.readouterr().out

@@ -85,6 +85,16 @@ def test_customers_take_their_latest_message_across_runs(spark, loaded):
     assert rows(loaded.read("customers_messages_quarantine"), "message_id", "status") == [(2, "missing_key")]
 
 
+def test_one_customer_message_rewrites_one_bucket_and_its_repeat_none(spark, warehouse):
+    table = warehouse.table("customers")
+    table.replace(star_of(spark, [], customers=[customer(customer_key=key) for key in range(100)]).customers)
+    before = table.version()
+    for _ in range(2):
+        feeds.upsert_customers(export_of(spark, "customer_feed", [edit(1, 0, name="New")]), warehouse)
+    assert len(before.folders) > 10 and len(changed_partitions(before, table.version())) == 1
+    assert table.version().number == before.number + 1 and table.read().count() == 100
+
+
 def test_monthly_revenue_reads_only_changed_months_until_a_price_changes(spark, loaded, monkeypatch):
     def refreshed():
         return sorted_rows(refresh_monthly_revenue(loaded), "month_start", "revenue_cents")

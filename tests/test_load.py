@@ -9,7 +9,7 @@ from tests.support import assert_same_result, rows, run_sql, sorted_rows
 from tillroll import read_star
 from tillroll.plans import queries
 from tillroll.plans.dashboard import refresh_dashboard
-from tillroll.plans.load import load_exports, load_warehouse
+from tillroll.plans.load import Conventions, convention_report, load_exports, load_warehouse
 from tillroll.plans.views import VIEWS, register_views
 from tillroll.schemas import TABLES
 from tillroll.sources.exports import read_exports
@@ -55,6 +55,30 @@ def test_csv_exports_are_cleaned_stored_and_audited_the_same_way_twice(csv_folde
     assert stored["products"] == [(1, 'Pan 9", deep', "Acme", "Red", 0, Decimal("1299.50"), 1, 1, "Küche")]
     assert sorted_rows(load_warehouse(str(csv_folder), warehouse, AS_OF)) == report
     assert contents(warehouse) == stored
+    assert sorted_rows(warehouse.read("load_findings"), "table_name", "check_name", "customer_key") == [
+        ("customers", "missing_state_code", 2),
+        ("customers", "non_numeric_zip", 2),
+        *[("exchange_rates", "duplicate_keys", None)] * 2,
+        ("exchange_rates", "nonpositive_rates", None),
+        ("products", "nonpositive_prices", None),
+        *[("sales", "duplicate_keys", 1)] * 2,
+        ("sales", "duplicate_rows", 1),
+        ("stores", "future_open_date", None),
+        ("stores", "missing_area", None),
+    ]
+
+
+def test_declared_date_spellings_and_null_words_reach_every_column(csv_folder, warehouse):
+    sales = csv_folder / "Sales.csv"
+    sales.write_text(sales.read_text().replace("2/1/2020,,1,0,1,3", "2020-02-01 13:00:00,13/2/2020,1,0,1,N/A"))
+    conventions = Conventions(["yyyy-MM-dd HH:mm:ss", "d/M/yyyy"], ["N/A", "NA"])
+    load_warehouse(str(csv_folder), warehouse, conventions=conventions)
+    report = {row[:2]: row[2:] for row in rows(convention_report(str(csv_folder), warehouse, conventions))}
+    assert len(report) == 33
+    assert report["sales", "order_date"] == (3, 0, 0, 1, date(2020, 1, 5), date(2020, 2, 1))
+    assert report["sales", "delivery_date"] == (3, 0, 0, 1, date(2020, 1, 9), date(2020, 2, 13))
+    assert report["sales", "quantity"] == (3, 1, 1, 0, None, None)
+    assert report["customers", "state_code"] == (2, 2, 1, 0, None, None)
 
 
 @pytest.mark.parametrize(
@@ -67,7 +91,7 @@ def test_csv_exports_are_cleaned_stored_and_audited_the_same_way_twice(csv_folde
     ],
 )
 def test_one_unreadable_value_replaces_no_table(spark, csv_folder, warehouse, file, good, bad, complaint):
-    warehouse.table("customers").replace(spark.range(1))
+    warehouse.table("customers").replace(spark.range(1).toDF("customer_key"))
     (csv_folder / file).write_bytes((csv_folder / file).read_bytes().replace(good.encode(), bad.encode()))
     with pytest.raises(Exception, match=complaint):
         load_warehouse(str(csv_folder), warehouse, AS_OF)
@@ -102,6 +126,8 @@ def test_published_views_answer_by_name_and_can_be_replaced(spark, warehouse, aw
     assert_same_result(spark.sql("SELECT * FROM v_top_customers").toArrow(), expected["v_top_customers"])
     register_views(warehouse.star(), all_sessions=True)
     assert spark.newSession().table("global_temp.sales_enriched").count() == counts["sales_enriched"]
+    for name in VIEWS:
+        spark.catalog.dropTempView(name)
 
 
 def test_a_dashboard_refresh_stores_the_reports_and_a_second_one_the_same(spark, warehouse, awkward_source):

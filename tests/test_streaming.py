@@ -6,8 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, at_hour, message, rows, sale, sorted_rows, star_of, store
-from tillroll.operators import joins
+from tests.support import arrow_table, at_hour, message, rows, sale, settings, sorted_rows, star_of, store
 from tillroll.plans.load import replace_tables
 from tillroll.schemas import SALES, SALES_FEED_SCHEMA
 from tillroll.sources.filesystem import Folder
@@ -69,9 +68,13 @@ def test_a_job_with_an_interval_keeps_taking_files(tmp_path, warehouse):
         query.stop()
 
 
-@pytest.mark.parametrize("broadcast_rows", [100, 0], ids=["broadcast", "salted"])
-def test_channel_revenue_counts_late_rows(spark, tmp_path, warehouse, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(joins, "_BROADCAST_ROWS", broadcast_rows)
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def any_join(spark, request):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
+def test_channel_revenue_counts_late_rows(spark, tmp_path, warehouse, any_join):
     star = star_of(spark, [], stores=[store(), store(store_key=0, state="Online")])
     replace_tables({"products": star.products, "stores": star.stores}, warehouse)
     inbox = Inbox(tmp_path, warehouse, sales.track_channel_revenue, "sales")
@@ -79,11 +82,19 @@ def test_channel_revenue_counts_late_rows(spark, tmp_path, warehouse, monkeypatc
     assert warehouse.read("channel_revenue").count() == 2
     inbox.deliver_with_crash(sale(quantity=3), sale(product_key=9))
     assert sorted_rows(warehouse.read("channel_revenue")) == [
-        ("Online", date(2024, 1, 1), 1, 1),
-        ("Physical", date(2020, 1, 1), 2, 5),
+        ("Online", date(2024, 1, 1), 1, 100, 1),
+        ("Physical", date(2020, 1, 1), 2, 500, 5),
     ]
 
 
+def test_batches_join_stored_product_totals_instead_of_the_catalogue(spark, warehouse):
+    star = star_of(spark, [sale()])
+    replace_tables({"products": star.products, "stores": star.stores}, warehouse)
+    lines = warehouse.star().with_stored_dimensions().with_sales(star.sales).product_lines("channel")
+    assert rows(lines, "revenue_cents") == [(100,)]
+    assert not any(warehouse.root in file for file in lines.inputFiles())
+
+
 def test_an_earlier_order_moves_the_cohort_and_a_split_order_counts_once(tmp_path, warehouse):
     inbox = Inbox(tmp_path, warehouse, sales.track_customer_status, "sales")
     inbox.deliver(sale(), sale(customer_key=None))

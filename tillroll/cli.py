@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.dashboard import refresh_dashboard
 from tillroll.plans.export import database_contents, export_reports, export_tables
-from tillroll.plans.load import load_warehouse
-from tillroll.plans.views import register_views
+from tillroll.plans.load import Conventions, load_warehouse
+from tillroll.plans.views import publish, register_views
 from tillroll.schemas import SALES, SALES_FEED_SCHEMA
 from tillroll.session import build_session
 from tillroll.sources.csv import read_csv_exports
@@ -83,18 +83,24 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--csv", required=True, help="folder of the five CSV exports")
         sub.add_argument("--load-id", help="names the load, so that a restart skips the tables it has replaced")
     load.add_argument("--as-of", type=datetime.fromisoformat, help="where the future begins; by default now")
+    load.add_argument("--date-format", action="append", default=[], help="another date spelling, such as d.M.yyyy")
+    load.add_argument("--null-word", action="append", default=[], help="a field that means null, such as N/A")
+
+    command("publish", _publish, has_result=False).add_argument("--database", help="by default the current one")
 
     run = command("run", _run)
     run.add_argument("query", choices=sorted(find_queries()), metavar="query")
     run.add_argument("--source", required=True, help="folder of exports, or a warehouse to report on")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="for audits: where the future begins")
     run.add_argument("--cutoff", type=date.fromisoformat, help="the first day to predict, or to leave out")
+    run.add_argument("--years", type=int, nargs="+", help="for the drill-down: read only these order years")
 
     command("sql", _sql).add_argument("statement")
 
     export = command("export", _export)
     export.add_argument("--url", required=True, help="JDBC address of the database")
     export.add_argument("--properties", type=Path, help="JSON file of JDBC options, such as user and password")
+    export.add_argument("--connections", type=int, default=8, help="open connections for each table")
     export.add_argument("--reports", action="store_true", help="also store the rows of the twelve business views")
 
     stream = command("stream", _stream, has_result=False)
@@ -110,7 +116,14 @@ def _parser() -> ArgumentParser:
 
 def _load(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Load the five CSV exports into the warehouse and audit them."""
-    return load_warehouse(arguments.csv, Warehouse(spark, arguments.warehouse), arguments.as_of, arguments.load_id)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    conventions = Conventions(arguments.date_format, arguments.null_word)
+    return load_warehouse(arguments.csv, warehouse, arguments.as_of, arguments.load_id, conventions)
+
+
+def _publish(spark: SparkSession, arguments: Namespace) -> None:
+    """Name the tables and views in the catalog, where they follow every later change."""
+    publish(Warehouse(spark, arguments.warehouse), arguments.database)
 
 
 def _dashboard(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -122,7 +135,7 @@ def _dashboard(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def _run(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Run one of the listed queries."""
     query = find_queries()[arguments.query]
-    options = {"target": arguments.warehouse, "as_of": arguments.as_of, "cutoff": arguments.cutoff}
+    options = {"target": arguments.warehouse} | {name: vars(arguments)[name] for name in ("as_of", "cutoff", "years")}
     given = {name: value for name, value in options.items() if value is not None}
     if unused := given.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{arguments.query} takes no {' or '.join(sorted(unused))}.")
@@ -140,7 +153,8 @@ def _sql(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Replace the five tables in a SQL database with the stored ones."""
-    database = Database(arguments.url, json.loads(arguments.properties.read_text()) if arguments.properties else {})
+    properties = json.loads(arguments.properties.read_text()) if arguments.properties else {}
+    database = Database(arguments.url, properties, arguments.connections)
     star = Warehouse(spark, arguments.warehouse).star()
     export_tables(star, database)
     if arguments.reports:

@@ -54,29 +54,25 @@ def add_delivered_flag(sales: DataFrame) -> DataFrame:
     return sales.withColumn("delivered", F.col("delivery_date").isNotNull())
 
 
-def clean(export: DataFrame, spec: TableSpec, strict: bool = False) -> DataFrame:
+def clean(export: DataFrame, spec: TableSpec, strict: bool = False, date_formats: Sequence[str] = ()) -> DataFrame:
     """Convert an export, batch or streaming, to its warehouse types. Other columns pass through.
 
-    Unreadable text becomes null. With `strict`, it fails the job instead in the tables that revenue
-    depends on. The failure comes from whichever action first reads the value, usually the write,
-    so validating costs no pass of its own.
+    A date in neither of the usual spellings is tried in `date_formats`, in order. Unreadable text becomes
+    null. With `strict`, it fails the job instead in the tables that revenue depends on. The failure comes from
+    whichever action first reads the value, usually the write, so validating costs no pass of its own.
     """
     strict = strict and spec.strict
+    table, dates = export, {name: read_date(name) for name in spec.columns_of(DATE)}
     if spec is SALES:
-        return _clean_sales(export, strict)
-    table = export
-    if dates := spec.columns_of(DATE):
-        table = parse_dates_strict(table, dates) if strict else parse_dates_lenient(table, dates)
+        table, dates = look_up_dates(export, list(dates))
+    if date_formats:
+        dates = {name: F.coalesce(day, read_date(name, date_formats)) for name, day in dates.items()}
+    if strict:
+        dates = {name: fail_if_unreadable(name, day) for name, day in dates.items()}
+    if dates:
+        table = table.withColumns(dates).select(*map(quoted, export.columns))
     if amounts := spec.columns_of(MONEY):
         table = parse_money(table, amounts, strict)
     if measurements := spec.columns_of("double"):
         table = nan_to_null(table, measurements)
-    return table
-
-
-def _clean_sales(export: DataFrame, strict: bool) -> DataFrame:
-    rows, dates = look_up_dates(export, SALES.columns_of(DATE))
-    if strict:
-        dates = {name: fail_if_unreadable(name, day) for name, day in dates.items()}
-    dated = rows.withColumns(dates).select(*map(quoted, export.columns))
-    return add_delivered_flag(add_delivery_time(dated))
+    return add_delivered_flag(add_delivery_time(table)) if spec is SALES else table

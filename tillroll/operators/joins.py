@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MORE_PARTITIONS_THAN_ANY_FRAME = 1 << 24
+MORE_PARTITIONS_THAN_ANY_FRAME = 1 << 24
 # Rows of a key and a number or two: about 50 MB as a hash table.
 _BROADCAST_ROWS = 1_000_000
-_STREAM_SALTS = 16
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,15 +19,13 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: st
     partitions: it only makes the planner forget that placement.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if rows.isStreaming:
-        return _stream_lookup(rows, per_key, keys, how)
-    return rows.join(per_key.coalesce(_MORE_PARTITIONS_THAN_ANY_FRAME), keys, how)
+    return rows.join(per_key.coalesce(MORE_PARTITIONS_THAN_ANY_FRAME), keys, how)
 
 
 def null_safe_lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """`lookup` in which null keys equal each other, as they do in a `groupBy`."""
     renamed = {key: f"_key_{position}" for position, key in enumerate(on)}
-    other = per_key.withColumnsRenamed(renamed).coalesce(_MORE_PARTITIONS_THAN_ANY_FRAME)
+    other = per_key.withColumnsRenamed(renamed).coalesce(MORE_PARTITIONS_THAN_ANY_FRAME)
     same_key = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
     return rows.join(other, same_key, how).drop(*renamed.values())
 
@@ -36,12 +33,3 @@ def null_safe_lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Have narrow `rows` broadcast if their known `count` is small; otherwise they join by shuffle."""
     return F.broadcast(rows) if count <= _BROADCAST_ROWS else rows
-
-
-def _stream_lookup(stream: DataFrame, per_key: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A stream with state runs without adaptive execution, so a large `per_key` is salted by hand."""
-    if per_key.count() <= _BROADCAST_ROWS:
-        return stream.join(F.broadcast(per_key), keys, how)
-    salted = stream.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS)
-    copies = per_key.withColumn("_salt", F.explode(F.lit(list(range(_STREAM_SALTS)))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -1,21 +1,41 @@
 """The star schema, and the join of sales to products and stores that every report starts from."""
 
 from collections.abc import Callable, Sequence
-from functools import cache
+from datetime import date
+from functools import cache, reduce
+from operator import or_
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
 from tillroll.schemas import ONLINE, TABLES
+from tillroll.sources.scratch import materialize
+
+# The first and the last day, inclusive.
+Period = tuple[date, date]
+
+
+def ordered_during(periods: Sequence[Period]) -> Column:
+    """Whether a sale's order date lies in one of the periods."""
+    return reduce(or_, (F.col("order_date").between(*period) for period in periods), F.lit(False))
 
 
 class Star:
-    """The five cleaned tables. `open_table` is asked for each by name, once, when it is first used."""
+    """The five cleaned tables. `open_table` is asked for each by name, once, when it is first used.
+
+    A source that can skip the sales of other periods offers that through `open_periods`.
+    """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        open_periods: Callable[[Sequence[Period]], DataFrame] | None = None,
+    ):
         self.table = cache(open_table)
+        self._open_periods = open_periods or (lambda periods: self.sales.where(ordered_during(periods)))
+        self._product_totals: DataFrame | None = None
         self._revenue_totals: DataFrame | None = None
 
     @classmethod
@@ -48,8 +68,21 @@ class Star:
         return {name: self.table(name) for name in TABLES}
 
     def with_sales(self, sales: DataFrame) -> "Star":
-        """The same dimensions around other sales, such as a few months of them or a stream."""
-        return Star(lambda name: sales if name == "sales" else self.table(name))
+        """The same dimensions around other sales, such as one batch of a stream."""
+        star = Star(lambda name: sales if name == "sales" else self.table(name))
+        star._product_totals = self._product_totals
+        return star
+
+    def during(self, periods: Sequence[Period]) -> "Star":
+        """The same dimensions around the sales that were ordered in `periods`."""
+        return self.with_sales(self._open_periods(periods))
+
+    def with_stored_dimensions(self) -> "Star":
+        """The same tables with stores and product totals computed now, for a job that joins them again and again."""
+        stores = materialize(self.stores)
+        star = Star(lambda name: stores if name == "stores" else self.table(name))
+        star._product_totals = materialize(self.product_totals())
+        return star
 
     def with_revenue_totals(self, totals: DataFrame) -> "Star":
         """The same tables, with a stored result of `revenue_by` from which coarser totals are added up."""
@@ -68,6 +101,8 @@ class Star:
 
     def product_totals(self, *attributes: str) -> DataFrame:
         """Products folded to one row per key and `attributes`, with counts and summed amounts."""
+        if self._product_totals is not None and not attributes:
+            return self._product_totals
         return self.products.groupBy("product_key", *attributes).agg(
             F.expr("count(*) AS product_rows"),
             F.expr("count(unit_price_usd) AS priced_rows"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillroll.concurrency import run_concurrently
 from tillroll.operators.star import Star
 from tillroll.plans.load import load_exports, replace_tables
-from tillroll.plans.views import register_views
+from tillroll.plans.views import publish
 from tillroll.reports import categories, cohorts, dashboard, revenue
 from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse
@@ -20,9 +20,8 @@ def refresh_dashboard(exports: Mapping[str, DataFrame], warehouse: Warehouse, lo
     `load_id` skips the tables that were already replaced.
     """
     load_exports(exports, warehouse, strict=False, load_id=load_id)
-    star = warehouse.star()
-    register_views(star)
-    replace_tables(dashboard_datasets(star), warehouse, load_id)
+    publish(warehouse)
+    replace_tables(dashboard_datasets(warehouse.star()), warehouse, load_id)
     return warehouse.read("dashboard_kpi_cards")
 
 

@@ -1,35 +1,59 @@
 """The full load: from five exports to five cleaned, audited warehouse tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_concurrently
+from tillroll.functions.parsing import read_date
 from tillroll.operators.cleaning import clean
-from tillroll.operators.frames import stack_labelled
-from tillroll.quality.audit import audit_tables
+from tillroll.operators.frames import stack_labelled, summarize_columns
+from tillroll.quality.audit import audit_with_findings, row_check_counts
 from tillroll.schemas import DATE, TABLES, TableSpec
-from tillroll.sources.csv import read_csv_exports
+from tillroll.sources.csv import read_csv_exports, read_csv_text
 from tillroll.sources.warehouse import Warehouse
 
 
-def replace_tables(tables: Mapping[str, DataFrame], warehouse: Warehouse, load_id: str | None = None) -> list[str]:
+@dataclass(frozen=True)
+class Conventions:
+    """How a source spells things in its own way.
+
+    `date_formats` are Spark date patterns, tried in order after the two usual spellings. A field that is exactly
+    one of the `null_words` is null, in any column.
+    """
+
+    date_formats: Sequence[str] = ()
+    null_words: Sequence[str] = ()
+
+
+def replace_tables(
+    tables: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    load_id: str | None = None,
+    measures: Mapping[str, Sequence[Column]] | None = None,
+) -> list[str]:
     """Replace warehouse tables, and return the names of those that were written.
 
     All tables are written aside before the first is switched over, so bad input replaces none. If a
     run stops between two switches, running it again with the same `load_id` writes only the rest.
+    A table's `measures` are taken while it is written, and kept in its mark `measured`.
     """
     marks = {"load": load_id or uuid4().hex}
     targets = {name: warehouse.table(name) for name in tables}
+    pending = {name: table for name, table in targets.items() if not table.has(marks)}
     staged = run_concurrently(
-        {name: partial(table.stage, tables[name]) for name, table in targets.items() if not table.has(marks)}
+        {name: partial(table.stage, tables[name], (measures or {}).get(name, ())) for name, table in pending.items()}
     )
-    for name, rows in staged.items():
-        targets[name].publish(rows, marks)
+    for name, table in targets.items():
+        if name in staged:
+            table.publish(staged[name], {**marks, "measured": staged[name].measured})
+        else:
+            table.announce()
     return list(staged)
 
 
@@ -45,17 +69,36 @@ def load_exports(
 
 
 def load_warehouse(
-    csv_folder: str, warehouse: Warehouse, as_of: datetime | None = None, load_id: str | None = None
+    csv_folder: str,
+    warehouse: Warehouse,
+    as_of: datetime | None = None,
+    load_id: str | None = None,
+    conventions: Conventions = Conventions(),
 ) -> DataFrame:
-    """Load the five CSV exports, audit the stored tables, and store and return that report.
+    """Load and audit the five CSV exports. Stores the counts as `load_audit`, which it returns.
 
-    Opening dates from `as_of` on, by default now, count as lying in the future. The audit reads the
-    stored Parquet, so the CSV text is parsed only once.
+    The offending rows stay in their tables, and are also listed in `load_findings`. Opening dates from `as_of` on,
+    by default now, count as lying in the future. Row checks are counted while the tables are written.
     """
-    load_exports(read_csv_exports(warehouse.spark, csv_folder), warehouse, load_id=load_id)
-    report = warehouse.table("load_audit")
-    report.replace(audit_tables(warehouse.star().tables(), as_of))
-    return report.read()
+    exports = read_csv_exports(warehouse.spark, csv_folder, conventions.null_words)
+    cleaned = {name: clean(exports[name], spec, True, conventions.date_formats) for name, spec in TABLES.items()}
+    checks = {name: row_check_counts(spec, as_of) for name, spec in TABLES.items()}
+    replace_tables(cleaned, warehouse, load_id, checks)
+
+    def audit(name: str) -> tuple[DataFrame, DataFrame]:
+        rows, measured = warehouse.read(name), warehouse.table(name).version().marks.get("measured")
+        return audit_with_findings(rows, TABLES[name], measured or rows.agg(*checks[name]).first().asDict(), as_of)
+
+    audits = run_concurrently({name: partial(audit, name) for name in TABLES})
+    counts, findings = (stack_labelled("table_name", dict(zip(audits, part))) for part in zip(*audits.values()))
+    replace_tables({"load_audit": counts, "load_findings": findings}, warehouse)
+    return warehouse.read("load_audit")
+
+
+def convention_report(csv_folder: str, warehouse: Warehouse, conventions: Conventions) -> DataFrame:
+    """For each loaded column: its rows, nulls and range of dates, and how many fields the `conventions` changed."""
+    reports = {name: partial(_convention_effects, csv_folder, warehouse, TABLES[name], conventions) for name in TABLES}
+    return stack_labelled("table_name", run_concurrently(reports))
 
 
 def warehouse_contents(warehouse: Warehouse) -> DataFrame:
@@ -72,3 +115,20 @@ def _contents(rows: DataFrame, spec: TableSpec) -> DataFrame:
         F.min("first").alias("first_date"),
         F.max("last").alias("last_date"),
     )
+
+
+def _convention_effects(csv_folder: str, warehouse: Warehouse, spec: TableSpec, conventions: Conventions) -> DataFrame:
+    def stored(name: str) -> list[Column]:
+        day = F.col(name) if name in spec.columns_of(DATE) else F.lit(None).cast(DATE)
+        counts = F.count("*").alias("row_count"), F.count_if(F.isnull(name)).alias("null_count")
+        return [*counts, F.min(day).alias("first_date"), F.max(day).alias("last_date")]
+
+    def changed(name: str) -> list[Column]:
+        is_word, is_respelled = F.col(name).isin(list(conventions.null_words)), F.lit(False)
+        if conventions.date_formats and name in spec.columns_of(DATE):
+            is_respelled = ~is_word & read_date(name).isNull() & read_date(name, conventions.date_formats).isNotNull()
+        return [F.count_if(is_word).alias("null_words"), F.count_if(is_respelled).alias("respelled_dates")]
+
+    changes = summarize_columns(read_csv_text(warehouse.spark, csv_folder, spec), spec.columns, changed)
+    report = summarize_columns(warehouse.read(spec.name), spec.columns, stored).join(changes, "column_name")
+    return report.select("column_name", "row_count", "null_count", *changes.columns[1:], "first_date", "last_date")

@@ -12,3 +12,5 @@ FROM (
     FROM lines GROUP BY customer_key, CUBE (order_year, category)
 )
 GROUP BY ALL
+UNION ALL
+SELECT 3, NULL, NULL, NULL, 0, NULL, NULL WHERE NOT EXISTS (FROM lines)

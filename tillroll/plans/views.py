@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_concurrently
-from tillroll.operators.frames import stack_labelled
+from tillroll.operators.frames import quoted, stack_labelled
 from tillroll.operators.star import Star
+from tillroll.plans.view_statements import view_statements
 from tillroll.reports import categories, cohorts, currency, customers, delivery, enrichment, products, revenue, stores
+from tillroll.schemas import TABLES
+from tillroll.sources.warehouse import Warehouse
 
 BUSINESS_VIEWS = {
     "v_top_products_per_country": products.top_products_per_country,
@@ -26,11 +29,32 @@ BUSINESS_VIEWS = {
 }
 VIEWS = {"sales_enriched": enrichment.sales_enriched, **BUSINESS_VIEWS}
 
+_REVENUE_COLUMNS = {"revenue_usd", "total_revenue_usd", "lifetime_revenue_usd"}
+
+
+def publish(warehouse: Warehouse, database: str | None = None) -> None:
+    """Put the five tables and all `VIEWS` into a catalog `database`, by default the current one.
+
+    They hold no data, follow every later write to the warehouse, and need none of this library to be read. They
+    last as long as the catalog does: for good with a metastore, otherwise for all sessions of the application.
+    """
+    spark = warehouse.spark
+    database = database or spark.catalog.currentDatabase()
+    if not spark.catalog.databaseExists(quoted(database)):
+        spark.sql(f"CREATE DATABASE {quoted(database)}")
+    warehouse.publish_tables(database)
+    run_concurrently(
+        {
+            name: partial(spark.sql, f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS {statement}")
+            for name, statement in view_statements(quoted(database)).items()
+        }
+    )
+
 
 def register_views(star: Star, all_sessions: bool = False) -> None:
-    """Create or replace all `VIEWS`. They hold no data, and defining them computes nothing.
+    """Create or replace all `VIEWS` as temporary views over any star. Defining them computes nothing.
 
-    A view reads the table versions that `star` opened, so register again after a load. With
+    Unlike those of `publish`, they keep reading the tables as `star` opened them. With
     `all_sessions` the views go to the `global_temp` database, for every session of the application.
     """
     # Opening all tables first gives every view the same versions.
@@ -42,6 +66,21 @@ def register_views(star: Star, all_sessions: bool = False) -> None:
             view.createOrReplaceTempView(name)
 
 
-def view_row_counts(spark: SparkSession) -> DataFrame:
-    """Select from every registered view by name and count its rows, to show that all of them answer."""
-    return stack_labelled("view_name", {name: spark.table(name).agg(F.count("*").alias("row_count")) for name in VIEWS})
+def view_row_counts(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """Select from every published view by name and count its rows, to show that all of them answer."""
+    prefix = quoted(database or spark.catalog.currentDatabase())
+    views = run_concurrently({name: partial(spark.table, f"{prefix}.{name}") for name in VIEWS})
+    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in views.items()}
+    return stack_labelled("view_name", counts)
+
+
+def published_figures(spark: SparkSession, database: str | None = None) -> dict[str, tuple[int, float | None]]:
+    """The rows and the summed revenue that a new session gets from each published view and table."""
+    reader, prefix = spark.newSession(), quoted(database or spark.catalog.currentDatabase())
+
+    def figures(name: str) -> tuple[int, float | None]:
+        rows = reader.sql(f"SELECT * FROM {prefix}.{name}")
+        amount = next(iter(_REVENUE_COLUMNS.intersection(rows.columns)), "NULL")
+        return tuple(rows.selectExpr("count(*)", f"double(sum(CAST({amount} AS DECIMAL(38, 2))))").first())
+
+    return run_concurrently({name: partial(figures, name) for name in (*VIEWS, *TABLES)})

@@ -1,6 +1,7 @@
 """Headline figures and drill-downs, worked out ahead for every choice of dashboard filter."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +21,15 @@ def kpi_summary(star: Star) -> DataFrame:
         .groupBy("customer_key")
         .agg(has_several_orders().alias("repeats"), total_delivery_days().alias("days"), timed_lines().alias("timed"))
     )
-    return buyers.agg(*_headline_figures())
+    return buyers.agg(*_headline_figures(F.count("*")))
 
 
 def kpi_cards(star: Star) -> DataFrame:
     """Revenue, buyers, repeat rate and mean delivery time under every year and category filter.
 
-    `grouping_level` is 0 for a year and a category, 1 for a year, 2 for a category and 3 for everything.
-    Buyers cannot be added up across filters, so each level looks at every buyer again, from one
-    summary row per buyer, year and category.
+    `grouping_level` is 0 for a year and a category, 1 for a year, 2 for a category and 3 for everything,
+    which has its row even without sales. Buyers cannot be added up across filters, so each level looks at
+    every buyer again, from one summary row per buyer, year and category.
     """
     summaries = (
         star.lines("category")
@@ -52,8 +53,10 @@ def kpi_cards(star: Star) -> DataFrame:
         has_several_orders("lowest_order", "highest_order").alias("repeats"),
         *(F.sum(name).alias(name) for name in ("revenue", "days", "timed")),
     )
-    return buyers.groupBy("grouping_level", "order_year", "category").agg(
-        usd(F.sum("revenue")).alias("revenue_usd"), F.count("*").alias("buyers"), *_headline_figures()
+    nobody = star.sales.sparkSession.sql("SELECT 3 AS grouping_level")
+    members, count = union_all([buyers.withColumn("buyer", F.lit(True)), nobody]), F.count("buyer")
+    return members.groupBy("grouping_level", "order_year", "category").agg(
+        usd(F.sum("revenue")).alias("revenue_usd"), count.alias("buyers"), *_headline_figures(count)
     )
 
 
@@ -70,6 +73,8 @@ def revenue_drilldown(
     whose shuffle they share, rather than from four copies of every line.
     """
     filters = {"order_year": years, "category": categories, "customer_key": customers}
+    if years is not None:
+        star = star.during([(date(year, 1, 1), date(year, 12, 31)) for year in years])
     lines = star.lines("category")
     for name, values in filters.items():
         if values is not None:
@@ -106,8 +111,8 @@ def approx_buyer_counts(sketches: DataFrame) -> DataFrame:
     return counts.select("grouping_level", *filters, "line_count", "approx_buyers")
 
 
-def _headline_figures() -> list[Column]:
+def _headline_figures(buyers: Column) -> list[Column]:
     return [
-        rounded_percent(F.count_if("repeats"), F.count("*")).alias("repeat_pct"),
+        rounded_percent(F.count_if("repeats"), buyers).alias("repeat_pct"),
         rounded_ratio(F.sum("days"), F.sum("timed")).alias("avg_delivery_days"),
     ]

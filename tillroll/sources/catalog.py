@@ -1,10 +1,59 @@
 """Tables in the session's catalog, for teams whose readers find their data through a metastore."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tillroll.operators.frames import quoted
 from tillroll.operators.star import Star
+from tillroll.sources.tables import Table, Version
+
+
+def point_name_at(table: Table, database: str, name: str) -> None:
+    """Make `database.name` read the latest version of a stored table, with its partition column last.
+
+    The table's folders become the partitions of an external catalog table, and the name is a view that picks the
+    current ones. So readers switch in one step, Spark does their pruning, and no row is copied or removed.
+    """
+    spark, version, partitioning = table.spark, table.version(), table.layout.partitioning
+    schema, column = StructType.fromJson(version.schema).toNullable(), partitioning.name if partitioning else "_part"
+    view = f"{quoted(database)}.{quoted(name)}"
+    files = f"{quoted(database)}.{name}_files_{sha256((table.path + schema.json()).encode()).hexdigest()[:12]}"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {files} ({schema.toDDL()}, _write string, {column} int) USING parquet"
+        f" PARTITIONED BY (_write, {column}) LOCATION {_literal(f'{table.path}/_catalog')}"
+    )
+
+    def clause(write: str, value: int) -> str:
+        return f"PARTITION (_write = '{write}', {column} = {value})"
+
+    current, values = _catalog_partitions(version), defaultdict(list)
+    if current:
+        added = (f"{clause(*key)} LOCATION {_literal(f'{table.path}/{folder}')}" for key, folder in current.items())
+        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(added)}")
+    for write, value in current:
+        values[write].append(str(value))
+    chosen = " OR ".join(f"_write = '{write}' AND {column} IN ({', '.join(own)})" for write, own in values.items())
+    shown = [*map(quoted, schema.names), *([column] if partitioning else [])]
+    select = f"SELECT {', '.join(shown)} FROM {files} WHERE {chosen or 'false'}"
+    if is_name_of(table, database, name):
+        spark.sql(f"ALTER VIEW {view} AS {select}")
+    else:
+        spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {_literal(table.path)} AS {select}")
+
+    # The partitions of the version before stay for queries that are being planned just now.
+    before, older = (_catalog_partitions(table.version(max(version.number - back, 0))) for back in (1, 2))
+    if outdated := older.keys() - before.keys():
+        spark.sql(f"ALTER TABLE {files} DROP IF EXISTS {', '.join(clause(*key) for key in outdated)}")
+
+
+def is_name_of(table: Table, database: str, name: str) -> bool:
+    """Whether `database.name` was pointed at this table, and has not been given to another since."""
+    catalog, view = table.spark.catalog, f"{quoted(database)}.{quoted(name)}"
+    return catalog.tableExists(view) and catalog.getTable(view).description == table.path
 
 
 def save_tables(tables: Mapping[str, DataFrame], database: str) -> None:
@@ -32,3 +81,12 @@ def save_bucketed(
     """
     writer = rows.hint("rebalance", *partition_by, bucket_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.bucketBy(buckets, bucket_by).sortBy(bucket_by, *sort_by).saveAsTable(table)
+
+
+def _catalog_partitions(version: Version) -> dict[tuple[str, int], str]:
+    """Each folder of a version by its write and its partition value."""
+    return {(name.partition("/")[0], value): name for value, names in version.partitions().items() for name in names}
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

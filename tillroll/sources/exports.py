@@ -42,6 +42,6 @@ def read_customer_feed(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.schema(CUSTOMER_FEED_SCHEMA).parquet(f"{source}/customer_feed.parquet")
 
 
-def read_branch_files(spark: SparkSession, source: str) -> DataFrame:
-    """The CSV files that branches handed in, one per row, as bytes."""
-    return spark.read.schema(BRANCH_FILES_SCHEMA).parquet(f"{source}/export_files.parquet")
+def read_branch_files(spark: SparkSession, source: str, name: str = "export_files") -> DataFrame:
+    """The CSV files that branches handed in, one per row, as bytes. Later ones are named `correction_files`."""
+    return spark.read.schema(BRANCH_FILES_SCHEMA).parquet(f"{source}/{name}.parquet")

@@ -24,6 +24,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate(subfolder)))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files under a subfolder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))

@@ -14,25 +14,29 @@ takes one writer at a time.
 import json
 import logging
 from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.duplicates import latest_per_key
 from tillroll.operators.frames import union_all
+from tillroll.operators.joins import broadcast_if_few
 from tillroll.sources.filesystem import Folder
 
 _log = logging.getLogger(__name__)
 
 _WRITE = "write-"
-_UPSERTS_PER_COMPACTION = 16
+# Beyond this many folders in a partition, its small ones are gathered.
+_MOST_FOLDERS = 12
+# Upserts are folded into the base once they have this share of its rows, so each pays for a few rows' rewrite.
+_FOLD_AT_SHARE = 0.25
 
-Marks = Mapping[str, str | int | None]
+Marks = Mapping[str, str | int | Mapping[str, int] | None]
 
 
 @dataclass(frozen=True)
@@ -55,8 +59,12 @@ class Layout:
     cluster_by: tuple[str, ...] = ()
     bloom_filters: tuple[str, ...] = ()
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write `rows` to a new folder. A large partition is split over tasks, small ones share a task."""
+    def write(self, rows: DataFrame, path: str, measures: Sequence[Column] = ()) -> dict[str, int]:
+        """Write `rows` to a new folder. A large partition is split over tasks, small ones share a task.
+
+        Returns the named aggregates `measures`. They are taken in the writing tasks, which Spark counts once even
+        if they run twice.
+        """
         partition = []
         if self.partitioning:
             partition = [self.partitioning.name]
@@ -68,9 +76,13 @@ class Layout:
             rows = spread.drop("_origin").sortWithinPartitions(*order)
         elif partition:
             rows = rows.hint("rebalance", *partition)
+        observation = Observation()
+        if measures:
+            rows = rows.observe(observation, *measures)
         options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.bloom_filters}
         writer = rows.write.option("parquet.bloom.filter.adaptive.enabled", "true").options(**options)
         writer.partitionBy(*partition).parquet(path)
+        return observation.get if measures else {}
 
 
 @dataclass(frozen=True)
@@ -79,25 +91,48 @@ class Staged:
 
     schema: dict
     folders: list[str]
+    measured: Mapping[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Jobs record in `marks` how far they have come. Only upserts set a `key`."""
+    """One state of a table. Jobs record in `marks` how far they have come.
+
+    Only upserts set a `key`. The first folder is then the base, and the others hold changes to it.
+    """
 
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     marks: Marks = field(default_factory=dict)
     key: Sequence[str] = ()
+    base_rows: int = 0
+    changed_rows: int = 0
+
+    def partitions(self) -> dict[int, list[str]]:
+        """The folders of each partition. An unpartitioned table is all partition 0."""
+        folders = defaultdict(list)
+        for name in self.folders:
+            folders[_partition(name)].append(name)
+        return folders
 
 
 class Table:
-    """A stored table. Marks given to a write become visible together with its rows, and then stay."""
+    """A stored table. Marks given to a write become visible together with its rows, and then stay.
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
+    `announce` is called with the table after every change, to tell a catalog.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout = Layout(),
+        announce: Callable[["Table"], None] = lambda table: None,
+    ):
         self.spark = spark
         self.layout = layout
+        self._announce = announce
         self._folder = Folder(spark, path)
 
     @property
@@ -118,23 +153,33 @@ class Table:
         """Whether the table carries these marks, which tells a restarted job that its write went through."""
         return marks.items() <= self.version().marks.items()
 
-    def read(self, partitions: Collection[int] | None = None, version: Version | None = None) -> DataFrame:
-        """The rows of a `version`, by default the latest. Other `partitions` are not even listed."""
+    def announce(self) -> None:
+        """Tell the catalog again, for a restarted job whose earlier run may have stopped right after its write."""
+        self._announce(self)
+
+    def read(
+        self, partitions: Collection[int] | None = None, version: Version | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The rows of a `version`, by default the latest. Other `partitions` are not even listed.
+
+        The condition `where` may use the partition column, by which Spark then skips folders.
+        """
         version = version or self.version()
         if not version.number:
             raise FileNotFoundError(f"No table has been stored at {self.path}.")
         folders = [name for name in version.folders if partitions is None or _partition(name) in partitions]
-        rows = self._scan(version, folders)
-        return _standing_upserts(rows, version.key).drop("_version", "_removed") if version.key else rows
+        rows = self._standing(version).drop("_version", "_removed") if version.key else self._scan(version, folders)
+        rows = rows if where is None else rows.where(where)
+        return rows.drop(self.layout.partitioning.name) if self.layout.partitioning else rows
 
-    def stage(self, rows: DataFrame) -> Staged:
-        """Write `rows` where no reader looks yet."""
+    def stage(self, rows: DataFrame, measures: Sequence[Column] = ()) -> Staged:
+        """Write `rows` where no reader looks yet, taking the aggregates `measures` on the way."""
         write = f"{_WRITE}{uuid4().hex}"
-        self.layout.write(rows, f"{self.path}/{write}")
+        measured = self.layout.write(rows, f"{self.path}/{write}", measures)
         folders = [write]
         if self.layout.partitioning:
             folders = [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
-        return Staged(rows.schema.jsonValue(), folders)
+        return Staged(rows.schema.jsonValue(), folders, measured)
 
     def publish(self, staged: Staged, marks: Marks | None = None) -> None:
         """Make the staged rows the whole table."""
@@ -145,9 +190,14 @@ class Table:
         self._commit(self.version(), self.stage(rows), [], marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add `rows`, creating the table if need be. A column that old or new rows lack is null there."""
+        """Add `rows`, creating the table if need be. A column that old or new rows lack is null there.
+
+        Where a partition has too many folders, its small ones are gathered, so their number stays bounded.
+        """
         base = self.version()
-        self._commit(base, self.stage(self._widen(rows, base)), base.folders, marks)
+        version = self._commit(base, self.stage(self._widen(rows, base)), base.folders, marks)
+        crowded = (folders for folders in version.partitions().values() if len(folders) > _MOST_FOLDERS)
+        self._gather(version, [name for folders in crowded for name in self._small_ones(folders)])
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int], base: Version) -> None:
         """Put `rows` in the place of `partitions`. The files of all other partitions stay as they are.
@@ -162,22 +212,24 @@ class Table:
         """Insert or replace one row per `key`, or remove it where the boolean column `removed` is true.
 
         Meant for the frequent small writes of a stream, to a table that is written in no other way.
-        Only `rows` are written, and reading takes the newest row of each key. Every few upserts the
-        folders are folded into one, which bounds the work left to readers.
+        Only `rows` are written. The changes are gathered now and then, and are folded into the base only when
+        they have grown to a share of it.
         """
-        base = self.version()
+        version = self.version()
         flagged = rows.withColumnRenamed(removed, "_removed") if removed else rows.withColumn("_removed", F.lit(False))
-        changes, kept = flagged.withColumn("_version", F.lit(base.number + 1)), base.folders
-        if len(kept) >= _UPSERTS_PER_COMPACTION:
-            changes, kept = _standing_upserts(union_all([self._scan(base, kept), changes]), key), []
-        self._commit(base, self.stage(changes), kept, key=key)
+        version = self._with_changes(version, flagged.withColumn("_version", F.lit(version.number + 1)), key)
+        if version.changed_rows > _FOLD_AT_SHARE * version.base_rows:
+            version = self._with_changes(replace(version, folders=[]), self._standing(version), key)
+        elif len(version.folders) > _MOST_FOLDERS:
+            base = replace(version, folders=version.folders[:1], changed_rows=0)
+            version = self._with_changes(base, self._latest_changes(version), key)
+        self._record(version)
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several folders. Upserts see to their own."""
         version = self.version()
-        scattered = {partition for partition, n in Counter(map(_partition, version.folders)).items() if n > 1}
-        if scattered and not version.key:
-            self.replace_partitions(self.read(scattered, version), scattered, version)
+        scattered = (folders for folders in version.partitions().values() if len(folders) > 1 and not version.key)
+        self._gather(version, [name for folders in scattered for name in folders])
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the last `keep_versions` versions reads. Ask while no job is writing."""
@@ -206,21 +258,64 @@ class Table:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._has_version(n)) - 1
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a version's folders, with the partition column if there is one."""
         schema = StructType.fromJson(version.schema)
+        if self.layout.partitioning:
+            schema.add(self.layout.partitioning.name, "integer")
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(item.dataType).alias(item.name) for item in schema))
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        # Partition folders lie under different writes, which Spark would otherwise take for different tables.
+        reader = self.spark.read.schema(schema).options(basePath=self.path, ignoreInvalidPartitionPaths=True)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _widen(self, rows: DataFrame, base: Version) -> DataFrame:
-        return union_all([self._scan(base, []), rows]) if base.number else rows
-
-    def _commit(
-        self, base: Version, staged: Staged, kept: list[str], marks: Marks | None = None, key: Sequence[str] = ()
-    ) -> None:
-        version = Version(base.number + 1, staged.schema, kept + staged.folders, {**base.marks, **(marks or {})}, key)
+        return union_all([self.read((), base), rows]) if base.number else rows
+
+    def _small_ones(self, folders: Sequence[str]) -> list[str]:
+        """The smaller half of the folders, and further ones for as long as each is no larger than those together."""
+        chosen, total = [], 0
+        for size, name in sorted((self._folder.size(name), name) for name in folders):
+            if len(chosen) >= len(folders) // 2 and size > total:
+                break
+            chosen.append(name)
+            total += size
+        return chosen
+
+    def _gather(self, version: Version, folders: list[str]) -> None:
+        if folders:
+            rows = self.read(version=replace(version, folders=folders))
+            self._commit(version, self.stage(rows), sorted(set(version.folders) - set(folders)))
+
+    def _with_changes(self, version: Version, rows: DataFrame, key: Sequence[str]) -> Version:
+        """Stage `rows` as more changes to `version`, or as its base if it has no folder."""
+        staged = self.stage(rows, [F.count("*").alias("rows")])
+        count = staged.measured["rows"]
+        counts = (version.base_rows, version.changed_rows + count) if version.folders else (count, 0)
+        return Version(version.number, staged.schema, version.folders + staged.folders, version.marks, key, *counts)
+
+    def _latest_changes(self, version: Version) -> DataFrame:
+        return latest_per_key(self._scan(version, version.folders[1:]), version.key, ["_version"])
+
+    def _standing(self, version: Version) -> DataFrame:
+        """The base without the keys that have changed, and the latest changes. Only those are aggregated."""
+        rows = self._scan(version, version.folders[:1])
+        if version.folders[1:]:
+            changed = self._scan(version, version.folders[1:]).select(*version.key)
+            same_key = [rows[name].eqNullSafe(changed[name]) for name in version.key]
+            unchanged = rows.join(broadcast_if_few(changed, version.changed_rows), same_key, "left_anti")
+            rows = unchanged.unionByName(self._latest_changes(version))
+        return rows.where(~F.col("_removed"))
+
+    def _commit(self, base: Version, staged: Staged, kept: list[str], marks: Marks | None = None) -> Version:
+        return self._record(Version(base.number, staged.schema, kept + staged.folders, {**base.marks, **(marks or {})}))
+
+    def _record(self, state: Version) -> Version:
+        """Make `state`, which still has the number of the version that it came from, the next version."""
+        version = replace(state, number=state.number + 1)
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
-        _log.info("%s: version %d adds %d folders to %d", self.path, version.number, len(staged.folders), len(kept))
+        _log.info("%s: version %d has %d folders", self.path, version.number, len(version.folders))
+        self.announce()
+        return version
 
 
 def changed_partitions(earlier: Version, later: Version) -> set[int]:
@@ -228,10 +323,6 @@ def changed_partitions(earlier: Version, later: Version) -> set[int]:
     return {_partition(name) for name in set(earlier.folders) ^ set(later.folders)}
 
 
-def _standing_upserts(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    return latest_per_key(changes, key, ["_version"]).where(~F.col("_removed"))
-
-
 def _partition(folder: str) -> int:
     """The partition value in a folder's name. An unpartitioned table is all partition 0."""
     return int(folder.partition("=")[2] or 0)

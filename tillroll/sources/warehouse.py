@@ -1,11 +1,15 @@
 """The warehouse: a folder with one stored table per subfolder."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.star import Star
+from tillroll.operators.star import Period, Star, ordered_during
+from tillroll.schemas import TABLES
+from tillroll.sources.catalog import is_name_of, point_name_at
 from tillroll.sources.exports import read_star
 from tillroll.sources.filesystem import Folder
 from tillroll.sources.scratch import scratch_folder
@@ -18,8 +22,10 @@ def month_partition(day: str) -> Column:
 
 
 _BY_ORDER_MONTH = Partitioning("order_month", lambda: month_partition("order_date"))
+_CUSTOMER_BUCKETS = 16
+_BY_CUSTOMER = Partitioning("key_bucket", lambda: F.pmod(F.hash("customer_key"), F.lit(_CUSTOMER_BUCKETS)))
 
-_PLAIN_LAYOUTS = {"sales": Layout(_BY_ORDER_MONTH)}
+_PLAIN_LAYOUTS = {"sales": Layout(_BY_ORDER_MONTH), "customers": Layout(_BY_CUSTOMER)}
 
 # What a database would do with indexes.
 _CLUSTERED_LAYOUTS = {
@@ -31,6 +37,8 @@ _CLUSTERED_LAYOUTS = {
     "exchange_rates": Layout(cluster_by=("rate_date", "currency")),
 }
 _CLUSTERED = {"layout": "clustered"}
+# Holds an empty file for each catalog database in which the tables have been given names.
+_PUBLISHED = "_published"
 
 
 class Warehouse:
@@ -42,14 +50,14 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table called `name`, whether or not it has been written yet."""
-        table = Table(self.spark, f"{self.root}/{name}", _PLAIN_LAYOUTS.get(name, Layout()))
+        table = self._table(name, _PLAIN_LAYOUTS.get(name, Layout()))
         if name in _CLUSTERED_LAYOUTS and table.has(_CLUSTERED):
-            return Table(self.spark, table.path, _CLUSTERED_LAYOUTS[name])
+            return self._table(name, _CLUSTERED_LAYOUTS[name])
         return table
 
     def replace_clustered(self, name: str, rows: DataFrame) -> None:
         """Replace `sales` or `exchange_rates` in a layout for lookups by key, which later writes keep."""
-        Table(self.spark, f"{self.root}/{name}", _CLUSTERED_LAYOUTS[name]).replace(rows, _CLUSTERED)
+        self._table(name, _CLUSTERED_LAYOUTS[name]).replace(rows, _CLUSTERED)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -57,12 +65,33 @@ class Warehouse:
 
     def star(self) -> Star:
         """The five stored tables, for any report to run on."""
-        return Star(self.read)
+        return Star(self.read, self._sales_during)
 
     def sales_between(self, first: date, last: date) -> DataFrame:
         """Sales ordered from `first` to `last`, inclusive, read from those months' folders alone."""
-        months = range(first.year * 100 + first.month, last.year * 100 + last.month + 1)
-        return self.table("sales").read(months).where(F.col("order_date").between(first, last))
+        return self._sales_during([(first, last)])
+
+    def publish_tables(self, database: str) -> None:
+        """Give the five tables their names in a catalog `database`. Every later write keeps those current."""
+        folder = Folder(self.spark, self.root)
+        if not folder.contains(f"{_PUBLISHED}/{database}"):
+            folder.create_text(f"{_PUBLISHED}/{database}", "")
+        for name in TABLES:
+            point_name_at(self.table(name), database, name)
+
+    def _table(self, name: str, layout: Layout) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", layout, partial(self._follow, name))
+
+    def _follow(self, name: str, table: Table) -> None:
+        for database in Folder(self.spark, self.root).names(_PUBLISHED) if name in TABLES else ():
+            if is_name_of(table, database, name):
+                point_name_at(table, database, name)
+
+    def _sales_during(self, periods: Sequence[Period]) -> DataFrame:
+        table, bounds = self.table("sales"), [[day.year * 100 + day.month for day in period] for period in periods]
+        version = table.version()
+        months = [month for month in version.partitions() if any(first <= month <= last for first, last in bounds)]
+        return table.read(months, version, F.col(_BY_ORDER_MONTH.name).isin(months) & ordered_during(periods))
 
 
 def open_star(spark: SparkSession, folder: str) -> Star:

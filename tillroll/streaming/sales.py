@@ -13,7 +13,7 @@ from tillroll.operators.messages import accepted, check_sales_rows, rejected
 from tillroll.operators.star import Star
 from tillroll.schemas import SALES
 from tillroll.sources.warehouse import Warehouse
-from tillroll.streaming.runner import start_job
+from tillroll.streaming.runner import cached, start_job
 
 
 def ingest_sales(arrivals: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -24,13 +24,14 @@ def ingest_sales(arrivals: DataFrame, warehouse: Warehouse, interval: str | None
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        marks = {"ingest_sales": f"{stream_id}/{batch_id}"}
-        checked = check_sales_rows(batch)
-        for name, rows in {"sales": accepted(checked), "sales_quarantine": rejected(checked)}.items():
-            table = warehouse.table(name)
-            if not table.has(marks):
-                table.append(rows, marks)
+        marks = {"ingest_sales": f"{_stream_id(batch)}/{batch_id}"}
+        with cached(check_sales_rows(batch)) as checked:
+            for name, rows in {"sales": accepted(checked), "sales_quarantine": rejected(checked)}.items():
+                table = warehouse.table(name)
+                if table.has(marks):
+                    table.announce()
+                else:
+                    table.append(rows, marks)
 
     return start_job("ingest_sales", arrivals, "append", write, warehouse, interval)
 
@@ -40,18 +41,23 @@ def track_channel_revenue(
 ) -> StreamingQuery:
     """Keep lines and revenue per channel and month in the table `channel_revenue`.
 
-    Products and stores are those of `dimensions`, by default the warehouse's when the job starts. The
-    state is two rows per month, so every batch stores all of it.
+    Products and stores are those of `dimensions`, by default the warehouse's, and are folded once, when the job
+    starts. A batch is added up per product before it meets them, so no product is a hot key. The table is the
+    job's state: it notes the last batch that it took together with the totals, so none is added twice.
     """
-    totals = (
-        (dimensions or warehouse.star())
-        .with_sales(clean(arrivals, SALES))
-        .lines("channel")
-        .groupBy("channel", "month_start")
-        .agg(F.sum("line_count").alias("line_count"), usd(F.sum("revenue_cents")).alias("revenue_usd"))
-    )
-    table = warehouse.table("channel_revenue")
-    return start_job("channel_revenue", totals, "complete", lambda batch, _: table.replace(batch), warehouse, interval)
+    star, table = (dimensions or warehouse.star()).with_stored_dimensions(), warehouse.table("channel_revenue")
+    cell, measures = ["channel", "month_start"], ["line_count", "revenue_cents"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stream = {"stream": _stream_id(batch)}
+        if table.has({**stream, "batch": batch_id}):
+            return
+        added = star.with_sales(clean(batch, SALES)).product_lines(*cell).select(*cell, *measures)
+        parts = union_all([added, table.read()]) if table.has(stream) else added
+        totals = parts.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in measures))
+        table.replace(totals.withColumn("revenue_usd", usd("revenue_cents")), {**stream, "batch": batch_id})
+
+    return start_job("channel_revenue", arrivals, "append", write, warehouse, interval)
 
 
 def track_customer_status(arrivals: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -80,3 +86,8 @@ def track_customer_status(arrivals: DataFrame, warehouse: Warehouse, interval: s
         table.upsert(batch, ["customer_key"])
 
     return start_job("customer_status", status, "update", write, warehouse, interval)
+
+
+def _stream_id(batch: DataFrame) -> str:
+    """Names the stream across restarts, for as long as its checkpoint is kept."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
