@@ -1,11 +1,18 @@
 """Take in the CSV files that branches hand in."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import run_concurrently
 from tillroll.operators.cleaning import add_delivered_flag, add_delivery_time
+from tillroll.operators.duplicates import latest_per_key
+from tillroll.operators.frames import union_all
+from tillroll.plans.feeds import merge
 from tillroll.plans.load import replace_tables
-from tillroll.schemas import SALES, TableSpec
+from tillroll.schemas import BRANCH_DATASETS, SALES, TableSpec
 from tillroll.sources.branch_files import read_records
 from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse
@@ -26,3 +33,40 @@ def load_branch_files(files: DataFrame, spec: TableSpec, warehouse: Warehouse) -
     name = f"branch_{spec.name}"
     replace_tables({name: good, f"{name}_quarantine": bad}, warehouse)
     return warehouse.read(name)
+
+
+def merge_branch_files(deliveries: Sequence[DataFrame], warehouse: Warehouse) -> None:
+    """Fold the good records of branch files into the stored sales, products and customers.
+
+    Files count in the order of `deliveries`, then by id. The last good record of a key replaces all its stored rows,
+    and leaves its `file_id`. Bad and keyless records go to `<dataset>_files_quarantine`. A file is skipped if an
+    earlier one had the same dataset and bytes, in this run or any before: the table `merged_files` remembers them.
+    It is written last, so a run that was stopped is simply started again.
+    """
+    digest = F.sha2("content", 256).alias("digest")
+    files = union_all(
+        delivery.select(F.struct(F.lit(turn).alias("turn"), "file_id", digest).alias("file_id"), "dataset", "content")
+        for turn, delivery in enumerate(deliveries)
+    )
+    ledger, content = warehouse.table("merged_files"), ["dataset", "digest"]
+    firsts = files.groupBy("dataset", F.col("file_id.digest").alias("digest")).agg(F.min("file_id").alias("file_id"))
+    firsts = materialize(firsts.join(ledger.read(), content, "left_anti") if ledger.exists() else firsts)
+    if not firsts.isEmpty():
+        new = files.join(firsts.select("file_id"), "file_id", "left_semi")
+        run_concurrently({spec.name: partial(_merge_dataset, new, spec, warehouse) for spec in BRANCH_DATASETS})
+        ledger.append(firsts.select(*content, "file_id.file_id"))
+
+
+def _merge_dataset(files: DataFrame, spec: TableSpec, warehouse: Warehouse) -> None:
+    lacks_key, is_good = F.array_contains(F.array(*map(F.isnull, spec.key)), True), F.isnull("reason")
+    records = read_records(files, spec).withColumn("reason", F.coalesce("reason", F.when(lacks_key, "missing_key")))
+    records = materialize(records.withColumn("record", F.when(~is_good, F.col("record"))))
+
+    latest = latest_per_key(records.where(is_good), spec.key, ["file_id", "record_number"])
+    winners = latest.select(*spec.columns, "file_id.file_id")
+    winners = materialize(add_delivered_flag(add_delivery_time(winners)) if spec is SALES else winners)
+    merge(warehouse.table(spec.name), spec.key, winners, winners)
+
+    quarantine = warehouse.table(f"{spec.name}_files_quarantine")
+    bad = records.where(~is_good).select("file_id.file_id", "file_id.digest", "record_number", "reason", "record")
+    quarantine.append(bad.join(quarantine.read(), "digest", "left_anti") if quarantine.exists() else bad)

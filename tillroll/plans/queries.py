@@ -4,17 +4,21 @@
 `spark.checkpoint.dir`, which ends with the application.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.concurrency import run_concurrently
 from tillroll.operators import history
-from tillroll.plans import feeds, summaries
+from tillroll.operators.frames import stack_labelled, union_all
+from tillroll.plans import conform, feeds, intake, summaries
 from tillroll.plans.dashboard import refresh_dashboard
 from tillroll.plans.export import database_contents, export_tables
-from tillroll.plans.intake import load_branch_files
 from tillroll.plans.layout import monthly_contents, write_clustered
 from tillroll.plans.load import load_exports
-from tillroll.plans.views import register_views, view_row_counts
-from tillroll.schemas import CUSTOMERS, PRODUCTS, SALES
+from tillroll.plans.views import publish, published_figures, view_row_counts
+from tillroll.quality.differences import compare_tables
+from tillroll.schemas import BRANCH_DATASETS, CUSTOMERS, PRODUCTS, SALES
 from tillroll.sources import branch_files
 from tillroll.sources.exports import (
     read_branch_files,
@@ -26,7 +30,7 @@ from tillroll.sources.exports import (
 )
 from tillroll.sources.jdbc import Database, embedded_database
 from tillroll.sources.scratch import materialize
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Warehouse, open_star
 
 
 def clean_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -65,10 +69,40 @@ def publish_views(spark: SparkSession, source: str, target: str | None = None) -
     """Store the five cleaned tables, publish the thirteen views over them, and count each view's rows."""
     warehouse = Warehouse(spark, target)
     load_exports(read_exports(spark, source), warehouse, strict=False)
-    register_views(warehouse.star())
+    publish(warehouse)
     return view_row_counts(spark)
 
 
+def live_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish tables and views once, apply both feeds, and show what a new session reads before and after."""
+    warehouse = Warehouse(spark, target)
+    load_exports(read_exports(spark, source), warehouse, strict=False)
+    publish(warehouse)
+    stages = {"loaded": published_figures(spark)}
+    _apply_feeds(source, warehouse)
+    stages["merged"] = published_figures(spark)
+    report = [(stage, name, *found) for stage, figures in stages.items() for name, found in figures.items()]
+    return spark.createDataFrame(report, "stage string, object_name string, row_count bigint, revenue_usd double")
+
+
+def compare_loads(spark: SparkSession, source: str) -> DataFrame:
+    """The sales lines and customers that differ between the exports and what the two feeds make of them."""
+    old, new = read_star(spark, source), _warehouse_with(spark, source, None, "sales", "customers")
+    _apply_feeds(source, new)
+    specs = {spec.name: spec for spec in (SALES, CUSTOMERS)}
+    compared = {name: partial(compare_tables, old.table(name), new.read(name), spec) for name, spec in specs.items()}
+    return stack_labelled("table_name", run_concurrently(compared)).select(
+        "table_name", *SALES.key, *CUSTOMERS.key, "change", "old_rows", "new_rows", "changed_columns"
+    )
+
+
+def conform_star_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store a star with one row per key and no dangling reference, and list its sales with their attributes."""
+    warehouse = Warehouse(spark, target)
+    conform.conform(open_star(spark, source), warehouse)
+    return conform.conformed_lines(conform.conformed_star(warehouse))
+
+
 def dashboard_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Run everything from raw exports to stored dashboard data, and return the KPI cards."""
     return refresh_dashboard(read_exports(spark, source), Warehouse(spark, target))
@@ -93,17 +127,27 @@ def standardize_headers(spark: SparkSession, source: str) -> DataFrame:
 
 def read_sales_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the records of the branches' sales files as typed rows, setting bad ones aside."""
-    return load_branch_files(read_branch_files(spark, source), SALES, Warehouse(spark, target))
+    return intake.load_branch_files(read_branch_files(spark, source), SALES, Warehouse(spark, target))
 
 
 def read_product_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the records of the branches' product files as typed rows, setting bad ones aside."""
-    return load_branch_files(read_branch_files(spark, source), PRODUCTS, Warehouse(spark, target))
+    return intake.load_branch_files(read_branch_files(spark, source), PRODUCTS, Warehouse(spark, target))
 
 
 def read_customer_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the records of the branches' Latin-1 customer files as typed rows, setting bad ones aside."""
-    return load_branch_files(read_branch_files(spark, source), CUSTOMERS, Warehouse(spark, target))
+    return intake.load_branch_files(read_branch_files(spark, source), CUSTOMERS, Warehouse(spark, target))
+
+
+def merge_branch_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Fold the branches' files and their later corrections into the stored sales, products and customers."""
+    names = [spec.name for spec in BRANCH_DATASETS]
+    warehouse = _warehouse_with(spark, source, target, *names)
+    deliveries = [read_branch_files(spark, source, name) for name in ("export_files", "correction_files")]
+    intake.merge_branch_files(deliveries, warehouse)
+    stored = stack_labelled("table_name", {name: warehouse.read(name) for name in names})
+    return union_all([_no_rows(spark, "string(NULL) AS table_name", "bigint(NULL) AS file_id"), stored])
 
 
 def validate_sales_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -123,7 +167,7 @@ def upsert_customers(spark: SparkSession, source: str, target: str | None = None
     """Apply the customer feed to the stored customers, which are loaded first if they are not there."""
     warehouse = _warehouse_with(spark, source, target, "customers")
     feeds.upsert_customers(read_customer_feed(spark, source), warehouse)
-    return warehouse.read("customers")
+    return union_all([warehouse.read("customers"), _no_rows(spark, "CAST(NULL AS timestamp_ntz) AS updated_at")])
 
 
 def customer_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -152,3 +196,17 @@ def _warehouse_with(spark: SparkSession, source: str, target: str | None, *names
     missing = {name: read_export(spark, source, name) for name in names if not warehouse.table(name).exists()}
     load_exports(missing, warehouse, strict=False)
     return warehouse
+
+
+def _apply_feeds(source: str, warehouse: Warehouse) -> None:
+    run_concurrently(
+        {
+            "sales": partial(feeds.merge_sales_feed, read_sales_feed(warehouse.spark, source), warehouse),
+            "customers": partial(feeds.upsert_customers, read_customer_feed(warehouse.spark, source), warehouse),
+        }
+    )
+
+
+def _no_rows(spark: SparkSession, *columns: str) -> DataFrame:
+    """Columns that a result has even if no merge has added them to the stored table yet."""
+    return spark.range(0).selectExpr(*columns)

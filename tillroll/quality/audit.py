@@ -1,38 +1,48 @@
-"""The audit report of a load: how often each table breaks each check."""
+"""The audit of a load: how often each table breaks each check, and with which rows."""
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.concurrency import run_concurrently
-from tillroll.operators.duplicates import repeated_keys
-from tillroll.operators.frames import stack_labelled, union_all
+from tillroll.operators.duplicates import duplicate_key_rows, duplicate_rows
+from tillroll.operators.frames import quoted, stack_labelled, union_all
 from tillroll.quality.rules import row_checks
-from tillroll.schemas import TABLES, TableSpec
+from tillroll.schemas import TableSpec
+from tillroll.sources.scratch import materialize
+
+
+def row_check_counts(spec: TableSpec, as_of: datetime | None = None) -> list[Column]:
+    """Named aggregates that count the missing cells of a cleaned table, and the rows that break each row check."""
+    missing_cells = F.zeroifnull(F.sum(sum(F.isnull(name).cast("int") for name in spec.columns)))
+    broken_rows = [F.count_if(broken).alias(name) for name, broken in row_checks(spec.name, as_of).items()]
+    return [missing_cells.alias("missing_values"), *broken_rows]
 
 
 def audit_table(rows: DataFrame, spec: TableSpec, as_of: datetime | None = None) -> DataFrame:
-    """One row per `check_name` of a cleaned table, with its `violations`, zeros included.
+    """One row per `check_name` of a cleaned table, with its `violations`, zeros included."""
+    counts, _ = audit_with_findings(rows, spec, rows.agg(*row_check_counts(spec, as_of)).first().asDict(), as_of)
+    return counts
 
-    Missing cells and all row checks share one scan. Equal rows have equal keys, so whole rows are
-    compared only among repeated keys, and the table is never shuffled at its full width.
-    """
-    missing_cells = sum(F.count_if(F.isnull(name)) for name in spec.columns)
-    row_counts = rows.agg(
-        missing_cells.alias("missing_values"),
-        *(F.count_if(broken).alias(name) for name, broken in row_checks(spec.name, as_of).items()),
-    )
-    repeat_counts = repeated_keys(rows, spec.key).agg(
-        F.zeroifnull(F.sum(F.col("surplus_rows") + 1 - F.col("versions"))).alias("duplicate_rows"),
-        F.zeroifnull(F.sum("surplus_rows")).alias("duplicate_keys"),
-    )
-    return union_all(counts.unpivot([], None, "check_name", "violations") for counts in (repeat_counts, row_counts))
 
+def audit_with_findings(
+    rows: DataFrame, spec: TableSpec, row_counts: Mapping[str, int], as_of: datetime | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """`audit_table` from known `row_check_counts`, and the offending rows, each under every `check_name` it breaks.
 
-def audit_tables(tables: Mapping[str, DataFrame], as_of: datetime | None = None) -> DataFrame:
-    """`audit_table` for several cleaned tables, told apart by `table_name`."""
-    audits = {name: partial(audit_table, rows, TABLES[name], as_of) for name, rows in tables.items()}
-    return stack_labelled("table_name", run_concurrently(audits))
+    A repeated key lists all its rows, a repeated row only its surplus copies. Equal rows have equal keys, so whole
+    rows are compared only among repeated keys, and the table is never shuffled at its full width.
+    """
+    repeated = materialize(duplicate_key_rows(rows, spec.key))
+    versions = repeated.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+    keys = versions.groupBy(*spec.key).agg(F.sum("_copies").alias("rows"), F.count("*").alias("versions"))
+    counts = keys.agg(
+        F.zeroifnull(F.sum(F.col("rows") - F.col("versions"))).alias("duplicate_rows"),
+        F.zeroifnull(F.sum(F.col("rows") - 1)).alias("duplicate_keys"),
+        *(F.lit(count).cast("long").alias(name) for name, count in row_counts.items()),
+    )
+    findings = [stack_labelled("check_name", {"duplicate_keys": repeated, "duplicate_rows": duplicate_rows(repeated)})]
+    if broken := [F.when(check, name) for name, check in row_checks(spec.name, as_of).items()]:
+        findings.append(rows.withColumn("check_name", F.explode(F.array(*broken))).dropna(subset="check_name"))
+    return counts.unpivot([], None, "check_name", "violations"), union_all(findings).select("check_name", *spec.columns)
