@@ -56,7 +56,8 @@ def test_names_follow_merges_and_reloads_of_their_own_warehouse_only(spark, ware
         publish(each, "shop")
     assert seen("SELECT name, lifetime_revenue_usd FROM shop.v_top_customers") == [("Old", 2)]
 
-    feeds.merge_sales_feed(export_of(spark, "sales_feed", [message(1, 0, order_date="3/1/2020", quantity=4)]), warehouse)
+    moved = message(1, 0, order_date="3/1/2020", quantity=4)
+    feeds.merge_sales_feed(export_of(spark, "sales_feed", [moved]), warehouse)
     edit = customer(message_id=1, sent_at=at_hour(0), name="New")
     feeds.upsert_customers(export_of(spark, "customer_feed", [edit]), warehouse)
     former.table("sales").replace(star_of(spark, []).sales)
@@ -70,8 +71,9 @@ def test_names_follow_merges_and_reloads_of_their_own_warehouse_only(spark, ware
 
 
 def test_the_live_report_shows_both_stages(spark, tmp_path):
-    inputs = {"sales": [sale()], "products": [product()], "stores": [store()], "sales_feed": [message(1, 0, line_item=2)]}
-    report = {row[:2]: row[2:] for row in rows(queries.live_warehouse(spark, write_source(tmp_path, **inputs)))}
+    feed = [message(1, 0, line_item=2)]
+    source = write_source(tmp_path, sales=[sale()], products=[product()], stores=[store()], sales_feed=feed)
+    report = {row[:2]: row[2:] for row in rows(queries.live_warehouse(spark, source))}
     assert len(report) == 36
     assert [report[stage, "sales"] for stage in ("loaded", "merged")] == [(1, None), (2, None)]
     assert [report[stage, "v_top_products_per_country"] for stage in ("loaded", "merged")] == [(1, 1), (1, 2)]

@@ -69,18 +69,17 @@ def publish_views(spark: SparkSession, source: str, target: str | None = None) -
     """Store the five cleaned tables, publish the thirteen views over them, and count each view's rows."""
     warehouse = Warehouse(spark, target)
     load_exports(read_exports(spark, source), warehouse, strict=False)
-    publish(warehouse)
-    return view_row_counts(spark)
+    return view_row_counts(spark, publish(warehouse))
 
 
 def live_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish tables and views once, apply both feeds, and show what a new session reads before and after."""
     warehouse = Warehouse(spark, target)
     load_exports(read_exports(spark, source), warehouse, strict=False)
-    publish(warehouse)
-    stages = {"loaded": published_figures(spark)}
+    database = publish(warehouse)
+    stages = {"loaded": published_figures(spark, database)}
     _apply_feeds(source, warehouse)
-    stages["merged"] = published_figures(spark)
+    stages["merged"] = published_figures(spark, database)
     report = [(stage, name, *found) for stage, figures in stages.items() for name, found in figures.items()]
     return spark.createDataFrame(report, "stage string, object_name string, row_count bigint, revenue_usd double")
 

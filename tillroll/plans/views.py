@@ -1,6 +1,7 @@
 """Publish the reports by name for SQL readers."""
 
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +33,16 @@ VIEWS = {"sales_enriched": enrichment.sales_enriched, **BUSINESS_VIEWS}
 _REVENUE_COLUMNS = {"revenue_usd", "total_revenue_usd", "lifetime_revenue_usd"}
 
 
-def publish(warehouse: Warehouse, database: str | None = None) -> None:
-    """Put the five tables and all `VIEWS` into a catalog `database`, by default the current one.
+def publish(warehouse: Warehouse, database: str | None = None) -> str:
+    """Put the five tables and all `VIEWS` into a catalog `database`, by default the current one, and return its name.
 
     They hold no data, follow every later write to the warehouse, and need none of this library to be read. They
     last as long as the catalog does: for good with a metastore, otherwise for all sessions of the application.
+    A trial warehouse takes over no names in a metastore, but gets a new database there.
     """
     spark = warehouse.spark
-    database = database or spark.catalog.currentDatabase()
+    stays_apart = warehouse.is_trial and spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+    database = database or (f"trial_{uuid4().hex}" if stays_apart else spark.catalog.currentDatabase())
     if not spark.catalog.databaseExists(quoted(database)):
         spark.sql(f"CREATE DATABASE {quoted(database)}")
     warehouse.publish_tables(database)
@@ -49,6 +52,7 @@ def publish(warehouse: Warehouse, database: str | None = None) -> None:
             for name, statement in view_statements(quoted(database)).items()
         }
     )
+    return database
 
 
 def register_views(star: Star, all_sessions: bool = False) -> None:
@@ -66,17 +70,17 @@ def register_views(star: Star, all_sessions: bool = False) -> None:
             view.createOrReplaceTempView(name)
 
 
-def view_row_counts(spark: SparkSession, database: str | None = None) -> DataFrame:
+def view_row_counts(spark: SparkSession, database: str) -> DataFrame:
     """Select from every published view by name and count its rows, to show that all of them answer."""
-    prefix = quoted(database or spark.catalog.currentDatabase())
+    prefix = quoted(database)
     views = run_concurrently({name: partial(spark.table, f"{prefix}.{name}") for name in VIEWS})
     counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in views.items()}
     return stack_labelled("view_name", counts)
 
 
-def published_figures(spark: SparkSession, database: str | None = None) -> dict[str, tuple[int, float | None]]:
+def published_figures(spark: SparkSession, database: str) -> dict[str, tuple[int, float | None]]:
     """The rows and the summed revenue that a new session gets from each published view and table."""
-    reader, prefix = spark.newSession(), quoted(database or spark.catalog.currentDatabase())
+    reader, prefix = spark.newSession(), quoted(database)
 
     def figures(name: str) -> tuple[int, float | None]:
         rows = reader.sql(f"SELECT * FROM {prefix}.{name}")

@@ -1,12 +1,19 @@
 """Room for intermediate results in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.filesystem import TemporaryFolder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# For each session, what that setting was before each of the steps that are being stored just now.
+_earlier_settings: dict[int, list[str]] = defaultdict(list)
+_settings_lock = Lock()
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -41,19 +48,27 @@ class Steps:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state, then free its shuffle files and the previous state, which may not be read again."""
-        spark = rows.sparkSession
-        folder, setting = _new_folder(spark, "step"), spark.conf.get(_FREE_SHUFFLES)
-        spark.conf.set(_FREE_SHUFFLES, "true")
-        try:
+        folder = _new_folder(rows.sparkSession, "step")
+        with _freeing_shuffles(rows.sparkSession):
             stored = _store(rows, folder)
-        finally:
-            spark.conf.set(_FREE_SHUFFLES, setting)
         if self._current:
             self._current.discard()
         self._current = folder
         return stored
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    with _settings_lock:
+        _earlier_settings[id(spark)].append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(_FREE_SHUFFLES, _earlier_settings[id(spark)].pop())
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared and not runs_on_one_machine(spark):

@@ -46,6 +46,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
+        self.is_trial = not root
         self.root = str(root or scratch_folder(spark, "warehouse"))
 
     def table(self, name: str) -> Table:
