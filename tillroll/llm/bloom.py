@@ -3,12 +3,14 @@
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One 64-bit cell per member, up to 32 MB. Each member sets three bits in its cell.
 _MOST_CELLS = 1 << 22
 _BIT_SHIFTS = (22, 28, 34)
+# With this many members in a cell, half of all other hashes pass as well.
+_FULL_CELL = 32
 
 
 def bloom_filter(hashes: DataFrame, count: int) -> Broadcast:
@@ -26,13 +28,16 @@ def may_contain(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return cells[hashes & (len(cells) - 1)] & bits == bits
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` is among the stored `ids`. Most of the others are dropped where they lie."""
-    cells = bloom_filter(ids.select(F.xxhash64("doc_id")), ids.count())
+def may_be_among(ids: DataFrame) -> Column:
+    """False only for a `doc_id` that is certainly not in the stored `ids`; always true if they would fill a filter."""
+    hashed, count = F.xxhash64(F.col("doc_id").cast("long")), ids.count()
+    if count > _FULL_CELL * _MOST_CELLS:
+        return F.lit(True)
+    cells = bloom_filter(ids.select(hashed), count)
 
     @F.arrow_udf("boolean")
-    def may_be_wanted(hashes: pa.Array) -> pa.Array:
+    def passes_filter(hashes: pa.Array) -> pa.Array:
         return pa.array(may_contain(cells.value, hashes.to_numpy()))
 
-    # Marked so that Spark does not infer the same filter for `ids` as well.
-    return docs.where(may_be_wanted.asNondeterministic()(F.xxhash64("doc_id"))).join(ids, "doc_id", "left_semi")
+    # Marked so that Spark does not infer the same filter for the other side of a join.
+    return passes_filter.asNondeterministic()(hashed)

@@ -1,9 +1,17 @@
-"""Carry an operator's decisions over to the rows of a corpus."""
+"""Pick documents by id without shuffling the corpus: a Bloom filter lets only the rows in doubt into a join."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import valid_text
+from tillroll.llm.bloom import may_be_among
+from tillroll.sources.scratch import settle
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose `doc_id` is among the distinct `ids`, with any other columns that those have."""
+    ids = settle(ids)
+    return docs.where(may_be_among(ids)).join(ids, "doc_id")
 
 
 def without_documents(docs: DataFrame, dropped: DataFrame, once: bool = False) -> DataFrame:
@@ -12,14 +20,16 @@ def without_documents(docs: DataFrame, dropped: DataFrame, once: bool = False) -
     All columns pass through, whatever their names, and rows without an id stay. With `once`, only one of the
     rows that are equal in both id and text stays.
     """
-    keyed = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(valid_text()).alias("text_hash"),
-        F.struct("*").alias("row"),
-    )
     key = [name for name in ("doc_id", "text_hash") if name in dropped.columns]
-    kept = keyed.where(F.col("doc_id").isNotNull()).join(dropped.select(*key), key, "left_anti")
+    dropped = settle(dropped.select(*key))
+    suspects = dropped.select("doc_id")
+    if once:
+        suspects = suspects.union(settle(docs.groupBy("doc_id").count().where(F.col("count") > 1).drop("count")))
+    in_doubt = F.col("doc_id").isNotNull() & may_be_among(suspects)
+
+    keyed = docs.where(in_doubt).select(F.col("doc_id").cast("long"), F.xxhash64(valid_text()), F.struct("*"))
+    cleared = keyed.toDF("doc_id", "text_hash", "row").join(dropped, key, "left_anti")
     if once:
         copy = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("doc_id"))
-        kept = kept.withColumn("copy", copy).where(F.col("copy") == 1)
-    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+        cleared = cleared.withColumn("copy", copy).where(F.col("copy") == 1)
+    return docs.where(~in_doubt).union(cleared.select("row.*"))
