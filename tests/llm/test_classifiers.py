@@ -48,7 +48,8 @@ def test_a_later_link_leans_on_an_earlier_one_only_as_far_as_that_generalizes():
     telling = toxicity.Features(target[:, None] + random.normal(0, 0.1, (400, 1)), none, none)
     # A word of its own lets the first link recite each document's label, but not that of an unseen one.
     recited = toxicity.Features(np.zeros((400, 1)), np.arange(400), np.arange(400))
-    links = [toxicity.fit_links(features, np.column_stack([target, target]), fold, 400) for features in (telling, recited)]
+    targets = np.column_stack([target, target])
+    links = [toxicity.fit_links(features, targets, fold, 400) for features in (telling, recited)]
     assert links[0][1].dense[-1] > 2 and abs(links[1][1].dense[-1]) < 0.5
 
 

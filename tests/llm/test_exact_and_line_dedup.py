@@ -28,8 +28,8 @@ def without_lines(docs):
 @pytest.mark.parametrize(("chunk_bytes", "memory"), [(2048, 1 << 24), (64, 1000)], ids=["usual", "forgetful"])
 def test_exact_groups_match_brute_force(spark, monkeypatch, chunk_bytes, memory):
     monkeypatch.setattr(exact_dedup, "_MEMORY_BYTES", memory)
-    texts = [*ODD_TEXTS, "Ä", "ä", "x" * 99_999, LONG, LONG.upper(), LONG + " ", LONG[5000:] + LONG[:5000], *["hot"] * 300]
-    docs = list(enumerate(texts * 2, start=-20))
+    texts = [*ODD_TEXTS, "Ä", "ä", "x" * 99_999, LONG, LONG.upper(), LONG + " ", LONG[5000:] + LONG[:5000]]
+    docs = list(enumerate(texts * 2 + ["hot"] * 600, start=-20))
     result = exact_duplicates(frame(spark, docs), chunk_bytes=chunk_bytes)
     assert by_id(result, "keep_id", "group_size", "kept", "text_sha256") == support.exact_groups(docs)
 
@@ -66,7 +66,8 @@ def test_kept_lines_match_brute_force(spark, layout):
 
 
 def test_a_bitmap_is_far_smaller_than_its_lines(spark):
-    (bitmap,) = keep_bitmaps(frame(spark, [(1, "the shared line"), (2, "the shared line\n" * 20_000 + "own")])).collect()
+    docs = frame(spark, [(1, "the shared line"), (2, "the shared line\n" * 20_000 + "own")])
+    (bitmap,) = keep_bitmaps(docs).collect()
     assert (bitmap.doc_id, bitmap.n_dropped) == (2, 20_000) and len(bitmap.keep_bitmap) < 100
     assert kept_lines(bitmap.keep_bitmap, bitmap.n_lines).tolist() == [False] * 20_000 + [True]
 

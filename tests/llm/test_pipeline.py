@@ -11,7 +11,7 @@ from tillroll.sources.scratch import materialize
 
 
 def test_each_stage_works_on_what_the_one_before_it_kept(spark):
-    rejected = dict(rows(toxicity_scores(spark, sample_folder("sf0.001")), "doc_id", "rejected"))
+    rejected = dict(rows(toxicity_scores(spark, sample_folder("sf0.001")), "doc_id", "toxic"))
     docs, items = sample_rows("documents", "doc_id", "text"), sample_rows("benchmark", "item_id", "text")
     for stays in (
         lambda docs: {key: not verdict for key, verdict in rejected.items()},
@@ -32,7 +32,8 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark):
     ids=["odd", "empty"],
 )
 def test_all_columns_pass_through_the_filtering_stages(spark, tmp_path, records, kept):
-    for name, columns in {"labels": "doc_id long, quality int, toxic int", "benchmark": "item_id long, text string"}.items():
+    schemas = {"labels": "doc_id long, quality int, toxic int", "benchmark": "item_id long, text string"}
+    for name, columns in schemas.items():
         spark.createDataFrame([], columns).write.parquet(str(tmp_path / f"{name}.parquet"))
     docs = original = frame(spark, records)
     for _, stage in corpus_pipeline.STAGES:

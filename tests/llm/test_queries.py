@@ -11,6 +11,7 @@ from tests.llm import support
 from tests.llm.support import by_id, digest, sample_rows
 from tests.support import sample_folder
 from tillroll.llm import queries
+from tillroll.llm.__main__ import main
 
 
 def documents():
@@ -74,3 +75,8 @@ def test_token_round_trip(spark):
         expected[doc_id] = len(ids), sha256(packed).hexdigest(), digest(decoded)
     result = queries.token_round_trip(spark, sample_folder("sf0.001"))
     assert by_id(result, "n_tokens", "ids_sha256", "decoded_sha256") == expected
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    main(["exact_duplicate_groups", "--source", sample_folder("sf0.001"), "--output", str(tmp_path / "groups")])
+    assert spark.read.parquet(str(tmp_path / "groups")).count() == len(documents())

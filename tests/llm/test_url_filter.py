@@ -49,7 +49,8 @@ def test_nested_rules_stay_open_across_many_ranges(spark):
 
     rules = {address(3, 2): random.choice(["allow", "block"]) for _ in range(60)}
     urls = [*(f"http://{address(4, 3)}" for _ in range(600)), *(f"http://a.b/x/{number}" for number in range(400))]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}):
+    many_ranges = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
+    with settings(spark, many_ranges):
         assert verdicts(spark, urls, rules) == {key: judged(url, rules) for key, url in enumerate(urls)}
 
 

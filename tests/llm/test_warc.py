@@ -22,7 +22,8 @@ def member(number, block=None):
 
 
 def outline(archive):
-    return [tuple(entry) if isinstance(entry, Gap) else int(entry.fields["warc-record-id"]) for entry in salvage(archive)]
+    found = salvage(archive)
+    return [tuple(entry) if isinstance(entry, Gap) else int(entry.fields["warc-record-id"]) for entry in found]
 
 
 def test_pages_come_back_with_large_copies_as_revisits(spark, tmp_path):

@@ -43,7 +43,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
         raise ValueError("Windows and k-grams need at least one word.")
     items = benchmark.select(F.col("item_id").cast("string").alias("id"), valid_text().alias("text"))
     items = map_slices(items, partial(_winnow_items, window=window, gram=gram), f"id string, {_FINGERPRINTED}")
-    items = materialize(items.select(F.col("id").alias("item_id"), F.inline("fingerprints")))
+    items = items.select(F.col("id").alias("item_id"), F.inline("fingerprints"))
+    items = materialize(items.drop("position").distinct())
     n_fingerprints, windows = items.agg(F.count("*"), F.collect_set("window")).first()
 
     cells = bloom_filter(items.select("fingerprint"), n_fingerprints)

@@ -61,9 +61,10 @@ def toxicity_chain(docs: DataFrame, labels: DataFrame) -> toxicity.Chain:
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's chance of being junk and of being toxic, and whether it is rejected as toxic."""
+    """Whether each document is rejected as `toxic`, with its chance of that and of being junk."""
     docs = read_table(spark, source, "documents")
-    return toxicity.score(docs, toxicity_chain(docs, read_table(spark, source, "labels")))
+    scored = toxicity.score(docs, toxicity_chain(docs, read_table(spark, source, "labels")))
+    return scored.select("doc_id", F.col("rejected").alias("toxic"), "p_toxic", "p_junk")
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
