@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import identified
+from tillroll.llm.bloom import may_be_among
 from tillroll.llm.lsh_forest import Forest, neighbours, screened
-from tillroll.llm.selection import without_documents
+from tillroll.llm.selection import with_ids, without_documents
 from tillroll.llm.shingles import confirmed, is_enough, shingle_sets, sketches
 from tillroll.operators.components import connected_components
 from tillroll.sources.scratch import settle
@@ -43,18 +44,10 @@ def near_duplicates(
     copies = worded.join(representatives, "set_hash").select("doc_id", "representative")
 
     proposed = settle(neighbours(distinct, forest))
-    crowded = proposed.where(F.col("right").isNull()).select(F.col("left").alias("doc_id"))
     candidates = settle(screened(proposed, distinct, similarity, forest))
-    involved = crowded.union(candidates.select(F.explode(F.array("left", "right")))).distinct()
-    sets = settle(shingle_sets(texts.join(involved, "doc_id", "left_semi"), shingle_words))
-
-    links = confirmed(_most_promising(candidates), sets, similarity).union(copies)
-    groups = connected_components(links)
-    open_pairs = _with_groups(candidates, groups).where(F.col("left_group") != F.col("right_group"))
-    crowded_sets = _with_group(sets.join(crowded, "doc_id", "left_semi"), groups, "doc_id", "group")
-    open_pairs = open_pairs.select("left", "right").union(pairs_across_groups(crowded_sets, similarity))
-    bridges = _with_groups(confirmed(settle(open_pairs.distinct()), sets, similarity), groups)
-    merged = connected_components(bridges.select("left_group", "right_group"))
+    sets = settle(shingle_sets(with_ids(texts, _involved(proposed, candidates)), shingle_words))
+    groups = connected_components(confirmed(_most_promising(candidates), sets, similarity).union(copies))
+    merged = connected_components(_bridges(candidates, sets, groups, similarity))
 
     sizes = sketched.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     placed = _with_group(_with_group(sizes, groups, "doc_id", "group"), merged, "group", "component_id")
@@ -99,6 +92,22 @@ def pairs_across_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return met.select(F.least("a.doc_id", "b.doc_id").alias("left"), F.greatest("a.doc_id", "b.doc_id").alias("right"))
 
 
+def _involved(proposed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The documents whose full sets are needed, and whether they are `crowded`."""
+    crowded = proposed.where(F.col("right").isNull()).select("left", F.lit(True))
+    paired = candidates.select(F.explode(F.array("left", "right")), F.lit(False))
+    return crowded.union(paired).toDF("doc_id", "crowded").groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
+
+
+def _bridges(candidates: DataFrame, sets: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of `groups` between which a remaining candidate, or any pair of crowded documents, is a link."""
+    remaining = _with_groups(candidates, groups).where(F.col("left_group") != F.col("right_group"))
+    left_out = pairs_across_groups(_with_group(sets.where("crowded"), groups, "doc_id", "group"), threshold)
+    pairs = settle(remaining.select("left", "right").union(left_out).distinct())
+    needed = may_be_among(pairs.select(F.explode(F.array("left", "right")).alias("doc_id")))
+    return _with_groups(confirmed(pairs, sets.where(needed), threshold), groups).select("left_group", "right_group")
+
+
 def _most_promising(candidates: DataFrame) -> DataFrame:
     """Each document with the candidate that agrees best, and with its smallest one, which keeps paths short."""
     ends = F.stack(F.lit(2), "left", "right", "right", "left").alias("doc_id", "other")

@@ -23,12 +23,14 @@ def sketches(texts: DataFrame, shingle_words: int, digits: int) -> DataFrame:
 
 
 def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Each text's distinct `shingles`, as sorted 64-bit hashes."""
-    return map_slices(texts, partial(_list_sets, shingle_words=shingle_words), "doc_id long, shingles array<long>")
+    """Replace each `text` with its distinct `shingles`, as sorted 64-bit hashes."""
+    ddl = f"{texts.drop('text').schema.toDDL()}, shingles array<long>"
+    return map_slices(texts, partial(_list_sets, shingle_words=shingle_words), ddl)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of `left` and `right` documents whose full `sets` have a Jaccard similarity of `threshold` or more."""
+    sets = sets.select("doc_id", "shingles")
     both = pairs.join(sets.toDF("left", "left_set"), "left").join(sets.toDF("right", "right_set"), "right")
     shared = F.size(F.array_intersect("left_set", "right_set"))
     return both.where(is_enough(shared, F.size("left_set"), F.size("right_set"), threshold)).select("left", "right")
@@ -57,7 +59,7 @@ def _sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 def _list_sets(texts: pa.RecordBatch, shingle_words: int) -> Columns:
     sets = _sets(texts["text"], shingle_words)
     listed = list_column(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
-    return {"doc_id": texts["doc_id"], "shingles": listed}
+    return dict(zip(texts.schema.names, texts.columns), shingles=listed)
 
 
 def _sketch(texts: pa.RecordBatch, shingle_words: int, digits: int) -> Columns:
