@@ -89,7 +89,7 @@ def _stream_first_occurrences(lines: pa.RecordBatch) -> Columns:
     dropped = doc_ids != np.repeat(doc_ids[bounds[:-1]], np.diff(bounds))
     reported = dropped.copy()
     reported[: bounds[1]] = reported[bounds[-2] :] = True
-    return {name: lines[name].filter(reported) for name in lines.schema.names} | {"dropped": dropped[reported]}
+    return dict(zip(lines.schema.names, lines.filter(reported).columns), dropped=dropped[reported])
 
 
 def _pack_bitmaps(documents: pa.RecordBatch) -> list[tuple]:
