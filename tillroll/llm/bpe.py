@@ -3,7 +3,7 @@
 If two bytes are next to each other in no token of the vocabulary, no merge can ever join them, so the text can be
 cut between them with certainty. Those cuts, and the word boundaries that the tokenizer itself prescribes, leave
 short fragments. Each distinct fragment in a slice of texts is encoded once, independently of the others, and the
-ids are put together again in order. Nothing is shuffled; the vocabulary, whose size is fixed, is broadcast.
+ids are put together again in order. Nothing is shuffled; the vocabulary, whose size is fixed, travels with the job.
 """
 
 from functools import partial
@@ -11,7 +11,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +27,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
     a text becomes its id. A null or empty text has none. With `packed`, `ids` is not an array but their
     little-endian unsigned 32-bit integers end to end, as training shards hold them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    encoder = partial(_encode_texts, vocabulary=shared, splitter=WordSplitter(), packed=packed)
+    encoder = partial(_encode_texts, vocabulary=vocabulary, splitter=WordSplitter(), packed=packed)
     ddl = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
     return map_slices(id_and_text(docs), encoder, ddl, slice_bytes=_SLICE_BYTES)
 
@@ -39,11 +37,11 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null `ids` are empty. Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    shared, kind = tokens.sparkSession.sparkContext.broadcast(vocabulary), dict(tokens.dtypes)["ids"]
+    kind = dict(tokens.dtypes)["ids"]
     empty = F.lit(b"") if kind == "binary" else F.array().cast(kind)
     rows = tokens.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("ids", empty).alias("ids"))
     ddl = f"doc_id long, n_tokens long, ids {kind}, text string"
-    return map_slices(rows, partial(_decode_ids, vocabulary=shared), ddl, None)
+    return map_slices(rows, partial(_decode_ids, vocabulary=vocabulary), ddl, None)
 
 
 def forced_cuts(data: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
@@ -62,17 +60,17 @@ def fragment_bounds(data: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary
     return np.flatnonzero(cuts)
 
 
-def _encode_texts(texts: pa.RecordBatch, vocabulary: Broadcast, splitter: WordSplitter, packed: bool) -> Columns:
+def _encode_texts(texts: pa.RecordBatch, vocabulary: Vocabulary, splitter: WordSplitter, packed: bool) -> Columns:
     data, bounds = flat_bytes(texts["text"])
-    cuts = fragment_bounds(data, bounds, vocabulary.value, splitter)
+    cuts = fragment_bounds(data, bounds, vocabulary, splitter)
     fragments = pc.dictionary_encode(binary_column(data, cuts))
-    in_order = vocabulary.value.encode_fragments(fragments.dictionary).take(fragments.indices)
+    in_order = vocabulary.encode_fragments(fragments.dictionary).take(fragments.indices)
     ids, id_bounds = in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
     column = binary_column(ids.astype("<u4"), id_bounds) if packed else list_column(ids, id_bounds)
     return {"doc_id": texts["doc_id"], "n_tokens": np.diff(id_bounds), "ids": column}
 
 
-def _decode_ids(tokens: pa.RecordBatch, vocabulary: Broadcast) -> Columns:
+def _decode_ids(tokens: pa.RecordBatch, vocabulary: Vocabulary) -> Columns:
     if pa.types.is_list(tokens["ids"].type):
         ids, bounds = tokens["ids"].flatten().fill_null(-1).to_numpy(), tokens["ids"].offsets.to_numpy()
     else:
@@ -80,7 +78,7 @@ def _decode_ids(tokens: pa.RecordBatch, vocabulary: Broadcast) -> Columns:
         if (bounds % 4).any():
             raise ValueError("Packed ids have four bytes each.")
         ids, bounds = data.view("<i4"), bounds // 4
-    spellings = vocabulary.value.spellings
+    spellings = vocabulary.spellings
     data, byte_bounds = flat_bytes(spellings.take(ids.clip(-1, len(spellings) - 2) + 1))
     texts = binary_column(data, byte_bounds[bounds - bounds[0]]).to_pylist()
     decoded = [text.decode(errors="replace") for text in texts]
