@@ -44,7 +44,8 @@ def test_a_line_without_a_cost_still_adds_revenue(run):
 
 def test_an_even_number_of_orders_averages_the_middle_two(run):
     sales = [on(1, order_number=number, quantity=units) for number, units in [(1, 1), (2, 2), (3, 2), (3, 3), (4, 12)]]
-    assert run(reports.monthly_order_metrics, [*sales, on(1, order_number=None)]) == [("Physical", JANUARY, 4, 5, 5, 3.5)]
+    sales.append(on(1, order_number=None))
+    assert run(reports.monthly_order_metrics, sales) == [("Physical", JANUARY, 4, 5, 5, 3.5)]
 
 
 def test_an_anomaly_needs_seven_days_of_baseline(run):
@@ -77,7 +78,8 @@ def test_delivery_percentiles_are_real_waits(run):
 
 def test_overlapping_waits_of_one_order_count_it_once(run):
     sales = [on(1, 3), on(2, 4), on(3, 4, order_number=2), on(9, 9)]
-    assert run(reports.delivery_backlog_daily, sales) == [(1, day(1), 1, 1, 0), (1, day(2), 2, 1, 1), (1, day(3), 2, 2, 1)]
+    backlog = run(reports.delivery_backlog_daily, sales)
+    assert backlog == [(1, day(1), 1, 1, 0), (1, day(2), 2, 1, 1), (1, day(3), 2, 2, 1)]
 
 
 def test_tied_buyers_get_equal_scores(run):

@@ -19,8 +19,6 @@ from tillroll.operators.frames import quoted
 from tillroll.schemas import TABLES, Field, TableSpec
 from tillroll.sources.scratch import materialize
 
-_BYTE_ORDER_MARK = "﻿"
-
 
 def read_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", null_tokens: Sequence[str] = ()) -> DataFrame:
     """Read CSV with a header into text columns, so that no type is guessed and leading zeros survive.
@@ -77,12 +75,12 @@ def _declared(field: Field) -> Column:
 
 
 def _lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """The `text` of every line, with its place: its `file`, its split or `block` there, and a rising `number`."""
-    if encoding.upper() == "UTF-8":
-        text = F.make_valid_utf8("value")
-        text = F.when(F.col("value").startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    else:
-        text = F.decode(F.col("value").cast("binary"), encoding)
+    """The `text` of every line, with its place: its `file`, its split or `block` there, and a rising `number`.
+
+    Spark's line reader drops a file's byte order mark.
+    """
+    is_utf8 = encoding.upper() == "UTF-8"
+    text = F.make_valid_utf8("value") if is_utf8 else F.decode(F.col("value").cast("binary"), encoding)
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
