@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "two  words",
-    "Ünïcode ÄND İ Kſ 😀 text with other\x85spaces\x1cand\x00nul",
+    "Ünïcode ÄND İ \u212aſ 😀 text\xa0with\u2003other\x85spaces\x1cand\x00nul",
     "x" * 100_000,
 ]
 
