@@ -57,6 +57,9 @@ def repeated_spans(docs: DataFrame, min_words: int = 35, seed_words: int = 9) ->
     for doublings, (length, longer) in enumerate(pairwise(window_lengths(min_words, seed_words))):
         count, extend = _counter(buckets), _extender(length, longer, buckets)
         repeated = parcels.groupBy("bucket").applyInArrow(count, _PARCELS)
+        if not doublings:
+            # The shuffle of all windows is by far the largest. This frees it before the next one fills the disks.
+            repeated = steps.advance(repeated)
         level = steps.advance(repeated.groupBy("bucket").applyInArrow(extend, level_ddl))
         if doublings and length >= min_words:
             covered = level.where(F.col("doc_id").isNotNull())
