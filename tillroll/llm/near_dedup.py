@@ -17,7 +17,7 @@ from tillroll.llm.batches import identified
 from tillroll.llm.bloom import may_be_among
 from tillroll.llm.lsh_forest import Forest, neighbours, screened
 from tillroll.llm.selection import with_ids, without_documents
-from tillroll.llm.shingles import confirmed, is_enough, shingle_sets, sketches
+from tillroll.llm.shingles import confirmed, is_enough, least_difference, shingle_sets, sketches
 from tillroll.operators.components import connected_components
 from tillroll.sources.scratch import settle
 
@@ -65,7 +65,8 @@ def pairs_across_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     Only shingles found in several groups count, ordered from rare to common. Two documents share at most what is
     `left_over` of either from their first common shingle on (Xiao et al., 2008). So a document stands only under
-    its rarest shingles, and under none if too much of it is its own: common boilerplate pairs nothing up.
+    its rarest shingles, and under none if too much of it is its own: common boilerplate pairs nothing up. Documents
+    that just miss a crowd do meet it, but their parity bits rule out nearly all of those pairs on the spot.
     """
     sets = settle(sets)
     members = sets.select("doc_id", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
@@ -78,8 +79,9 @@ def pairs_across_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size, left_over = F.col("size"), F.col("left_over")
     commonest_first = Window.partitionBy("doc_id", "size").orderBy(F.desc("uses"), F.desc("shingle"))
     ranked = members.join(shared, "shingle").withColumn("left_over", F.row_number().over(commonest_first))
-    entry = F.struct("doc_id", "group", "size", "left_over")
+    entry = F.struct("doc_id", "group", "size", "left_over", "parity")
     prefixes = ranked.where(is_enough(left_over, size, left_over, threshold))
+    prefixes = prefixes.join(sets.select("doc_id", F.size("shingles").alias("size"), "parity"), ["doc_id", "size"])
     prefixes = settle(prefixes.withColumn("in_main", F.col("group") == F.col("main_group")))
 
     # The smaller set of a pair must have enough left over even for a partner of its own size.
@@ -87,7 +89,9 @@ def pairs_across_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     # Under each shingle, the members of its largest group never meet each other.
     meets = F.explode(F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True])))
     met = smaller.join(prefixes.select("shingle", meets.alias("in_main"), entry.alias("b")), ["shingle", "in_main"])
-    possible = is_enough(F.least("a.left_over", "b.left_over"), F.col("a.size"), F.col("b.size"), threshold)
+    sizes = F.col("a.size"), F.col("b.size")
+    by_parity = (sum(sizes) - least_difference(F.col("a.parity"), F.col("b.parity"))) / 2
+    possible = is_enough(F.least("a.left_over", "b.left_over", by_parity), *sizes, threshold)
     met = met.where((F.col("a.group") != F.col("b.group")) & (F.col("a.size") <= F.col("b.size")) & possible)
     return met.select(F.least("a.doc_id", "b.doc_id").alias("left"), F.greatest("a.doc_id", "b.doc_id").alias("right"))
 

@@ -14,6 +14,7 @@ from tillroll.llm.batches import Columns, binary_column, bounds_of, list_column,
 from tillroll.llm.words import Words, mix, window_hashes
 
 DIGIT_BYTES = 2
+_PARITY_WORDS = 16
 
 
 def sketches(texts: DataFrame, shingle_words: int, digits: int) -> DataFrame:
@@ -23,8 +24,8 @@ def sketches(texts: DataFrame, shingle_words: int, digits: int) -> DataFrame:
 
 
 def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Replace each `text` with its distinct `shingles`, as sorted 64-bit hashes."""
-    ddl = f"{texts.drop('text').schema.toDDL()}, shingles array<long>"
+    """Replace each `text` with its distinct `shingles`, as sorted 64-bit hashes, and their `parity` bits."""
+    ddl = f"{texts.drop('text').schema.toDDL()}, shingles array<long>, parity array<long>"
     return map_slices(texts, partial(_list_sets, shingle_words=shingle_words), ddl)
 
 
@@ -38,8 +39,17 @@ def confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
 
 def is_enough(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
     """Whether sets of these sizes reach the `threshold` if they have `shared` members in common."""
-    shared = shared.cast("long")
-    return shared * threshold.denominator >= (size - shared + other_size) * threshold.numerator
+    parts = threshold.numerator + threshold.denominator
+    return shared.cast("long") * parts >= (size.cast("long") + other_size) * threshold.numerator
+
+
+def least_difference(parity: Column, other_parity: Column) -> Column:
+    """How many shingles at least lie in only one of two sets.
+
+    Every shingle flips one parity bit of its set. Shared shingles cancel out, so each bit that differs takes a
+    shingle that is not shared (Sandes, Teodoro and Melo, 2020).
+    """
+    return sum(F.bit_count(parity[word].bitwiseXOR(other_parity[word])) for word in range(_PARITY_WORDS))
 
 
 def _sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -59,7 +69,10 @@ def _sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 def _list_sets(texts: pa.RecordBatch, shingle_words: int) -> Columns:
     sets = _sets(texts["text"], shingle_words)
     listed = list_column(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
-    return dict(zip(texts.schema.names, texts.columns), shingles=listed)
+    bits = 64 * _PARITY_WORDS
+    flips = [np.packbits(np.bincount(own.view(np.int64) % bits, minlength=bits) & 1) for own in sets]
+    parity = list_column(np.concatenate(flips).view(np.int64), np.arange(len(sets) + 1) * _PARITY_WORDS)
+    return dict(zip(texts.schema.names, texts.columns), shingles=listed, parity=parity)
 
 
 def _sketch(texts: pa.RecordBatch, shingle_words: int, digits: int) -> Columns:
