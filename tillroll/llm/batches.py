@@ -68,6 +68,8 @@ def map_slices(
         for batch in filter(len, batches):
             for part in slices(batch[sized_by], slice_bytes) if sized_by else [slice(None)]:
                 yield to_batch(function(batch[part]), schema)
+        # The worker may now idle beside others for a long time.
+        pa.default_memory_pool().release_unused()
 
     task.__name__ = getattr(function, "func", function).__name__
     bound_arrow_batches(rows.sparkSession)

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import Columns, binary_column, flat_bytes, id_and_text, list_column, map_slices
 from tillroll.llm.vocabulary import Vocabulary, WordSplitter
 
-_SLICE_BYTES = 2 << 20
-
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
     """One row per row of `docs`, repeated or not and with or without an id: `doc_id`, `n_tokens` and `ids`.
@@ -29,7 +27,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
     """
     encoder = partial(_encode_texts, vocabulary=vocabulary, splitter=WordSplitter(), packed=packed)
     ddl = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return map_slices(id_and_text(docs), encoder, ddl, slice_bytes=_SLICE_BYTES)
+    return map_slices(id_and_text(docs), encoder, ddl)
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -41,7 +39,7 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     empty = F.lit(b"") if kind == "binary" else F.array().cast(kind)
     rows = tokens.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("ids", empty).alias("ids"))
     ddl = f"doc_id long, n_tokens long, ids {kind}, text string"
-    return map_slices(rows, partial(_decode_ids, vocabulary=vocabulary), ddl, None)
+    return map_slices(rows, partial(_decode_ids, vocabulary=vocabulary), ddl, "ids" if kind == "binary" else None)
 
 
 def forced_cuts(data: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
