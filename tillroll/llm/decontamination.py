@@ -2,8 +2,11 @@
 
 Of the k-grams inside each window of words, the one with the smallest hash is kept as a fingerprint. The choice
 depends only on the window's words, so a window that a document shares with an item gives both the same fingerprint
-in the same place: no shared window can be missed. Fingerprints are joined, and each hit is extended to both sides
-for as long as the words agree.
+in the same place: no shared window can be missed. Fingerprints are joined, and each hit is extended to both sides,
+to every window around its k-gram. The extensions that an item has too are merged into the longest shared spans.
+
+A hit meets all items with its fingerprint at once, never one by one. So a phrase that many documents share with
+many items, such as the opening of a question, costs a row per occurrence and not one per pair.
 
 Every fingerprint carries the 64-bit hashes of the few words around it, so no text is shuffled. A Bloom filter of
 bounded size holds back the fingerprints that no item has. It only saves work; the benchmark may have any size.
@@ -14,18 +17,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import Columns, bounds_of, identified, list_column, map_slices, run_bounds, valid_text
 from tillroll.llm.bloom import bloom_filter, may_contain
 from tillroll.llm.selection import without_documents
 from tillroll.llm.words import PUNCTUATION, Words, window_hashes
+from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize
 
 # `before` runs backwards from the k-gram; `onward` is the k-gram and what follows it.
 _FINGERPRINT = "fingerprint: long, window: int, position: int, before: array<long>, onward: array<long>"
 _FINGERPRINTED = f"n_words long, fingerprints array<struct<{_FINGERPRINT}>>"
+_EXTENSION = ["fingerprint", "extension"]
+_SPANS = "array<struct<start: int, end: int>>"
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 6) -> DataFrame:
@@ -43,25 +49,26 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
         raise ValueError("Windows and k-grams need at least one word.")
     items = benchmark.select(F.col("item_id").cast("string").alias("id"), valid_text().alias("text"))
     items = map_slices(items, partial(_winnow_items, window=window, gram=gram), f"id string, {_FINGERPRINTED}")
-    items = items.select(F.col("id").alias("item_id"), F.inline("fingerprints"))
-    items = materialize(items.drop("position").distinct())
-    n_fingerprints, windows = items.agg(F.count("*"), F.collect_set("window")).first()
+    items = _extended(items.select(F.col("id").alias("item_id"), F.inline("fingerprints")))
+    items = materialize(items.select("item_id", "window", *_EXTENSION).distinct())
+    n_fingerprints, windows = items.agg(F.count_distinct("fingerprint"), F.collect_set("window")).first()
 
-    cells = bloom_filter(items.select("fingerprint"), n_fingerprints)
-    sift = partial(_winnow_documents, windows=windows or [window], gram=gram, cells=cells)
+    known = items.select("fingerprint")
+    sift = partial(_winnow_documents, windows=windows or [window], gram=gram, cells=bloom_filter(known, n_fingerprints))
     documents = materialize(map_slices(identified(docs).toDF("id", "text"), sift, f"id long, {_FINGERPRINTED}"))
-    hits = _extended_hits(documents.select("id", F.inline("fingerprints")), items)
-    found = hits.groupBy("id").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
-    spans = "array<struct<start: int, end: int>>"
-    found = map_slices(found, _merge_spans, f"id long, spans {spans}, n_hit long, item_ids array<string>", None)
+    hits = lookup(documents.select("id", F.inline("fingerprints")), known.distinct(), "fingerprint")
+
+    # An `item_set` is a 64-bit name for all the items that have an extension.
+    item_sets = materialize(items.groupBy(*_EXTENSION).agg(F.bit_xor(F.xxhash64("item_id")).alias("item_set")))
+    found = materialize(_shared_spans(hits, item_sets))
+    members = items.join(item_sets, _EXTENSION).select("item_set", "item_id").distinct()
+    named = found.select("id", F.explode("item_sets").alias("item_set")).join(members, "item_set")
+    named = named.groupBy("id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     sizes = documents.groupBy("id").agg(F.max("n_words").alias("n_words"))
-    return sizes.join(found, "id", "left").select(
+    return sizes.join(found.join(named, "id"), "id", "left").select(
         F.col("id").alias("doc_id"),
         "n_words",
-        F.coalesce("spans", F.array().cast(spans)).alias("spans"),
+        F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"),
         F.zeroifnull("n_hit").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
         F.col("n_hit").isNotNull().alias("contaminated"),
@@ -83,19 +90,20 @@ def winnow(gram_hashes: np.ndarray, window_starts: np.ndarray, grams_per_window:
     return places[run_bounds(places)[:-1]]
 
 
-def _extended_hits(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Shared fingerprints around which at least a window of words agrees, from `start` up to `end`."""
-    items = items.select("item_id", "fingerprint", "window", F.struct("before", "onward").alias("item"))
-    hits = documents.join(items, ["fingerprint", "window"]).withColumns(
-        {"start": F.col("position") - _agreeing("before"), "end": F.col("position") + _agreeing("onward")}
-    )
-    return hits.where(F.col("end") - F.col("start") >= F.col("window"))
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """A row for each window around a fingerprint's k-gram: its `start`, and a hash of its words as `extension`."""
+    lead, window = F.col("lead"), F.col("window")
+    words = F.concat(F.slice("before", 1, lead), F.slice("onward", 1, window - lead))
+    aligned = fingerprints.withColumn("lead", F.explode(F.sequence(window - F.size("onward"), F.size("before"))))
+    return aligned.withColumns({"start": F.col("position") - lead, "extension": F.xxhash64(lead, words)})
 
 
-def _agreeing(side: str) -> Column:
-    """How many words of a hit's document and item are the same, going outwards on one side."""
-    same = F.zip_with(side, f"item.{side}", lambda ours, theirs: ours.eqNullSafe(theirs))
-    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+def _shared_spans(hits: DataFrame, item_sets: DataFrame) -> DataFrame:
+    """For each document in which a hit extends as an item does: its merged `spans`, `n_hit` and `item_sets`."""
+    span = F.struct("start", (F.col("start") + F.col("window")).alias("end"))
+    shared = _extended(hits).join(item_sets, _EXTENSION).groupBy("id")
+    shared = shared.agg(F.sort_array(F.collect_set(span)).alias("spans"), F.collect_set("item_set").alias("item_sets"))
+    return map_slices(shared, _merge_spans, f"id long, spans {_SPANS}, n_hit long, item_sets array<long>", None)
 
 
 def _winnow_items(texts: pa.RecordBatch, window: int, gram: int) -> Columns:
@@ -147,11 +155,11 @@ def _with_context(texts: pa.RecordBatch, words: Words, hashes: np.ndarray, found
 
 def _merge_spans(documents: pa.RecordBatch) -> list[tuple]:
     rows = []
-    for doc_id, spans, item_ids in zip(*documents.to_pydict().values()):
+    for doc_id, spans, item_sets in zip(*documents.to_pydict().values()):
         merged = spans[:1]
         for span in spans[1:]:
             if span["start"] > merged[-1]["end"]:
                 merged.append(span)
             merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-        rows.append((doc_id, merged, sum(span["end"] - span["start"] for span in merged), item_ids))
+        rows.append((doc_id, merged, sum(span["end"] - span["start"] for span in merged), item_sets))
     return rows
