@@ -66,6 +66,14 @@ def test_the_chain_takes_odd_labels_and_scores_every_row(spark):
     assert len(chances) == len(ODD_TEXTS) and np.max(chances) < 0.5
 
 
+def test_the_sample_stays_bounded_when_one_id_has_many_texts(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(toxicity, "fit_links", lambda features, targets, *_: sizes.append(len(targets)))
+    docs = frame(spark, [(1, " ".join(prose(number, 20))) for number in range(300)])
+    toxicity.fit_chain(docs, spark.createDataFrame([(1, 1)], "doc_id long, toxic int"), ["toxic"], max_rows=40)
+    assert sizes == [40]
+
+
 def test_without_examples_nothing_is_rejected(spark):
     chain = toxicity.fit_chain(frame(spark, []), spark.createDataFrame([], "doc_id long, toxic int"), ["toxic"])
     assert rows(toxicity.score(frame(spark, [(1, "snarfblat")]), chain)) == [(1, 0, False)]

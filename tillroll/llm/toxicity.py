@@ -98,9 +98,10 @@ def fit_chain(
 ) -> Chain:
     """Fit a chain to the 0/1 columns `categories` of `labels`, in that order, joined to `docs` by `doc_id`.
 
-    At most `max_rows` labelled documents are used, chosen by a hash of their id, and at most `max_features` words
-    and stems. Copies count once. A null label leaves the document out for that category, conflicting labels count
-    as 1, and rows without an id are not used. A category without a positive example is never predicted.
+    At most `max_rows` labelled texts are used, chosen by hashes, and at most `max_features` words and stems. Copies
+    count once, and texts that share an id share its labels. A null label leaves the document out for that category,
+    conflicting labels count as 1, and rows without an id are not used. A category without a positive example is
+    never predicted.
     """
     flags = [f"is_{number}" for number in range(len(categories))]
     known = labels.select("doc_id", *(F.col(name).cast("boolean").cast("int") for name in categories))
@@ -112,6 +113,10 @@ def fit_chain(
     described = map_slices(sample, _describe, "family long, labels array<int>, style array<double>, words array<long>")
     one_of_each = described.groupBy("family", "labels").agg(F.max(F.struct("style", "words")).alias("one"))
     described = settle(one_of_each.select("family", "labels", "one.*"))
+    # One id may carry any number of texts, so the bound has to hold for the texts too.
+    key = F.xxhash64("family", F.col("labels").cast("string")).alias("key")
+    last_key = described.select(key).orderBy("key").limit(max_rows).agg(F.max("key")).first()[0]
+    described = described.where(key <= last_key)
     lexicon = _screen(described, len(categories), max_features)
     narrowed = map_slices(described, partial(_narrow, lexicon=lexicon), described.schema.toDDL(), None)
     table = narrowed.select("*", F.col("labels").cast("string").alias("tie")).toArrow()
