@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import product, rows, sale, sample_folder, sorted_rows, star_of
+from tests.support import physical_plan, product, rows, sale, sample_folder, settings, sorted_rows, star_of
 from tillroll import read_star
 from tillroll.models.delivery_days import delivery_days_model
 from tillroll.models.forecast import category_revenue_forecast
@@ -188,7 +188,10 @@ def test_recommendations_match_scoring_the_whole_catalogue(spark):
             if key not in owned
         ]
         expected += [(buyer, place, key) for place, (_, key) in enumerate(sorted(scores)[:5], start=1)]
-    assert sorted_rows(product_recommendations(star, CUTOFF)) == expected
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = product_recommendations(star, CUTOFF)
+        assert physical_plan(result).count("Exchange hashpartitioning") == 1
+        assert sorted_rows(result) == expected
 
 
 def test_models_answer_with_next_to_nothing_to_learn_from(spark):

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import broadcast_if_few, lookup
 from tillroll.operators.ranking import with_running_totals
 from tillroll.operators.star import Star
 from tillroll.sources.scratch import materialize
@@ -24,6 +24,7 @@ _CATALOGUE_WEIGHT = 3.0
 # What a buyer owns of the first places of a shelf fits into the bits of one integer.
 _FRONT_PLACES = 62
 _BUYER_SHELF = ["customer_key", "shelf"]
+_SHELF_PLACE = ["shelf", "place"]
 
 
 def product_recommendations(star: Star, cutoff: date, n: int = 5) -> DataFrame:
@@ -35,7 +36,7 @@ def product_recommendations(star: Star, cutoff: date, n: int = 5) -> DataFrame:
         star.sales.where(F.col("order_date") < cutoff).select("customer_key", "product_key").dropna().distinct()
     )
     shelves = _shelves(history, star.products)
-    candidates = _first_free_places(history.join(shelves, "product_key"), n).join(shelves, ["shelf", "place"])
+    candidates = _first_unbought(history.join(shelves, "product_key"), shelves, n)
     own_interest = F.when(F.col("shelf") == _CATALOGUE, 0.0).otherwise(F.col("owned") / F.col("buyers_total"))
     score = F.col("buyers") * (own_interest + _CATALOGUE_WEIGHT / max(history.count(), 1))
     best_first = Window.partitionBy("customer_key").orderBy(F.desc("score"), "product_key")
@@ -63,22 +64,28 @@ def _shelves(history: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _first_free_places(owned: DataFrame, n: int) -> DataFrame:
-    """The first `n` places that a buyer does not own, on each shelf on which they have `owned` any.
+def _first_unbought(owned: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
+    """The first `n` products that a buyer does not own, on each shelf on which they have `owned` any.
 
     Nearly always these lie at the front of the shelf. Only the buyers who own almost all of the front
-    have the rest of the shelf searched.
+    have the rest of the shelf searched. Nearly every buyer reaches the same few places, so the places
+    that are reached are counted and broadcast, and buyers are not shuffled by them.
     """
     taken = F.expr(f"bit_or(if(place < {_FRONT_PLACES}, shiftleft(1L, int(place)), 0L))")
     free = F.lit(2**_FRONT_PLACES - 1) - taken
     fronts = materialize(owned.groupBy(*_BUYER_SHELF).agg(F.count("*").alias("owned"), free.alias("free")))
     has_room = F.bit_count("free") >= n
     crowded = fronts.where(~has_room).drop("free")
-    per_shelf = _lowest_free_bits(fronts.where(has_room), n)
+    in_front = F.col("place") < _FRONT_PLACES
+    per_shelf, reached = _lowest_free_bits(fronts.where(has_room), n), shelves.where(in_front)
     if not crowded.isEmpty():
-        per_shelf = per_shelf.unionByName(_free_places_anywhere(owned, materialize(crowded), n))
+        further = materialize(_free_places_anywhere(owned, materialize(crowded), n))
+        wanted = further.select("shelf", F.explode("places").alias("place"))
+        reached = materialize(reached.unionByName(shelves.where(~in_front).join(wanted, _SHELF_PLACE, "left_semi")))
+        per_shelf = per_shelf.unionByName(further)
     # Bringing a buyer's shelves together now moves n times fewer rows than their candidates would be.
-    return per_shelf.repartition("customer_key").select(*_BUYER_SHELF, "owned", F.explode("places").alias("place"))
+    places = per_shelf.repartition("customer_key").select(*_BUYER_SHELF, "owned", F.explode("places").alias("place"))
+    return places.join(broadcast_if_few(reached, reached.count()), _SHELF_PLACE)
 
 
 def _lowest_free_bits(fronts: DataFrame, n: int) -> DataFrame:
