@@ -98,9 +98,10 @@ def _without_line_ends(records: DataFrame) -> DataFrame:
 def _inspect(records: DataFrame) -> tuple[list, bool]:
     """The different first records of the files, and whether any record ends inside quotes."""
     first = F.min_by("text", F.struct("block", "number")).alias("text")
-    files = records.groupBy("file").agg(first, F.bool_or(ends_inside_quotes(F.col("text"))).alias("goes_on"))
+    # With a set among the aggregates, Spark keeps each file's state in a hash table instead of sorting all lines.
+    files = records.groupBy("file").agg(first, F.collect_set(ends_inside_quotes(F.col("text"))).alias("goes_on"))
     header = F.struct("text", F.transform(raw_fields(F.col("text")), unquoted).alias("names"))
-    return files.agg(F.collect_set(header), F.bool_or("goes_on")).first()
+    return files.agg(F.collect_set(header), F.bool_or(F.array_max("goes_on"))).first()
 
 
 def _rejoined(lines: DataFrame) -> DataFrame:
