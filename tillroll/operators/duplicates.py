@@ -1,6 +1,7 @@
 """Repeated keys and repeated rows. Nulls equal each other throughout."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,11 +9,19 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.frames import quoted
 from tillroll.operators.joins import null_safe_lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialize_with_total
 
 _SMALLEST_PIECE = 1000
 
 
+class Repeats(NamedTuple):
+    """The different `versions` of all repeated keys with their `_copies`, and the counts of surplus rows."""
+
+    versions: DataFrame
+    duplicate_keys: int
+    duplicate_rows: int
+
+
 def duplicate_key_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row with `duplicates`, the number of rows beyond the first of each key."""
     return _surplus(rows, keys).agg(F.zeroifnull(F.sum("surplus_rows")).alias("duplicates"))
@@ -24,20 +33,24 @@ def duplicate_row_count(rows: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:
-    """The surplus copies: a row that is present k times comes back k - 1 times.
+    """The surplus copies: a row that is present k times comes back k - 1 times."""
+    return multiplied(_surplus(rows, rows.columns), "surplus_rows")
+
+
+def multiplied(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column `times` says, without that column.
 
     Copies travel as a count. A large count is cut into pieces, which are spread over the cluster
     before they are written out as rows again. Pieces as large as the count's square root keep both
     their number and their size small.
     """
-    surplus = F.col("surplus_rows")
-    piece_size = F.greatest(F.ceil(F.sqrt(surplus)), F.lit(_SMALLEST_PIECE))
-    pieces = _surplus(rows, rows.columns).withColumn("_first", F.explode(F.sequence(F.lit(1), surplus, piece_size)))
-    last = F.least(F.col("_first") + piece_size - 1, surplus)
+    count = F.col(times)
+    piece_size = F.greatest(F.ceil(F.sqrt(count)), F.lit(_SMALLEST_PIECE))
+    pieces = rows.where(count > 0).withColumn("_first", F.explode(F.sequence(F.lit(1), count, piece_size)))
+    last = F.least(F.col("_first") + piece_size - 1, count)
     # The pieces are tiny until they explode, so adaptive execution must not size their partitions.
     spread = pieces.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    copies = spread.withColumn("_copy", F.explode(F.sequence("_first", last)))
-    return copies.select(*map(quoted, rows.columns))
+    return spread.withColumn("_copy", F.explode(F.sequence("_first", last))).drop(times, "_first", "_copy")
 
 
 def duplicate_key_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,6 +63,18 @@ def duplicate_key_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return null_safe_lookup(rows, repeated, keys, "left_semi")
 
 
+def find_repeats(rows: DataFrame, keys: Sequence[str]) -> Repeats:
+    """Repeated keys and repeated rows together, counted while they are stored.
+
+    Equal rows have equal keys, so whole rows are compared only among repeated keys, and the table is never
+    shuffled at its full width.
+    """
+    repeated, surplus_of_keys = materialize_with_total(_surplus(rows, keys), F.col("surplus_rows"))
+    alike = null_safe_lookup(rows, repeated.select(*keys), keys, "left_semi").groupBy(*map(quoted, rows.columns))
+    versions, surplus_copies = materialize_with_total(alike.agg(F.count("*").alias("_copies")), F.col("_copies") - 1)
+    return Repeats(versions, surplus_of_keys, surplus_copies)
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per repeated key, with its `surplus_rows` and its number of different `versions`."""
     versions = duplicate_key_rows(rows, keys).groupBy(*map(quoted, rows.columns))

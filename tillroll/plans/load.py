@@ -13,9 +13,9 @@ from tillroll.concurrency import run_concurrently
 from tillroll.functions.parsing import read_date
 from tillroll.operators.cleaning import clean
 from tillroll.operators.frames import stack_labelled, summarize_columns
-from tillroll.quality.audit import audit_with_findings, row_check_counts
+from tillroll.quality.audit import Audit, audit_rows, offending_rows, row_check_counts, violation_counts
 from tillroll.schemas import DATE, TABLES, TableSpec
-from tillroll.sources.csv import read_csv_exports, read_csv_text
+from tillroll.sources.csv import read_csv_export, read_csv_text
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -80,18 +80,21 @@ def load_warehouse(
     The offending rows stay in their tables, and are also listed in `load_findings`. Opening dates from `as_of` on,
     by default now, count as lying in the future. Row checks are counted while the tables are written.
     """
-    exports = read_csv_exports(warehouse.spark, csv_folder, conventions.null_words)
-    cleaned = {name: clean(exports[name], spec, True, conventions.date_formats) for name, spec in TABLES.items()}
-    checks = {name: row_check_counts(spec, as_of) for name, spec in TABLES.items()}
-    replace_tables(cleaned, warehouse, load_id, checks)
-
-    def audit(name: str) -> tuple[DataFrame, DataFrame]:
-        rows, measured = warehouse.read(name), warehouse.table(name).version().marks.get("measured")
-        return audit_with_findings(rows, TABLES[name], measured or rows.agg(*checks[name]).first().asDict(), as_of)
-
-    audits = run_concurrently({name: partial(audit, name) for name in TABLES})
-    counts, findings = (stack_labelled("table_name", dict(zip(audits, part))) for part in zip(*audits.values()))
-    replace_tables({"load_audit": counts, "load_findings": findings}, warehouse)
+
+    def cleaned(spec: TableSpec) -> DataFrame:
+        export = read_csv_export(warehouse.spark, csv_folder, spec, conventions.null_words)
+        return clean(export, spec, True, conventions.date_formats)
+
+    def audit(spec: TableSpec) -> Audit:
+        table = warehouse.table(spec.name)
+        version = table.version()
+        return audit_rows(table.read(version=version), spec, version.marks.get("measured"), as_of)
+
+    tables = run_concurrently({name: partial(cleaned, spec) for name, spec in TABLES.items()})
+    replace_tables(tables, warehouse, load_id, {name: row_check_counts(spec, as_of) for name, spec in TABLES.items()})
+    audits = run_concurrently({name: partial(audit, spec) for name, spec in TABLES.items()})
+    reports = {"load_audit": violation_counts(warehouse.spark, audits), "load_findings": offending_rows(audits)}
+    replace_tables(reports, warehouse)
     return warehouse.read("load_audit")
 
 

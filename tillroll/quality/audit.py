@@ -2,15 +2,23 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.duplicates import duplicate_key_rows, duplicate_rows
-from tillroll.operators.frames import quoted, stack_labelled, union_all
+from tillroll.operators.duplicates import find_repeats, multiplied
+from tillroll.operators.frames import stack_labelled, union_all
 from tillroll.quality.rules import row_checks
 from tillroll.schemas import TableSpec
-from tillroll.sources.scratch import materialize
+
+
+class Audit(NamedTuple):
+    """A table's `violations` by check, its `repeated` rows with their `_copies`, and those that fail a row check."""
+
+    violations: Mapping[str, int]
+    repeated: DataFrame
+    broken: DataFrame | None
 
 
 def row_check_counts(spec: TableSpec, as_of: datetime | None = None) -> list[Column]:
@@ -22,27 +30,39 @@ def row_check_counts(spec: TableSpec, as_of: datetime | None = None) -> list[Col
 
 def audit_table(rows: DataFrame, spec: TableSpec, as_of: datetime | None = None) -> DataFrame:
     """One row per `check_name` of a cleaned table, with its `violations`, zeros included."""
-    counts, _ = audit_with_findings(rows, spec, rows.agg(*row_check_counts(spec, as_of)).first().asDict(), as_of)
-    return counts
+    audit = audit_rows(rows, spec, as_of=as_of)
+    return violation_counts(rows.sparkSession, {spec.name: audit}).drop("table_name")
+
+
+def audit_rows(
+    rows: DataFrame, spec: TableSpec, row_counts: Mapping[str, int] | None = None, as_of: datetime | None = None
+) -> Audit:
+    """Run all checks on a cleaned table. Its `row_check_counts` need no scan if they are given as `row_counts`."""
+    row_counts = row_counts or rows.agg(*row_check_counts(spec, as_of)).first().asDict()
+    repeats, broken = find_repeats(rows, spec.key), None
+    if failed := [F.when(check, name) for name, check in row_checks(spec.name, as_of).items()]:
+        broken = rows.select(F.explode(F.array(*failed)).alias("check_name"), *spec.columns).dropna(subset="check_name")
+    violations = {"duplicate_rows": repeats.duplicate_rows, "duplicate_keys": repeats.duplicate_keys, **row_counts}
+    return Audit(violations, repeats.versions.select(*spec.columns, "_copies"), broken)
+
+
+def violation_counts(spark: SparkSession, audits: Mapping[str, Audit]) -> DataFrame:
+    """One row per `table_name` and `check_name`, with its `violations`, zeros included."""
+    counts = [(name, *check) for name, audit in audits.items() for check in audit.violations.items()]
+    tables, checks, violations = (F.lit(list(column)) for column in zip(*counts))
+    listed = F.inline(F.arrays_zip(tables, checks, violations.cast("array<long>")))
+    return spark.range(0, 1, numPartitions=1).select(listed).toDF("table_name", "check_name", "violations")
 
 
-def audit_with_findings(
-    rows: DataFrame, spec: TableSpec, row_counts: Mapping[str, int], as_of: datetime | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """`audit_table` from known `row_check_counts`, and the offending rows, each under every `check_name` it breaks.
+def offending_rows(audits: Mapping[str, Audit]) -> DataFrame:
+    """The rows of all tables, each under its `table_name` and every `check_name` that it breaks.
 
-    A repeated key lists all its rows, a repeated row only its surplus copies. Equal rows have equal keys, so whole
-    rows are compared only among repeated keys, and the table is never shuffled at its full width.
+    A repeated key lists all its rows, a repeated row only its surplus copies.
     """
-    repeated = materialize(duplicate_key_rows(rows, spec.key))
-    versions = repeated.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
-    keys = versions.groupBy(*spec.key).agg(F.sum("_copies").alias("rows"), F.count("*").alias("versions"))
-    counts = keys.agg(
-        F.zeroifnull(F.sum(F.col("rows") - F.col("versions"))).alias("duplicate_rows"),
-        F.zeroifnull(F.sum(F.col("rows") - 1)).alias("duplicate_keys"),
-        *(F.lit(count).cast("long").alias(name) for name, count in row_counts.items()),
-    )
-    findings = [stack_labelled("check_name", {"duplicate_keys": repeated, "duplicate_rows": duplicate_rows(repeated)})]
-    if broken := [F.when(check, name) for name, check in row_checks(spec.name, as_of).items()]:
-        findings.append(rows.withColumn("check_name", F.explode(F.array(*broken))).dropna(subset="check_name"))
-    return counts.unpivot([], None, "check_name", "violations"), union_all(findings).select("check_name", *spec.columns)
+    repeated = stack_labelled("table_name", {name: audit.repeated for name, audit in audits.items()})
+    times = F.create_map(F.lit("duplicate_keys"), "_copies", F.lit("duplicate_rows"), F.col("_copies") - 1)
+    values = repeated.drop("table_name", "_copies").columns
+    counted = repeated.select("table_name", F.explode(times).alias("check_name", "_times"), *values)
+    findings = multiplied(counted, "_times")
+    broken = {name: audit.broken for name, audit in audits.items() if audit.broken is not None}
+    return union_all([findings, stack_labelled("table_name", broken)]) if broken else findings

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.filesystem import TemporaryFolder
 
@@ -35,6 +36,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, _new_folder(rows.sparkSession, "step"))
 
 
+def materialize_with_total(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """`materialize`, and the sum of `amount`, which the writing tasks take on the way."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.sum(amount).alias("total")))
+    return stored, observation.get["total"] or 0
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """`materialize`, and free at once the shuffle files that led to `rows`, which nothing can need again."""
     return Steps().advance(rows)
