@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, by_id, frame
 from tests.support import sorted_rows
-from tillroll.llm.bpe import decode, encode, forced_cuts
+from tillroll.llm.bpe import decode, encode, forced_cuts, round_trip
 from tillroll.llm.vocabulary import Vocabulary
 
 PIECES = [*" \n\t\r\xa0\x85\x1c'''stremvld1²!é世😀", "  ", "'ll", "'re", " the", "<|endoftext|>", "<|", "aaa"]
@@ -58,6 +58,13 @@ def test_every_row_is_encoded_whatever_its_id(spark, vocabulary):
     assert decode(encode(frame(spark, []), vocabulary), vocabulary).collect() == []
 
 
+def test_a_round_trip_in_one_pass_equals_its_two_steps(spark, vocabulary):
+    docs = frame(spark, [*enumerate(ODD_TEXTS), (None, "a"), (None, "a")])
+    in_two_steps = decode(encode(docs, vocabulary, packed=True), vocabulary)
+    assert sorted_rows(round_trip(docs, vocabulary)) == sorted_rows(in_two_steps)
+    assert round_trip(frame(spark, []), vocabulary).collect() == []
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary(tokenizer_file("word_bpe_49k.json"))

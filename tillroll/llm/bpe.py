@@ -42,6 +42,12 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_slices(rows, partial(_decode_ids, vocabulary=vocabulary), ddl, "ids" if kind == "binary" else None)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`decode` of the packed `encode` of `docs` in one pass, so that a task needs one Python worker and not two."""
+    both = partial(_encode_and_decode, vocabulary=vocabulary, splitter=WordSplitter())
+    return map_slices(id_and_text(docs), both, "doc_id long, n_tokens long, ids binary, text string")
+
+
 def forced_cuts(data: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     """For each byte but the first, whether no token has it after the byte before it."""
     return ~vocabulary.joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
@@ -81,3 +87,7 @@ def _decode_ids(tokens: pa.RecordBatch, vocabulary: Vocabulary) -> Columns:
     texts = binary_column(data, byte_bounds[bounds - bounds[0]]).to_pylist()
     decoded = [text.decode(errors="replace") for text in texts]
     return {"doc_id": tokens["doc_id"], "n_tokens": np.diff(bounds), "ids": tokens["ids"], "text": decoded}
+
+
+def _encode_and_decode(texts: pa.RecordBatch, vocabulary: Vocabulary, splitter: WordSplitter) -> Columns:
+    return _decode_ids(pa.record_batch(_encode_texts(texts, vocabulary, splitter, packed=True)), vocabulary)

@@ -108,7 +108,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     The tokenizer is `byte_bpe_50k.json` in the folder `TOKENIZER_DIR`, unless another file is given.
     """
     vocabulary = Vocabulary(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    decoded = bpe.decode(bpe.encode(docs, vocabulary, packed=True), vocabulary)
+    decoded = bpe.round_trip(docs, vocabulary)
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests, "ids")
 

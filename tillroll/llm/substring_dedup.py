@@ -7,12 +7,13 @@ short, with overlapping halves, to land on the length that is asked for: 9, 18,
 
 Texts are read for the first level and to cut the passages out. In between, windows travel in parcels of about
 nine bytes a window: to a bucket by name to be counted, then to a bucket by document to be extended. The number of
-buckets follows the number of windows, so a bucket's size does not grow with the corpus.
+buckets follows the number of windows, so a bucket's size does not grow with the corpus. Nor do parcels shrink with
+it: a sender addresses a bounded number of buckets, and those beyond are reached in further hops.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -20,10 +21,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import arrow_schema, id_and_text, identified, map_slices, run_bounds, to_batch
+from tillroll.llm.batches import arrow_schema, bounds_of, id_and_text, identified, map_slices, run_bounds, to_batch
 from tillroll.llm.words import ODD_MULTIPLIER, Words, mix, window_hashes
 from tillroll.operators.frames import union_all
 from tillroll.sources.scratch import Steps, materialize
@@ -33,6 +34,8 @@ _SPANS = "doc_id long, start int, end int"
 _TEXTS = "doc_id long, text string, n_words long, n_removed long, longest_window int"
 _BUCKET_WINDOWS = 1_000_000
 _SMALLEST_BUCKET = 200_000
+# A sender has about a bucket's worth of windows, so this leaves about a hundred in each parcel.
+_FAN_OUT = 8192
 _BYTES_PER_WORD = 6
 _SLICE_BYTES = 4 << 20
 
@@ -48,19 +51,20 @@ def repeated_spans(docs: DataFrame, min_words: int = 35, seed_words: int = 9) ->
     if min(min_words, seed_words) < 1:
         raise ValueError("A window needs at least one word.")
     spark, texts, steps, spans = docs.sparkSession, identified(docs), Steps(), []
-    buckets = _bucket_count(spark, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_WORD)
-    seed = partial(_seed_windows, length=next(window_lengths(min_words, seed_words)), buckets=buckets)
+    route = _route_for(spark, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_WORD)
+    seed = partial(_seed_windows, length=next(window_lengths(min_words, seed_words)), route=route)
     # In a fixed order, a task that is run again sends every window where it did before.
     parcels = map_slices(texts.sortWithinPartitions("doc_id", "text"), seed, _PARCELS, slice_bytes=_SLICE_BYTES)
+    by_name = _delivered(parcels, route, _by_name)
 
     level_ddl = f"{_PARCELS}, {_SPANS}"
     for doublings, (length, longer) in enumerate(pairwise(window_lengths(min_words, seed_words))):
-        count, extend = _counter(buckets), _extender(length, longer, buckets)
-        repeated = parcels.groupBy("bucket").applyInArrow(count, _PARCELS)
+        repeated = by_name.applyInArrow(_counter(route), _PARCELS)
         if not doublings:
             # The shuffle of all windows is by far the largest. This frees it before the next one fills the disks.
             repeated = steps.advance(repeated)
-        level = steps.advance(repeated.groupBy("bucket").applyInArrow(extend, level_ddl))
+        by_document = _delivered(repeated, route, _by_document)
+        level = steps.advance(by_document.applyInArrow(_extender(length, longer, route), level_ddl))
         if doublings and length >= min_words:
             covered = level.where(F.col("doc_id").isNotNull())
             spans.append(materialize(covered.select("doc_id", "start", "end", F.lit(length).alias("window_words"))))
@@ -68,7 +72,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 35, seed_words: int = 9) ->
         if not candidates:
             break
         parcels = level.where(F.col("bucket").isNotNull()).select("bucket", "n_windows", "parcel")
-        buckets = _bucket_count(spark, candidates)
+        by_name, route = _delivered(parcels, route, _by_name), _route_for(spark, candidates)
     return union_all(spans) if spans else spark.createDataFrame([], f"{_SPANS}, window_words int")
 
 
@@ -99,6 +103,24 @@ def window_lengths(min_words: int, seed_words: int) -> Iterator[int]:
         yield min_words
 
 
+class _Route(NamedTuple):
+    """The way to `fan_out ** hops` buckets, and which `hop` of it is next.
+
+    A bucket's number has a digit for each hop. A hop takes that digit from the key and all others from the sender's
+    own number, so the buckets on the way are as many, and as small, as those at the end.
+    """
+
+    fan_out: int
+    hops: int
+    hop: int = 0
+
+    def digits(self, keys: np.ndarray | int) -> np.ndarray | int:
+        return keys // self.fan_out**self.hop % self.fan_out
+
+    def bucket(self, sender: int, digit: int) -> int:
+        return (sender + (digit - self.digits(sender)) * self.fan_out**self.hop) % self.fan_out**self.hops
+
+
 class _Windows(NamedTuple):
     """Windows of one length: where each starts, and its name."""
 
@@ -109,57 +131,90 @@ class _Windows(NamedTuple):
     def take(self, chosen: np.ndarray | slice) -> "_Windows":
         return _Windows(*(column[chosen] for column in self))
 
-    def parcels(self, keys: np.ndarray, buckets: int) -> list[tuple]:
-        """One row for each bucket that `keys` lead to. Places are stored as differences, which compress well."""
-        bucket = (keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        bucket, windows, packer, rows = bucket[order], self.take(order), zstandard.ZstdCompressor(1), []
-        for start, end in pairwise(run_bounds(bucket).tolist()):
+    def parcels(self, keys: np.ndarray, route: _Route, sender: int) -> list[tuple]:
+        """One row for each bucket that `keys` lead to next. Places are stored as differences, which compress well."""
+        digits = route.digits(keys).astype(np.min_scalar_type(route.fan_out))
+        order = np.argsort(digits, kind="stable")
+        digits, windows, packer, rows = digits[order], self.take(order), zstandard.ZstdCompressor(1), []
+        for start, end in pairwise(run_bounds(digits).tolist()):
             places = np.array([windows.doc_ids[start:end], windows.positions[start:end]], np.int64)
             places[:, 1:] = np.diff(places)
             planes = places.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1).tobytes()
-            rows.append((int(bucket[start]), end - start, windows.names[start:end].tobytes() + packer.compress(planes)))
+            parcel = windows.names[start:end].tobytes() + packer.compress(planes)
+            rows.append((route.bucket(sender, int(digits[start])), end - start, parcel))
         return rows
 
 
+_Send = Callable[[_Windows, _Route, int], list[tuple]]
+
+
 def _unpack(parcels: pa.Table) -> _Windows:
     unpacker, planes, names = zstandard.ZstdDecompressor(), [], []
-    for count, parcel in zip(parcels["n_windows"].to_pylist(), parcels["parcel"].to_pylist()):
-        names.append(np.frombuffer(parcel, np.uint64, count))
-        steps = np.frombuffer(unpacker.decompress(parcel[8 * count :]), np.uint8).reshape(2, 8, count)
+    for size, parcel in zip(parcels["n_windows"].to_pylist(), parcels["parcel"].to_pylist()):
+        names.append(np.frombuffer(parcel, np.uint64, size))
+        steps = np.frombuffer(unpacker.decompress(parcel[8 * size :]), np.uint8).reshape(2, 8, size)
         planes.append(steps.transpose(0, 2, 1).copy().view(np.int64)[..., 0].cumsum(axis=1))
     return _Windows(*np.concatenate(planes, axis=1), np.concatenate(names))
 
 
-def _bucket_count(spark: SparkSession, windows: float) -> int:
+def _bucket_of(parcels: pa.Table) -> int:
+    return parcels["bucket"][0].as_py()
+
+
+def _route_for(spark: SparkSession, windows: float) -> _Route:
     busy_cores = min(spark.sparkContext.defaultParallelism, ceil(windows / _SMALLEST_BUCKET))
-    return max(ceil(windows / _BUCKET_WINDOWS), busy_cores, 1)
+    buckets = max(ceil(windows / _BUCKET_WINDOWS), busy_cores, 1)
+    hops = next(hops for hops in count(1) if _FAN_OUT**hops >= buckets)
+    return _Route(ceil(buckets ** (1 / hops)), hops)
+
+
+def _delivered(parcels: DataFrame, route: _Route, send: _Send) -> GroupedData:
+    """The buckets at the end of the `route` on whose first hop `send` has put the `parcels`."""
+    for hop in range(1, route.hops):
+        parcels = parcels.groupBy("bucket").applyInArrow(_relay(route._replace(hop=hop), send), _PARCELS)
+    return parcels.groupBy("bucket")
 
 
-def _seed_windows(texts: pa.RecordBatch, length: int, buckets: int) -> list[tuple]:
-    words = Words(texts["text"])
-    doc_ids, names = words.per_word(texts["doc_id"].to_numpy()), window_hashes(words.hashes(), length)
-    return _by_name(_Windows(doc_ids, words.positions(), names).take(words.remaining() >= length), buckets)
+def _seed_windows(texts: pa.RecordBatch, length: int, route: _Route) -> list[tuple]:
+    words, doc_ids = Words(texts["text"]), texts["doc_id"].to_numpy()
+    windows = _Windows(words.per_word(doc_ids), words.positions(), window_hashes(words.hashes(), length))
+    return _by_name(windows.take(words.remaining() >= length), route, int(mix(doc_ids[:1])[0]))
 
 
-def _by_name(windows: _Windows, buckets: int) -> list[tuple]:
-    """Send windows to be counted. However often a name occurs here, its own bucket gets it three times at most.
+def _by_name(windows: _Windows, route: _Route, sender: int) -> list[tuple]:
+    """Send windows to be counted. However often a name occurs here, it goes its own way three times at most.
 
-    Two occurrences tell that bucket that the name repeats. The others prove it to each other, so they go together
+    Two occurrences tell the name's bucket that it repeats. The others prove it to each other, so they go together
     to a bucket that differs from sender to sender.
     """
     order = np.argsort(windows.names)
     bounds = run_bounds(windows.names[order])
     sizes = np.diff(bounds)
-    surplus = np.repeat(sizes >= 4, sizes)
-    firsts = bounds[:-1][sizes >= 4]
-    surplus[firsts] = surplus[firsts + 1] = False
+    # Processors differ in how they order equal names. The two earliest are the same ones on every machine.
+    crowded = np.repeat(sizes >= 4, sizes)
+    places, sizes = order[crowded], sizes[sizes >= 4]
+    places = np.sort(np.repeat(np.arange(len(sizes)), sizes) << 32 | places) & 0xFFFFFFFF
+    firsts = bounds_of(sizes)[:-1]
     keys = windows.names.copy()
-    keys[order[surplus]] ^= mix(windows.doc_ids[:1] + 1)
-    return windows.parcels(keys, buckets)
+    keys[np.delete(places, np.concatenate([firsts, firsts + 1]))] ^= mix(~np.array([sender], np.uint64))
+    return windows.parcels(keys, route, sender)
+
+
+def _by_document(windows: _Windows, route: _Route, sender: int) -> list[tuple]:
+    return windows.parcels(mix(windows.doc_ids), route, sender)
+
+
+def _relay(route: _Route, send: _Send):
+    schema = arrow_schema(_PARCELS)
+
+    def pass_on(parcels: pa.Table) -> pa.Table:
+        """Whatever order the parcels arrive in, a task that is run again sends every window where it did before."""
+        return pa.table(to_batch(send(_unpack(parcels.sort_by("parcel")), route, _bucket_of(parcels)), schema))
+
+    return pass_on
 
 
-def _counter(buckets: int):
+def _counter(route: _Route):
     schema = arrow_schema(_PARCELS)
 
     def keep_repeated(parcels: pa.Table) -> pa.Table:
@@ -168,13 +223,12 @@ def _counter(buckets: int):
         twins = np.flatnonzero(np.diff(windows.names[order]) == 0)
         is_repeated = np.zeros(len(order), bool)
         is_repeated[order[twins]] = is_repeated[order[twins + 1]] = True
-        repeated = windows.take(is_repeated)
-        return pa.table(to_batch(repeated.parcels(mix(repeated.doc_ids), buckets), schema))
+        return pa.table(to_batch(_by_document(windows.take(is_repeated), route, _bucket_of(parcels)), schema))
 
     return keep_repeated
 
 
-def _extender(length: int, longer: int, buckets: int):
+def _extender(length: int, longer: int, route: _Route):
     parcel_schema, span_schema, step = arrow_schema(_PARCELS), arrow_schema(_SPANS), longer - length
 
     def extend_repeated(parcels: pa.Table) -> pa.Table:
@@ -192,7 +246,7 @@ def _extender(length: int, longer: int, buckets: int):
         lasts = np.flatnonzero(np.diff(places, append=places[-1] + length + 1) > length)
         starts = np.append(0, lasts[:-1] + 1)
         spans = {"doc_id": doc_ids[starts], "start": positions[starts], "end": positions[lasts] + length}
-        parts = to_batch(_by_name(candidates, buckets), parcel_schema), to_batch(spans, span_schema)
+        parts = to_batch(_by_name(candidates, route, _bucket_of(parcels)), parcel_schema), to_batch(spans, span_schema)
         return pa.concat_tables(map(pa.table, parts), promote_options="default")
 
     return extend_repeated
