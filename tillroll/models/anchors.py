@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.models.baskets import Baskets, every_block, own_block, spread, take_next_product
+from tillroll.models.link_matrix import PLACE, LinkMatrix
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import broadcast_if_few, lookup
+from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import with_running_totals
+from tillroll.sizing import bounded_tasks
 from tillroll.sources.scratch import Steps, materialize
 
-_ITERATIONS_PER_PLAN = 4
-
 
 def anchor_products(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each linked product's number of `partners` and its weighted PageRank `score`.
@@ -19,59 +19,52 @@ def anchor_products(baskets: Baskets, iterations: int = 20, damping: float = 0.8
     into such links. A large basket is not: it takes in the shares of all its products and hands each
     the total less its own, which moves the same amounts in linear work.
     """
-    links = materialize(_links(baskets.small))
+    spark = baskets.small.sparkSession
+    small = baskets.small.where(F.size("products") > 1)
     large = None if baskets.large is None else baskets.large.where(F.col("size") > 1)
-    products = materialize(_degrees(links, large))
-    product_count = products.count()
-    uniform = 1 / max(product_count, 1)
+    pairs = take_next_product(take_next_product(small, "a"), "b").select("a", "b")
+    pair_count = baskets.pair_count()
+    with bounded_tasks(spark, pair_count):
+        linked = materialize(Baskets(small, large).product_counts().select("product_key"))
+    links = LinkMatrix(pairs, pair_count, linked)
+    products = materialize(_degrees(links, pairs, large))
+    if large is not None:
+        large = materialize(lookup(large, products.select("product_key", *PLACE), "product_key"))
+    uniform = 1 / max(links.size, 1)
 
     share = (F.col("score") / F.col("strength")).alias("share")
     # Links run both ways, so the weights that reach a product add up to its strength again.
     strength = F.sum("weight").alias("strength")
     score = ((1 - damping) * uniform + damping * F.sum("amount")).alias("score")
-    # Large baskets read the scores more than once, so an uncut plan would multiply with every iteration.
-    cut_every = _ITERATIONS_PER_PLAN if large is None else 1
-    scores, steps = products.drop("partners").withColumn("score", F.lit(uniform)), Steps()
-    for iteration in range(1, iterations + 1):
-        shares = broadcast_if_few(scores.select("product_key", share), product_count)
-        scores = _flows(shares, links, large).groupBy("product_key").agg(strength, score)
-        if iteration % cut_every == 0:
-            scores = steps.advance(scores)
-    return products.join(scores, "product_key").select("product_key", "partners", "score")
-
-
-def _links(small: DataFrame) -> DataFrame:
-    """Weighted links in both directions, gathered by receiver so that each task adds up its own inflows."""
-    pairs = take_next_product(take_next_product(small, "a"), "b")
-    weights = pairs.groupBy("a", "b").agg(F.count("*").alias("weight"))
-    links = weights.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("product_key", "partner"), "weight")
-    return links.hint("rebalance", "partner")
-
-
-def _flows(shares: DataFrame, links: DataFrame, large: DataFrame | None) -> DataFrame:
-    """The `amount`s that reach each product when all send their `share` per unit of link `weight`."""
-    flows = lookup(links, shares, "product_key").selectExpr(
-        "partner AS product_key", "weight", "share * weight AS amount"
-    )
+    scores, steps = products.withColumn("score", F.lit(uniform)), Steps()
+    for _ in range(iterations):
+        flows = _flows(scores.select(*PLACE, share), links, large)
+        scores = steps.advance(flows.repartition("block").groupBy(*PLACE).agg(strength, score))
+    return products.join(scores.select(*PLACE, "score").hint("merge"), PLACE).select("product_key", "partners", "score")
+
+
+def _flows(shares: DataFrame, links: LinkMatrix, large: DataFrame | None) -> DataFrame:
+    """The `amount`s that reach each product's place when all send their `share` per unit of link `weight`."""
+    flows = links.flows(shares)
     if large is None:
         return flows
-    members = lookup(large, shares, "product_key")
+    members = lookup(large, shares, PLACE)
     pools = members.groupBy("order_number").agg(F.sum("share").alias("pool"))
-    return flows.union(lookup(members, pools, "order_number").selectExpr("product_key", "size - 1", "pool - share"))
+    return flows.union(lookup(members, pools, "order_number").selectExpr(*PLACE, "size - 1", "pool - share"))
 
 
-def _degrees(links: DataFrame, large: DataFrame | None) -> DataFrame:
-    """Each product's distinct `partners` and the `strength`, or total weight, of its links."""
-    parts = [links.withColumn("new_partners", F.lit(1))] if large is None else _parts_with_large(links, large)
-    return (
-        union_all(part.select("product_key", "new_partners", "weight") for part in parts)
-        .groupBy("product_key")
-        .agg(F.sum("new_partners").alias("partners"), F.sum("weight").alias("strength"))
-    )
+def _degrees(links: LinkMatrix, pairs: DataFrame, large: DataFrame | None) -> DataFrame:
+    """Each product's place, its distinct `partners` and the `strength`, or total weight, of its links."""
+    places, parts = links.places().hint("merge"), [links.degrees()]
+    if large is not None:
+        added = union_all(part.select("product_key", "new_partners", "weight") for part in _large_parts(pairs, large))
+        parts.append(added.join(places, "product_key").selectExpr(*PLACE, "new_partners AS partners", "weight"))
+    totals = F.sum("partners").alias("partners"), F.sum("weight").alias("strength")
+    return union_all(parts).groupBy(*PLACE).agg(*totals).join(places, PLACE)
 
 
-def _parts_with_large(links: DataFrame, large: DataFrame) -> list[DataFrame]:
-    """What the large baskets, and then the links, add to each product's partners and weight.
+def _large_parts(pairs: DataFrame, large: DataFrame) -> list[DataFrame]:
+    """What the large baskets add to each product's partners and weight, less the partners that `pairs` gave it too.
 
     Products that lie in exactly the same large baskets reach the same partners there, so that reach is
     counted once for all of them. They are recognised by a 128-bit fingerprint of their set of baskets.
@@ -85,10 +78,12 @@ def _parts_with_large(links: DataFrame, large: DataFrame) -> list[DataFrame]:
     reach = _reach(large, members.where(F.col("product_key") == F.col("group")).select("product_key"))
 
     contents, ends = large.select("order_number", "product_key"), ["product_key", "partner"]
-    beside = links.select(*ends).join(contents, "product_key")
+    for end in pairs.columns:
+        pairs = pairs.join(members.select(F.col("product_key").alias(end)), end, "left_semi")
+    beside = pairs.distinct().toDF(*ends).join(contents, "product_key")
     counted = beside.join(contents.toDF("order_number", "partner"), ["order_number", "partner"], "left_semi")
-    checked_links = links.join(counted.select(*ends).distinct().withColumn("new_partners", F.lit(0)), ends, "left")
-    return [lookup(members, reach, "group"), checked_links.fillna(1, "new_partners")]
+    twice = counted.select(*ends).distinct().select(F.explode(F.array(*ends)).alias("product_key"))
+    return [lookup(members, reach, "group"), twice.withColumns({"new_partners": F.lit(-1), "weight": F.lit(0)})]
 
 
 def _reach(large: DataFrame, groups: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
+from tillroll.sizing import bounded_tasks
 from tillroll.sources.scratch import materialize
 
 # The most lines that an order may have and still be handled as one row. It changes cost, never results.
@@ -30,6 +31,11 @@ class Baskets:
         large = 0 if self.large is None else self.large.select("order_number").distinct().count()
         return self.small.count() + large
 
+    def pair_count(self) -> int:
+        """The pairs of products within small baskets, repeats included."""
+        size = F.size("products").cast("long")
+        return (self.small.agg(F.sum(size * (size - 1))).first()[0] or 0) // 2
+
     def product_counts(self) -> DataFrame:
         """Each `product_key` with the number of `orders` that hold it."""
         items = self.small.select(F.explode("products").alias("product_key"))
@@ -40,7 +46,11 @@ class Baskets:
 
 def build_baskets(sales: DataFrame, small_basket_lines: int = SMALL_BASKET_LINES) -> Baskets:
     """The baskets of all sales rows that name an order and a product, whatever their quantity."""
-    items = sales.select("order_number", "product_key").dropna()
+    with bounded_tasks(sales.sparkSession, sales.count()):
+        return _split_by_size(sales.select("order_number", "product_key").dropna(), small_basket_lines)
+
+
+def _split_by_size(items: DataFrame, small_basket_lines: int) -> Baskets:
     large_orders = materialize(items.groupBy("order_number").count().where(F.col("count") > small_basket_lines))
     large = None
     if not large_orders.isEmpty():
