@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import broadcast_if_few, lookup
 from tillroll.operators.ranking import with_running_totals
 from tillroll.operators.star import Star
+from tillroll.sizing import bounded_tasks
 from tillroll.sources.scratch import materialize
 
 # Shelves go by subcategory key; this one stands for the whole catalogue.
@@ -32,6 +33,12 @@ def product_recommendations(star: Star, cutoff: date, n: int = 5) -> DataFrame:
 
     A buyer gets fewer only if there are no more.
     """
+    # Every purchase stands on two shelves, and each of a buyer's shelves unfolds into n candidates.
+    with bounded_tasks(star.sales.sparkSession, 2 * star.sales.count(), megabytes=4):
+        return materialize(_best_unbought(star, cutoff, n))
+
+
+def _best_unbought(star: Star, cutoff: date, n: int) -> DataFrame:
     history = materialize(
         star.sales.where(F.col("order_date") < cutoff).select("customer_key", "product_key").dropna().distinct()
     )
