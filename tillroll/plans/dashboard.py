@@ -9,6 +9,7 @@ from tillroll.operators.star import Star
 from tillroll.plans.load import load_exports, replace_tables
 from tillroll.plans.views import publish
 from tillroll.reports import categories, cohorts, dashboard, revenue
+from tillroll.sizing import bounded_tasks
 from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse
 
@@ -27,13 +28,14 @@ def refresh_dashboard(exports: Mapping[str, DataFrame], warehouse: Warehouse, lo
 
 def dashboard_datasets(star: Star) -> dict[str, DataFrame]:
     """The dashboard's six tables by name. They come from three small summaries, each one pass over the sales."""
-    summaries = run_concurrently(
-        {
-            "cards": lambda: materialize(dashboard.kpi_cards(star)),
-            "revenue": lambda: materialize(star.revenue_by("category", "month_start")),
-            "cohorts": lambda: materialize(cohorts.cohort_activity(star)),
-        }
-    )
+    with bounded_tasks(star.sales.sparkSession, star.sales.count()):
+        summaries = run_concurrently(
+            {
+                "cards": lambda: materialize(dashboard.kpi_cards(star)),
+                "revenue": lambda: materialize(star.revenue_by("category", "month_start")),
+                "cohorts": lambda: materialize(cohorts.cohort_activity(star)),
+            }
+        )
     totals = star.with_revenue_totals(summaries["revenue"])
     return {
         "dashboard_kpi_cards": summaries["cards"],
