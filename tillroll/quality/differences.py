@@ -5,31 +5,55 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.frames import stack_labelled
 from tillroll.operators.joins import null_safe_lookup
+from tillroll.operators.screening import KeyScreen
 from tillroll.schemas import TableSpec
+from tillroll.sizing import bounded_tasks
 from tillroll.sources.scratch import materialize
 
+_LOADS = ("old", "new")
+
 
 def compare_tables(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key whose rows differ in values or in number, with the `change` and its `changed_columns`.
 
-    A column has changed if the key's set of values in it has. Nulls equal each other, in keys too. Rows are counted
-    before they are shuffled, and only those of differing keys are taken apart into columns.
+    A column has changed if the key's set of values in it has. Nulls equal each other, in keys too. The loads are
+    shuffled only as checksums. Rows are compared where those disagree, and only the rows of changed keys are taken
+    apart into columns.
     """
     key, is_new = list(spec.key), F.col("load") == "new"
     both = stack_labelled("load", {"old": old.select(*spec.columns), "new": new.select(*spec.columns)})
-    balance = both.groupBy(*spec.columns).agg(F.sum(F.when(is_new, 1).otherwise(-1)).alias("gained"))
-    differing = materialize(balance.where(F.col("gained") != 0).select(*key).distinct())
+    with bounded_tasks(both.sparkSession, both.count()):
+        suspects = KeyScreen(materialize(_disagreeing(both, key[0], spec)), key[:1]).candidates(both)
+        uses = F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new")
+        versions = materialize(suspects.groupBy(*spec.columns).agg(*uses))
+        totals = versions.groupBy(*key).agg(
+            *(F.sum(load).alias(f"{load}_rows") for load in _LOADS), F.expr("bool_or(old != new) AS differs")
+        )
+        change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
+        differing = materialize(totals.where("differs").select(*key, change.alias("change"), "old_rows", "new_rows"))
+        in_both = F.col("change") == "changed"
+        changed = materialize(_with_changed_columns(differing.where(in_both), versions, spec))
+    return changed.unionByName(differing.where(~in_both), allowMissingColumns=True)
+
+
+def _disagreeing(both: DataFrame, group: str, spec: TableSpec) -> DataFrame:
+    """The values of `group` whose rows have different checksums in the two loads.
+
+    A checksum is two sums of 56-bit row hashes, so copies count and order does not. One that overflows disagrees.
+    """
+    # Spark's hashes skip nulls, so which columns are null is hashed too.
+    nulls = sum(F.isnull(name).cast("long") * (1 << place) for place, name in enumerate(spec.columns))
+    sign = F.when(F.col("load") == "new", 1).otherwise(-1)
+    hashes = {f"sum_{seed}": F.shiftright(F.xxhash64(F.lit(seed), nulls, *spec.columns), 8) for seed in (1, 2)}
+    balances = both.groupBy(group).agg(*(F.try_sum(sign * value).alias(name) for name, value in hashes.items()))
+    return balances.where("NOT (sum_1 <=> 0 AND sum_2 <=> 0)").select(group)
+
 
+def _with_changed_columns(changed: DataFrame, versions: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add the columns in which one of a key's values occurs in only one of the loads."""
     cells = F.posexplode(F.array(*(F.col(name).cast("string") for name in spec.columns))).alias("place", "value")
-    values = null_safe_lookup(both, differing, key, "left_semi").select(*key, "load", cells)
-    uses = F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new")
-    counts = values.groupBy(*key, "place", "value").agg(*uses)
-    one_sided = F.when(F.least("old", "new") == 0, F.col("place"))
-    changed = [F.when(F.bool_or(one_sided == place), name) for place, name in enumerate(spec.columns)]
-    keys = counts.groupBy(*key).agg(
-        *(F.sum(F.when(F.col("place") == 0, F.col(load))).alias(f"{load}_rows") for load in ("old", "new")),
-        F.concat_ws(",", *changed).alias("columns"),
-    )
-    change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
-    columns = F.when(change == "changed", F.col("columns")).alias("changed_columns")
-    return keys.select(*key, change.alias("change"), "old_rows", "new_rows", columns)
+    values = null_safe_lookup(versions, changed.hint("merge"), spec.key).select(*changed.columns, *_LOADS, cells)
+    counts = values.groupBy(*changed.columns, "place", "value").agg(*(F.sum(load).alias(load) for load in _LOADS))
+    one_sided = F.when(F.least(*_LOADS) == 0, F.col("place"))
+    names = [F.when(F.bool_or(one_sided == place), name) for place, name in enumerate(spec.columns)]
+    return counts.groupBy(*changed.columns).agg(F.concat_ws(",", *names).alias("changed_columns"))
