@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import usd
 from tillroll.operators.frames import stack_labelled, union_all
 from tillroll.operators.star import Star
+from tillroll.sizing import bounded_tasks
 from tillroll.sources.tables import changed_partitions
 from tillroll.sources.warehouse import Warehouse, month_partition
 
@@ -24,12 +25,14 @@ def refresh_monthly_revenue(warehouse: Warehouse) -> DataFrame:
     marks = {name: version.number for name, version in versions.items()}
     star = Star(lambda name: warehouse.table(name).read(version=versions[name]))
     if not summary.has({name: marks[name] for name in ("products", "stores")}):
-        summary.replace(_monthly_revenue(star), marks)
+        with bounded_tasks(warehouse.spark, star.sales.count()):
+            summary.replace(_monthly_revenue(star), marks)
     elif not summary.has(marks):
         months = changed_partitions(sales.version(summary.version().marks["sales"]), versions["sales"])
         untouched = summary.read().where(~month_partition("month_start").isin(list(months)))
-        rebuilt = _monthly_revenue(star.with_sales(sales.read(months, versions["sales"])))
-        summary.replace(union_all([untouched, rebuilt]), marks)
+        changed = star.with_sales(sales.read(months, versions["sales"]))
+        with bounded_tasks(warehouse.spark, changed.sales.count()):
+            summary.replace(union_all([untouched, _monthly_revenue(changed)]), marks)
     return summary.read()
 
 
