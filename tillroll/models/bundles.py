@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from tillroll.models.baskets import Baskets, every_block, own_block, spread, take_next_product
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import lookup
+from tillroll.sizing import bounded_tasks
 from tillroll.sources.scratch import materialize
 
 # Each basket that a product holds back costs a lookup per pair, so only its very largest are worth it.
 _MOST_HELD_BACK = 8
+# A megabyte of stored baskets unfolds into about half a million pairs, which its task counts in memory.
+_TASK_MEGABYTES = 4
 
 
 def basket_pairs(baskets: Baskets, min_orders: int = 3) -> DataFrame:
     """Pairs of products found together in at least `min_orders` baskets, with confidence and lift."""
-    singles = _frequent_products(baskets, min_orders)
-    pairs = _next_level(baskets, [singles], min_orders).toDF("product_a", "product_b", "orders")
+    with bounded_tasks(baskets.small.sparkSession, baskets.pair_count(), _TASK_MEGABYTES):
+        singles = _frequent_products(baskets, min_orders)
+        pairs = materialize(_next_level(baskets, [singles], min_orders)).toDF("product_a", "product_b", "orders")
     for side in "ab":
         pairs = lookup(pairs, singles.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
     confidence = F.col("orders") / F.col("orders_a")
@@ -44,9 +48,10 @@ def frequent_baskets(
     """Sets of two to `max_size` products that at least `min_orders` and `min_support` of all baskets hold."""
     total = baskets.count()
     threshold = max(min_orders, math.ceil(min_support * total))
-    levels = [_frequent_products(baskets, threshold)]
-    while len(levels) < max_size:
-        levels.append(materialize(_next_level(baskets, levels, threshold)))
+    with bounded_tasks(baskets.small.sparkSession, baskets.pair_count(), _TASK_MEGABYTES):
+        levels = [_frequent_products(baskets, threshold)]
+        while len(levels) < max_size:
+            levels.append(materialize(_next_level(baskets, levels, threshold)))
     sets = union_all(level.select(F.array(*_items(level)).alias("product_keys"), "orders") for level in levels[1:])
     return sets.select(
         "product_keys", F.size("product_keys").alias("set_size"), "orders", (F.col("orders") / total).alias("support")
