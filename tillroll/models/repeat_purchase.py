@@ -31,8 +31,10 @@ def repeat_purchase_model(sales: DataFrame, cutoff: date) -> DataFrame:
     examples, returners = training.agg(F.count("*"), F.count_if("bought_again")).first()
     if 0 < returners < examples:
         labelled = training.withColumn("label", F.col("bought_again").cast("double"))
-        model = LogisticRegression(regParam=0.001, tol=1e-5, probabilityCol="chances").fit(labelled)
-        scored = model.transform(current).withColumn("probability", vector_to_array("chances")[1])
+        model = LogisticRegression(regParam=0.001, tol=1e-5).fit(labelled)
+        # The fitted model refers to its session, which cannot be sent to tasks once it has observed a query.
+        terms = (vector_to_array("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
+        scored = current.withColumn("probability", 1 / (1 + F.exp(-(sum(terms) + model.intercept))))
     else:
         scored = current.withColumn("probability", F.lit((returners + 1) / (examples + 2)))
     return scored.select("customer_key", "orders_before", "recency_days", "bought_again", "probability")
