@@ -15,6 +15,7 @@ from tillroll.operators.cleaning import clean
 from tillroll.operators.frames import stack_labelled, summarize_columns
 from tillroll.quality.audit import Audit, audit_rows, offending_rows, row_check_counts, violation_counts
 from tillroll.schemas import DATE, TABLES, TableSpec
+from tillroll.sizing import bounded_tasks
 from tillroll.sources.csv import read_csv_export, read_csv_text
 from tillroll.sources.warehouse import Warehouse
 
@@ -46,9 +47,10 @@ def replace_tables(
     marks = {"load": load_id or uuid4().hex}
     targets = {name: warehouse.table(name) for name in tables}
     pending = {name: table for name, table in targets.items() if not table.has(marks)}
-    staged = run_concurrently(
-        {name: partial(table.stage, tables[name], (measures or {}).get(name, ())) for name, table in pending.items()}
-    )
+    jobs = {name: partial(table.stage, tables[name], (measures or {}).get(name, ())) for name, table in pending.items()}
+    # A writing task sorts its rows by partition, which it should manage without spilling.
+    with bounded_tasks(warehouse.spark, megabytes=32):
+        staged = run_concurrently(jobs)
     for name, table in targets.items():
         if name in staged:
             table.publish(staged[name], {**marks, "measured": staged[name].measured})
