@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import broadcast_if_few, lookup
 from tillroll.operators.ranking import with_running_totals
 from tillroll.operators.star import Star
-from tillroll.sizing import bounded_tasks
+from tillroll.sizing import bounded_tasks, partitions_for
 from tillroll.sources.scratch import materialize
 
 # Shelves go by subcategory key; this one stands for the whole catalogue.
@@ -33,9 +33,9 @@ def product_recommendations(star: Star, cutoff: date, n: int = 5) -> DataFrame:
 
     A buyer gets fewer only if there are no more.
     """
-    # Every purchase stands on two shelves, and each of a buyer's shelves unfolds into n candidates.
+    # Every purchase stands on two shelves.
     with bounded_tasks(star.sales.sparkSession, 2 * star.sales.count(), megabytes=4):
-        return materialize(_best_unbought(star, cutoff, n))
+        return _best_unbought(star, cutoff, n)
 
 
 def _best_unbought(star: Star, cutoff: date, n: int) -> DataFrame:
@@ -91,7 +91,8 @@ def _first_unbought(owned: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
         reached = materialize(reached.unionByName(shelves.where(~in_front).join(wanted, _SHELF_PLACE, "left_semi")))
         per_shelf = per_shelf.unionByName(further)
     # Bringing a buyer's shelves together now moves n times fewer rows than their candidates would be.
-    places = per_shelf.repartition("customer_key").select(*_BUYER_SHELF, "owned", F.explode("places").alias("place"))
+    by_buyer = per_shelf.repartition(partitions_for(owned.sparkSession, n * fronts.count()), "customer_key")
+    places = by_buyer.select(*_BUYER_SHELF, "owned", F.explode("places").alias("place"))
     return places.join(broadcast_if_few(reached, reached.count()), _SHELF_PLACE)
 
 
