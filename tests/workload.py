@@ -20,6 +20,9 @@ class Workload:
     def __init__(self):
         self.events: list[dict] = []
 
+    def rows_read(self) -> int:
+        return sum(task["Input Metrics"]["Records Read"] for task in self._tasks())
+
     def shuffled_rows(self) -> int:
         return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in self._tasks())
 
