load_with_conventions: take the counts while the load runs

Symptom: The query passed over the sales nine times, and inspected and parsed every CSV file twice.
Evidence: The report opened the files again only to count null words and respelled dates; parsing Sales.csv a second time took 18 CPU seconds on 7 million lines. The audit also counted the rows of each table that had just been written.
Fix: The load observes these counts in its own pass and keeps them with the table, for the report and the audit to use. The report still reads the stored tables back. It reads the files only if it is asked about other files or conventions, or if a task was counted twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1293 -> 1237 s, shuffle 2.96 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 9.76 -> 6.62 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5846 -> 4925 s, shuffle 17.99 -> 17.99 GB, spill 0.00 -> 0.00 GB, read 58.98 -> 39.97 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 275 -> 275 MB; with hot keys, at 1 GB of input CPU 1534 -> 1170 s, shuffle 2.97 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 9.65 -> 6.54 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import fail_if_unreadable, read_date, read_money
@@ -10,6 +10,9 @@ from tillroll.operators.calendar import look_up_dates
 from tillroll.operators.frames import quoted
 from tillroll.schemas import DATE, KEY_RENAMES, MONEY, SALES, TableSpec
 
+# Columns that name, joined by commas, a row's fields that held a null word, or a date in a declared spelling.
+NULLED, RESPELLED = "_nulled", "_respelled"
+
 
 def standardize_columns(rows: DataFrame, renames: Mapping[str, str] = KEY_RENAMES) -> DataFrame:
     """Strip the column names, put them in lower case with `_` for each space, then apply `renames`."""
@@ -44,6 +47,13 @@ def nan_to_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in columns})
 
 
+def words_to_null(text: DataFrame, words: Sequence[str], noted: Sequence[str]) -> DataFrame:
+    """Make every field null that is exactly one of the `words`. `NULLED` names those in the columns `noted`."""
+    is_word = {name: F.col(quoted(name)).isin(list(words)) for name in text.columns}
+    others = (F.when(~is_word[name], F.col(quoted(name))).alias(name) for name in text.columns)
+    return text.select(*others, _names_where({name: is_word[name] for name in noted}).alias(NULLED))
+
+
 def add_delivery_time(sales: DataFrame) -> DataFrame:
     """Add `delivery_time`, the days from order to delivery: possibly negative, null without both."""
     return sales.withColumn("delivery_time", F.datediff("delivery_date", "order_date"))
@@ -54,25 +64,37 @@ def add_delivered_flag(sales: DataFrame) -> DataFrame:
     return sales.withColumn("delivered", F.col("delivery_date").isNotNull())
 
 
-def clean(export: DataFrame, spec: TableSpec, strict: bool = False, date_formats: Sequence[str] = ()) -> DataFrame:
+def clean(
+    export: DataFrame, spec: TableSpec, strict: bool = False, date_formats: Sequence[str] = (), noting: bool = False
+) -> DataFrame:
     """Convert an export, batch or streaming, to its warehouse types. Other columns pass through.
 
     A date in neither of the usual spellings is tried in `date_formats`, in order. Unreadable text becomes
     null. With `strict`, it fails the job instead in the tables that revenue depends on. The failure comes from
     whichever action first reads the value, usually the write, so validating costs no pass of its own.
+    With `noting`, the column `RESPELLED` names the dates that only `date_formats` could read.
     """
     strict = strict and spec.strict
     table, dates = export, {name: read_date(name) for name in spec.columns_of(DATE)}
     if spec is SALES:
         table, dates = look_up_dates(export, list(dates))
+    kept, respelled = list(export.columns), {}
     if date_formats:
-        dates = {name: F.coalesce(day, read_date(name, date_formats)) for name, day in dates.items()}
+        declared = {name: read_date(name, date_formats) for name in dates}
+        respelled = {name: F.when(day.isNull(), declared[name].isNotNull()) for name, day in dates.items()}
+        dates = {name: F.coalesce(day, declared[name]) for name, day in dates.items()}
+    if noting:
+        table, kept = table.withColumn(RESPELLED, _names_where(respelled)), [*kept, RESPELLED]
     if strict:
         dates = {name: fail_if_unreadable(name, day) for name, day in dates.items()}
     if dates:
-        table = table.withColumns(dates).select(*map(quoted, export.columns))
+        table = table.withColumns(dates).select(*map(quoted, kept))
     if amounts := spec.columns_of(MONEY):
         table = parse_money(table, amounts, strict)
     if measurements := spec.columns_of("double"):
         table = nan_to_null(table, measurements)
     return add_delivered_flag(add_delivery_time(table)) if spec is SALES else table
+
+
+def _names_where(conditions: Mapping[str, Column]) -> Column:
+    return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

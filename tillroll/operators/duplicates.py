@@ -65,13 +65,13 @@ def duplicate_key_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return null_safe_lookup(rows, repeated, keys, "left_semi")
 
 
-def find_repeats(rows: DataFrame, keys: Sequence[str]) -> Repeats:
+def find_repeats(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> Repeats:
     """Repeated keys and repeated rows together, counted while they are stored.
 
     Equal rows have equal keys, so whole rows are compared only among repeated keys, and the table is never
-    shuffled at its full width.
+    shuffled at its full width. A known `row_count` saves the pass that sizes the shuffles.
     """
-    with bounded_tasks(rows.sparkSession, rows.count()):
+    with bounded_tasks(rows.sparkSession, rows.count() if row_count is None else row_count):
         repeated, surplus_of_keys = materialize_with_total(_surplus(rows, keys), F.col("surplus_rows"))
         candidates = KeyScreen(repeated, keys).candidates(rows) if surplus_of_keys else rows
         alike = null_safe_lookup(candidates, repeated.select(*keys), keys, "left_semi")

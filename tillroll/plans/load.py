@@ -1,24 +1,27 @@
 """The full load: from five exports to five cleaned, audited warehouse tables."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_concurrently
-from tillroll.functions.parsing import read_date
-from tillroll.operators.cleaning import clean
+from tillroll.operators.cleaning import NULLED, RESPELLED, clean
 from tillroll.operators.frames import stack_labelled, summarize_columns
 from tillroll.quality.audit import Audit, audit_rows, offending_rows, row_check_counts, violation_counts
 from tillroll.schemas import DATE, TABLES, TableSpec
 from tillroll.sizing import bounded_tasks
-from tillroll.sources.csv import read_csv_export, read_csv_text
+from tillroll.sources.csv import read_csv_export
+from tillroll.sources.tables import Marks, Staged
 from tillroll.sources.warehouse import Warehouse
 
+_CHANGE_NOTES = {"null_words": NULLED, "respelled_dates": RESPELLED}
+
 
 @dataclass(frozen=True)
 class Conventions:
@@ -37,12 +40,14 @@ def replace_tables(
     warehouse: Warehouse,
     load_id: str | None = None,
     measures: Mapping[str, Sequence[Column]] | None = None,
+    changes: Callable[[str, Staged], Marks | None] = lambda name, staged: None,
 ) -> list[str]:
     """Replace warehouse tables, and return the names of those that were written.
 
     All tables are written aside before the first is switched over, so bad input replaces none. If a
     run stops between two switches, running it again with the same `load_id` writes only the rest.
-    A table's `measures` are taken while it is written, and kept in its mark `measured`.
+    A table's `measures` are taken while it is written, and kept in its mark `measured`. What `changes` returns for
+    the written table is kept in the mark of that name.
     """
     marks = {"load": load_id or uuid4().hex}
     targets = {name: warehouse.table(name) for name in tables}
@@ -53,7 +58,8 @@ def replace_tables(
         staged = run_concurrently(jobs)
     for name, table in targets.items():
         if name in staged:
-            table.publish(staged[name], {**marks, "measured": staged[name].measured})
+            counts = {"measured": staged[name].measured, "changes": changes(name, staged[name])}
+            table.publish(staged[name], marks | counts)
         else:
             table.announce()
     return list(staged)
@@ -80,12 +86,21 @@ def load_warehouse(
     """Load and audit the five CSV exports. Stores the counts as `load_audit`, which it returns.
 
     The offending rows stay in their tables, and are also listed in `load_findings`. Opening dates from `as_of` on,
-    by default now, count as lying in the future. Row checks are counted while the tables are written.
+    by default now, count as lying in the future. Row checks are counted while the tables are written, and so are
+    the fields that `conventions` change.
     """
+    noting = bool(conventions.date_formats or conventions.null_words)
+    observations = {name: Observation() for name in TABLES}
 
     def cleaned(spec: TableSpec) -> DataFrame:
-        export = read_csv_export(warehouse.spark, csv_folder, spec, conventions.null_words)
-        return clean(export, spec, True, conventions.date_formats)
+        rows = _cleaned(warehouse.spark, csv_folder, spec, conventions, noting)
+        return rows.observe(observations[spec.name], *_change_counts(spec)).drop(NULLED, RESPELLED) if noting else rows
+
+    def changes(name: str, staged: Staged) -> Marks | None:
+        written = staged.measured["rows"]
+        counted = observations[name].get if noting and written else {}
+        # Counting ahead of the shuffle keeps its rows narrow, but there a task that runs twice also counts twice.
+        return {"source": _source(csv_folder, conventions), **counted} if counted.get("rows") == written else None
 
     def audit(spec: TableSpec) -> Audit:
         table = warehouse.table(spec.name)
@@ -93,7 +108,8 @@ def load_warehouse(
         return audit_rows(table.read(version=version), spec, version.marks.get("measured"), as_of)
 
     tables = run_concurrently({name: partial(cleaned, spec) for name, spec in TABLES.items()})
-    replace_tables(tables, warehouse, load_id, {name: row_check_counts(spec, as_of) for name, spec in TABLES.items()})
+    measures = {name: row_check_counts(spec, as_of) for name, spec in TABLES.items()}
+    replace_tables(tables, warehouse, load_id, measures, changes)
     audits = run_concurrently({name: partial(audit, spec) for name, spec in TABLES.items()})
     reports = {"load_audit": violation_counts(warehouse.spark, audits), "load_findings": offending_rows(audits)}
     replace_tables(reports, warehouse)
@@ -101,7 +117,11 @@ def load_warehouse(
 
 
 def convention_report(csv_folder: str, warehouse: Warehouse, conventions: Conventions) -> DataFrame:
-    """For each loaded column: its rows, nulls and range of dates, and how many fields the `conventions` changed."""
+    """For each loaded column: its rows, nulls and range of dates, and how many fields the `conventions` changed.
+
+    For a table that was loaded from this folder with these conventions, the changes are those that the load counted.
+    The files are read again only where it has left no such counts.
+    """
     reports = {name: partial(_convention_effects, csv_folder, warehouse, TABLES[name], conventions) for name in TABLES}
     return stack_labelled("table_name", run_concurrently(reports))
 
@@ -122,18 +142,38 @@ def _contents(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def _cleaned(
+    spark: SparkSession, csv_folder: str, spec: TableSpec, conventions: Conventions, noting: bool
+) -> DataFrame:
+    export = read_csv_export(spark, csv_folder, spec, conventions.null_words, noting)
+    return clean(export, spec, True, conventions.date_formats, noting)
+
+
+def _source(csv_folder: str, conventions: Conventions) -> str:
+    return json.dumps([str(csv_folder), list(conventions.date_formats or ()), list(conventions.null_words)])
+
+
+def _change_counts(spec: TableSpec) -> list[Column]:
+    """Aggregates that count all `rows`, and under names such as `null_words:quantity` those with that change."""
+    noted = {NULLED: spec.columns, RESPELLED: spec.columns_of(DATE)}
+    changed = (
+        F.count_if((F.col(note) != "") & (F.find_in_set(F.lit(name), note) > 0)).alias(f"{change}:{name}")
+        for change, note in _CHANGE_NOTES.items()
+        for name in noted[note]
+    )
+    return [F.count("*").alias("rows"), *changed]
+
+
 def _convention_effects(csv_folder: str, warehouse: Warehouse, spec: TableSpec, conventions: Conventions) -> DataFrame:
-    def stored(name: str) -> list[Column]:
+    counted = warehouse.table(spec.name).version().marks.get("changes") or {}
+    if counted.get("source") != _source(csv_folder, conventions):
+        noted = _cleaned(warehouse.spark, csv_folder, spec, conventions, noting=True)
+        counted = noted.agg(*_change_counts(spec)).first().asDict()
+
+    def figures(name: str) -> list[Column]:
         day = F.col(name) if name in spec.columns_of(DATE) else F.lit(None).cast(DATE)
         counts = F.count("*").alias("row_count"), F.count_if(F.isnull(name)).alias("null_count")
-        return [*counts, F.min(day).alias("first_date"), F.max(day).alias("last_date")]
-
-    def changed(name: str) -> list[Column]:
-        is_word, is_respelled = F.col(name).isin(list(conventions.null_words)), F.lit(False)
-        if conventions.date_formats and name in spec.columns_of(DATE):
-            is_respelled = ~is_word & read_date(name).isNull() & read_date(name, conventions.date_formats).isNotNull()
-        return [F.count_if(is_word).alias("null_words"), F.count_if(is_respelled).alias("respelled_dates")]
+        changes = (F.lit(counted.get(f"{change}:{name}", 0)).cast("long").alias(change) for change in _CHANGE_NOTES)
+        return [*counts, *changes, F.min(day).alias("first_date"), F.max(day).alias("last_date")]
 
-    changes = summarize_columns(read_csv_text(warehouse.spark, csv_folder, spec), spec.columns, changed)
-    report = summarize_columns(warehouse.read(spec.name), spec.columns, stored).join(changes, "column_name")
-    return report.select("column_name", "row_count", "null_count", *changes.columns[1:], "first_date", "last_date")
+    return summarize_columns(warehouse.read(spec.name), spec.columns, figures)

@@ -22,10 +22,10 @@ class Audit(NamedTuple):
 
 
 def row_check_counts(spec: TableSpec, as_of: datetime | None = None) -> list[Column]:
-    """Named aggregates that count the missing cells of a cleaned table, and the rows that break each row check."""
+    """Named aggregates that count a cleaned table's rows and missing cells, and the rows that break each row check."""
     missing_cells = F.zeroifnull(F.sum(sum(F.isnull(name).cast("int") for name in spec.columns)))
     broken_rows = [F.count_if(broken).alias(name) for name, broken in row_checks(spec.name, as_of).items()]
-    return [missing_cells.alias("missing_values"), *broken_rows]
+    return [F.count("*").alias("rows"), missing_cells.alias("missing_values"), *broken_rows]
 
 
 def audit_table(rows: DataFrame, spec: TableSpec, as_of: datetime | None = None) -> DataFrame:
@@ -39,10 +39,12 @@ def audit_rows(
 ) -> Audit:
     """Run all checks on a cleaned table. Its `row_check_counts` need no scan if they are given as `row_counts`."""
     row_counts = row_counts or rows.agg(*row_check_counts(spec, as_of)).first().asDict()
-    repeats, broken = find_repeats(rows, spec.key), None
-    if failed := [F.when(check, name) for name, check in row_checks(spec.name, as_of).items()]:
+    checks = row_checks(spec.name, as_of)
+    repeats, broken = find_repeats(rows, spec.key, row_counts.get("rows")), None
+    if failed := [F.when(check, name) for name, check in checks.items()]:
         broken = rows.select(F.explode(F.array(*failed)).alias("check_name"), *spec.columns).dropna(subset="check_name")
-    violations = {"duplicate_rows": repeats.duplicate_rows, "duplicate_keys": repeats.duplicate_keys, **row_counts}
+    violations = {"duplicate_rows": repeats.duplicate_rows, "duplicate_keys": repeats.duplicate_keys}
+    violations |= {name: row_counts[name] for name in ("missing_values", *checks)}
     return Audit(violations, repeats.versions.select(*spec.columns, "_copies"), broken)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import run_concurrently
 from tillroll.functions.parsing import fail_if_unreadable
 from tillroll.functions.records import ends_inside_quotes, raw_fields, unquoted
-from tillroll.operators.cleaning import standardize_columns
+from tillroll.operators.cleaning import standardize_columns, words_to_null
 from tillroll.operators.frames import quoted
 from tillroll.schemas import TABLES, Field, TableSpec
 from tillroll.sources.scratch import materialize
@@ -55,9 +55,17 @@ def read_csv_text(spark: SparkSession, folder: str, spec: TableSpec, null_tokens
     return text
 
 
-def read_csv_export(spark: SparkSession, folder: str, spec: TableSpec, null_tokens: Sequence[str] = ()) -> DataFrame:
-    """One export with declared number types; dates and money stay text. Extra columns follow, as text."""
-    text = read_csv_text(spark, folder, spec, null_tokens)
+def read_csv_export(
+    spark: SparkSession, folder: str, spec: TableSpec, null_tokens: Sequence[str] = (), noting: bool = False
+) -> DataFrame:
+    """One export with declared number types; dates and money stay text. Extra columns follow, as text.
+
+    With `noting`, the column `NULLED` names the declared fields that held one of the `null_tokens`.
+    """
+    if noting:
+        text = words_to_null(read_csv_text(spark, folder, spec), null_tokens, spec.columns)
+    else:
+        text = read_csv_text(spark, folder, spec, null_tokens)
     extra = [quoted(name) for name in text.columns if name not in spec.columns]
     return text.select(*map(_declared, spec.fields), *extra)
 
