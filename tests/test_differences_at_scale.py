@@ -3,9 +3,11 @@
 from pyspark.sql import functions as F
 
 from tests.support import sale, settings, sorted_rows, star_of
-from tests.workload import NO_BROADCASTS, generated_star, recorded
+from tests.workload import NO_BROADCASTS, TOO_FEW_PARTITIONS, generated_star, recorded
 from tillroll.quality.differences import compare_tables
 from tillroll.schemas import SALES
+from tillroll.sizing import estimated_rows
+from tillroll.sources.scratch import materialize
 
 
 def test_unchanged_rows_are_not_shuffled(spark, tmp_path):
@@ -24,3 +26,29 @@ def test_checksums_see_a_moved_null_and_survive_an_overflow(spark):
         (1, 1, "changed", 1, 1, "customer_key,store_key"),
         (3, 1, "changed", 20_000, 19_999, ""),
     ]
+
+
+def test_each_load_is_read_twice_and_still_spread_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.sizing._ROWS_PER_PARTITION", 10_000)
+    old = materialize(generated_star(spark, 40_000).sales)
+    new = materialize(old.withColumn("quantity", F.expr("if(customer_key = 9, 2, quantity)")))
+    unmerged = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with settings(spark, TOO_FEW_PARTITIONS | unmerged), recorded(spark, tmp_path) as work:
+        assert sorted_rows(compare_tables(old, new, SALES)) == [(2, 1, "changed", 1, 1, "quantity")]
+    assert work.most_rows_shuffled_to_a_task() < 4_000
+    assert work.rows_read() // 80_000 == 2
+
+
+def test_a_source_of_unknown_size_is_counted(spark):
+    assert estimated_rows(spark.sparkContext.parallelize([(1,), (2,), (2,)], 1).toDF("key long")) == 3
+
+
+def test_empty_loads_null_keys_and_copies(spark):
+    none = materialize(star_of(spark, []).sales)
+    odd = materialize(star_of(spark, [sale(order_number=None, currency_code=None)] * 2).sales)
+    assert sorted_rows(compare_tables(none, none, SALES)) == sorted_rows(compare_tables(odd, odd, SALES)) == []
+    assert sorted_rows(compare_tables(none, odd, SALES)) == [(None, 1, "added", 0, 2, None)]
+    assert sorted_rows(compare_tables(odd, odd.limit(1), SALES)) == [(None, 1, "changed", 2, 1, "")]

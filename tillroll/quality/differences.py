@@ -7,8 +7,8 @@ from tillroll.operators.frames import stack_labelled
 from tillroll.operators.joins import null_safe_lookup
 from tillroll.operators.screening import KeyScreen
 from tillroll.schemas import TableSpec
-from tillroll.sizing import bounded_tasks
-from tillroll.sources.scratch import materialize
+from tillroll.sizing import bounded_tasks, estimated_rows
+from tillroll.sources.scratch import materialize, materialize_with_total
 
 _LOADS = ("old", "new")
 
@@ -22,8 +22,9 @@ def compare_tables(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame
     """
     key, is_new = list(spec.key), F.col("load") == "new"
     both = stack_labelled("load", {"old": old.select(*spec.columns), "new": new.select(*spec.columns)})
-    with bounded_tasks(both.sparkSession, both.count()):
-        suspects = KeyScreen(materialize(_disagreeing(both, key[0], spec)), key[:1]).candidates(both)
+    with bounded_tasks(both.sparkSession, estimated_rows(both)):
+        groups, count = materialize_with_total(_disagreeing(both, key[0], spec), F.lit(1))
+        suspects = KeyScreen(groups, key[:1], count).candidates(both)
         uses = F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new")
         versions = materialize(suspects.groupBy(*spec.columns).agg(*uses))
         totals = versions.groupBy(*key).agg(
